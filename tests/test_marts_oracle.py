@@ -33,3 +33,40 @@ def test_matches_sql(spark, root, duck, job, sql):
 
 def test_digest_months_newest_first(spark, root, duck):
     assert_same_rows(marts.digest_months(spark, root), duck, marts.DIGEST_MONTHS_SQL, ordered=True)
+
+
+from tidemark.plans import checks, dashboard, layoffs, news  # noqa: E402
+
+MORE = [
+    (news.overall_fear_share, news.OVERALL_FEAR_SHARE_SQL),
+    (news.fear_spikes, news.FEAR_SPIKES_SQL),
+    (news.fear_layoff_correlation, news.FEAR_LAYOFF_CORRELATION_SQL),
+    (news.layoff_series_correlation, news.LAYOFF_SERIES_CORRELATION_SQL),
+    (news.yearly_picture, news.YEARLY_PICTURE_SQL),
+    (layoffs.weekly_layoff_totals, layoffs.WEEKLY_LAYOFF_TOTALS_SQL),
+    (layoffs.monthly_tech_layoffs, layoffs.MONTHLY_TECH_LAYOFFS_SQL),
+    (layoffs.top_layoff_industries, layoffs.TOP_LAYOFF_INDUSTRIES_SQL),
+    (layoffs.top_funding_stages, layoffs.TOP_FUNDING_STAGES_SQL),
+    (layoffs.largest_layoff_events, layoffs.LARGEST_LAYOFF_EVENTS_SQL),
+    (layoffs.turnover_latest_change, layoffs.TURNOVER_LATEST_CHANGE_SQL),
+    (layoffs.industry_layoffs_wide, layoffs.INDUSTRY_LAYOFFS_WIDE_SQL),
+    (dashboard.key_figures, dashboard.KEY_FIGURES_SQL),
+    (dashboard.series_coverage, dashboard.SERIES_COVERAGE_SQL),
+    (dashboard.events_in_range, dashboard.EVENTS_IN_RANGE_SQL),
+    (dashboard.latest_headlines_by_company, dashboard.LATEST_HEADLINES_BY_COMPANY_SQL),
+    (dashboard.search_filter_candidates, dashboard.SEARCH_FILTER_CANDIDATES_SQL),
+    (checks.source_null_checks, checks.SOURCE_NULL_CHECKS_SQL),
+    (checks.duplicate_keys, checks.DUPLICATE_KEYS_SQL),
+    (checks.empty_table_check, checks.EMPTY_TABLE_CHECK_SQL),
+    (checks.quality_gate, checks.QUALITY_GATE_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", MORE, ids=[c[0].__name__ for c in MORE])
+def test_more_match_sql(spark, root, duck, job, sql):
+    assert_same_rows(job(spark, root), duck, sql)
+
+
+def test_spike_months_newest_first(spark, root, duck):
+    assert_same_rows(news.spike_months_with_layoffs(spark, root), duck,
+                     news.SPIKE_MONTHS_WITH_LAYOFFS_SQL, ordered=True)
