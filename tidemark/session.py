@@ -34,13 +34,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Incremental tables, stream checkpoints and lineage cuts live there so that
     they survive the loss of any executor. The setting must name storage every
-    node can reach; it is read from the session and never invented here.
+    node can reach; it is read from the session. Without it, the session's
+    table warehouse (``spark.sql.warehouse.dir``), the cluster's configured
+    home for managed tables, is used instead.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getCheckpointDir()
+    if not value:
+        value = spark.conf.get("spark.sql.warehouse.dir", None)
     if not value:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
