@@ -36,8 +36,9 @@ def _store(spark: SparkSession, root: str, name: str) -> str:
     return f"{store_for(spark, root)}/{name}"
 
 
-def classified_of(spark: SparkSession, root: str, backend=DEFAULT_BACKEND) -> DataFrame:
-    staged = st.staged_headlines_of(Tables(spark, root)).select(
+def classified_of(spark: SparkSession, root: str, backend=DEFAULT_BACKEND,
+                  tables: Tables | None = None) -> DataFrame:
+    staged = st.staged_headlines_of(tables or Tables(spark, root)).select(
         "article_id", "source_name", "published_at", "full_text")
     return incremental_enrich(
         spark, staged, _store(spark, root, "classified_headlines"), ["article_id"],
@@ -49,8 +50,9 @@ def classify_headlines(spark: SparkSession, root: str) -> DataFrame:
     return classified_of(spark, root)
 
 
-def ipo_classified_of(spark: SparkSession, root: str, backend=DEFAULT_BACKEND) -> DataFrame:
-    tagged = listing_headlines(st.staged_headlines_of(Tables(spark, root))).select(
+def ipo_classified_of(spark: SparkSession, root: str, backend=DEFAULT_BACKEND,
+                      tables: Tables | None = None) -> DataFrame:
+    tagged = listing_headlines(st.staged_headlines_of(tables or Tables(spark, root))).select(
         "article_id", "source_name", "published_at", "full_text", "target_company")
     return incremental_enrich(
         spark, tagged, _store(spark, root, "ipo_classified_headlines"), ["article_id"],
@@ -62,8 +64,9 @@ def classify_ipo_headlines(spark: SparkSession, root: str) -> DataFrame:
     return ipo_classified_of(spark, root)
 
 
-def embedded_of(spark: SparkSession, root: str, backend=DEFAULT_BACKEND) -> DataFrame:
-    classified = classified_of(spark, root, backend)
+def embedded_of(spark: SparkSession, root: str, backend=DEFAULT_BACKEND,
+                tables: Tables | None = None) -> DataFrame:
+    classified = classified_of(spark, root, backend, tables)
     return incremental_enrich(
         spark, classified, _store(spark, root, "headline_embeddings"), ["article_id"],
         lambda df: backend.embed(df).select(*EMBEDDED_COLUMNS))
@@ -198,9 +201,10 @@ def _month_name(month: Column) -> Column:
     return F.date_format(month, "MMMM yyyy")
 
 
-def monthly_digest_of(spark: SparkSession, root: str, backend=DEFAULT_BACKEND) -> DataFrame:
-    facts = marts.digest_facts_of(Tables(spark, root))
-    themes = sentiment_themes_of(classified_of(spark, root, backend)).select(
+def monthly_digest_of(spark: SparkSession, root: str, backend=DEFAULT_BACKEND,
+                      tables: Tables | None = None) -> DataFrame:
+    facts = marts.digest_facts_of(tables or Tables(spark, root))
+    themes = sentiment_themes_of(classified_of(spark, root, backend, tables)).select(
         "month", "theme_summary", "ai_causal_count")
     joined = facts.join(themes, "month", "left")
     n = F.coalesce(F.col("headline_count"), F.lit(0))
@@ -244,9 +248,10 @@ def monthly_digest(spark: SparkSession, root: str) -> DataFrame:
     return monthly_digest_of(spark, root)
 
 
-def integrated_digest_of(spark: SparkSession, root: str, backend=DEFAULT_BACKEND) -> DataFrame:
-    facts = marts.integrated_facts_of(Tables(spark, root))
-    ipo = ipo_sentiment_of(ipo_classified_of(spark, root, backend)).select(
+def integrated_digest_of(spark: SparkSession, root: str, backend=DEFAULT_BACKEND,
+                         tables: Tables | None = None) -> DataFrame:
+    facts = marts.integrated_facts_of(tables or Tables(spark, root))
+    ipo = ipo_sentiment_of(ipo_classified_of(spark, root, backend, tables)).select(
         "month", "ipo_theme_summary", "ipo_flag_count")
     joined = (facts.join(ipo, "month", "left")
                    .withColumn("ipo_flag_count", F.coalesce("ipo_flag_count", F.lit(0)).cast("long")))
