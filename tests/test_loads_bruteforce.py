@@ -1,0 +1,56 @@
+"""Loaders over the landed responses equal plain-Python restatements of the same rules."""
+
+import pytest
+
+from tidemark.catalog import Tables
+from tidemark.plans import loads
+
+from . import bruteforce_loads as bf
+
+
+@pytest.fixture(scope="module")
+def root(data_dir):
+    """The sf0.1 tables: they hold failed statuses, plain-text bodies and empty charts."""
+    return f"{data_dir}/sf0.1"
+
+
+@pytest.fixture(scope="module")
+def landed(spark, root):
+    return [r.asDict() for r in Tables(spark, root)("api_responses").collect()]
+
+
+def test_news_headlines_match(spark, root, landed):
+    existing = {r.article_id for r in Tables(spark, root)("headlines").select("article_id").distinct().collect()}
+    want = bf.new_headlines(landed, existing)
+    got = {r.article_id: r for r in loads.load_news_headlines(spark, root).collect()}
+    assert set(got) == set(want)
+    for k, w in want.items():
+        g = got[k]
+        assert (g.source_name, g.author, g.title, g.description, g.url, g.published_at, g.full_text) == \
+            (w["source_name"], w["author"], w["title"], w["description"], w["url"], w["published_at"],
+             w["full_text"])
+
+
+def test_econ_rows_match(spark, root, landed):
+    existing = {(r.series_id, r.observation_date) for r in
+                Tables(spark, root)("econ_obs").select("series_id", "observation_date").collect()}
+    want = bf.econ_rows(landed, existing)
+    got = {(r.series_id, r.observation_date): r.value for r in loads.load_econ_series(spark, root).collect()}
+    assert got == want
+
+
+def test_price_rows_match(spark, root, landed):
+    existing = {(r.ticker, r.observation_date) for r in
+                Tables(spark, root)("price_obs").select("ticker", "observation_date").collect()}
+    want = bf.price_rows(landed, existing)
+    got = {(r.ticker, r.observation_date): r.close_val for r in loads.load_price_history(spark, root).collect()}
+    assert got == want
+
+
+def test_market_rows_match(spark, root, landed):
+    existing = {(r.market_id, r.outcome, r.snapshot_date) for r in
+                Tables(spark, root)("market_snapshots").select("market_id", "outcome", "snapshot_date").collect()}
+    want = bf.market_rows(landed, existing)
+    got = {(r.market_id, r.outcome, r.snapshot_date): r.probability
+           for r in loads.load_market_snapshots(spark, root).collect()}
+    assert got == want
