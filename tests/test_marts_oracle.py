@@ -59,6 +59,7 @@ MORE = [
     (checks.duplicate_keys, checks.DUPLICATE_KEYS_SQL),
     (checks.empty_table_check, checks.EMPTY_TABLE_CHECK_SQL),
     (checks.quality_gate, checks.QUALITY_GATE_SQL),
+    (marts.monthly_series_gaps, marts.MONTHLY_SERIES_GAPS_SQL),
 ]
 
 
@@ -70,3 +71,18 @@ def test_more_match_sql(spark, root, duck, job, sql):
 def test_spike_months_newest_first(spark, root, duck):
     assert_same_rows(news.spike_months_with_layoffs(spark, root), duck,
                      news.SPIKE_MONTHS_WITH_LAYOFFS_SQL, ordered=True)
+
+
+from tidemark.plans import loads  # noqa: E402
+
+PAYLOAD_SQL = [(loads.pending_backfill_windows, loads.PENDING_BACKFILL_WINDOWS_SQL),
+               (loads.rejected_responses, loads.REJECTED_RESPONSES_SQL)]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+@pytest.mark.parametrize("job,sql", PAYLOAD_SQL, ids=[c[0].__name__ for c in PAYLOAD_SQL])
+def test_payload_jobs_match_sql(spark, data_dir, scale, job, sql):
+    from .conftest import duck_over
+    con = duck_over(f"{data_dir}/{scale}")
+    assert_same_rows(job(spark, f"{data_dir}/{scale}"), con, sql)
+    con.close()

@@ -235,3 +235,42 @@ def raw_keys(table: str) -> tuple[str, ...]:
 
 def union_all(dfs: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, dfs)
+
+
+PENDING_BACKFILL_WINDOWS_SQL = """
+WITH q AS (SELECT DISTINCT source, request_key FROM api_responses WHERE source IN ('gdelt', 'hn')),
+m AS (SELECT generate_series AS m FROM generate_series(TIMESTAMP '2020-01-01', TIMESTAMP '2026-06-01',
+                                                        INTERVAL 1 MONTH)),
+w AS (SELECT greatest(m, TIMESTAMP '2020-01-01') AS window_start,
+             least(m + INTERVAL 1 MONTH, TIMESTAMP '2026-07-01') AS window_end FROM m),
+done AS (SELECT source, request_key, window_start, window_end FROM api_responses
+         WHERE source IN ('gdelt', 'hn') AND coalesce(json_valid(body), false)
+           AND json_type(body) = 'OBJECT')
+SELECT q.source, q.request_key, w.window_start, w.window_end FROM q CROSS JOIN w
+WHERE NOT EXISTS (SELECT 1 FROM done d WHERE d.source = q.source AND d.request_key = q.request_key
+                    AND d.window_start = w.window_start AND d.window_end = w.window_end)
+"""
+
+REJECTED_RESPONSES_SQL = """
+WITH h AS (SELECT *, list_transform(string_split(lower(split_part(coalesce(body, ''), chr(10), 1)), ','),
+                                    lambda x: trim(replace(x, '"', ''))) AS names FROM api_responses)
+SELECT response_id, source, reason FROM (
+  SELECT response_id, source, CASE
+    WHEN source <> 'postings_csv' AND NOT coalesce(json_valid(body), false) THEN 'unparsable'
+    WHEN source = 'bls' AND coalesce(body ->> '$.status', '') <> 'REQUEST_SUCCEEDED' THEN 'failed_status'
+    WHEN source = 'newsapi' AND coalesce(body ->> '$.status', '') <> 'ok' THEN 'failed_status'
+    WHEN source = 'postings_csv' AND (
+         len(list_filter(names, lambda x: x = 'date' OR ends_with(x, '_date'))) = 0
+      OR len(list_filter(names, lambda x: contains(x, 'index'))) = 0
+      OR (coalesce(request_key, '') <> 'US_TOTAL'
+          AND len(list_filter(names, lambda x: x IN ('display_name', 'sector', 'sector_name'))) = 0))
+      THEN 'missing_column'
+    WHEN source = 'fred' AND coalesce(json_type(body, '$.observations'), 'NULL') <> 'ARRAY' THEN 'no_result'
+    WHEN source = 'layoff_grid' AND coalesce(json_type(body, '$.data.table'), 'NULL') <> 'OBJECT'
+      THEN 'no_result'
+    WHEN source = 'price_chart' AND coalesce(json_type(body, '$.chart.result[0]'), 'NULL') = 'NULL'
+      THEN 'no_result'
+    WHEN source = 'gamma' AND json_type(body) <> 'ARRAY' THEN 'no_result'
+  END AS reason FROM h)
+WHERE reason IS NOT NULL
+"""

@@ -451,3 +451,25 @@ def digest_months(spark: SparkSession, root: str) -> DataFrame:
 
 DIGEST_MONTHS_SQL = f"SELECT DISTINCT month_date AS month FROM ({st.STAGED_ECON_VIEW_SQL}) " \
                     "ORDER BY month DESC"
+
+
+def monthly_series_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Months without a value inside each economic series' own span, from 2019.
+
+    Row-counted lags and baselines silently shift across such gaps; this lists
+    them. Each series' span is expanded with ``sequence`` on its own row, so no
+    calendar table is joined in.
+    """
+    means = series_means_of(Tables(spark, root)).select("series_id", "month")
+    spans = means.groupBy("series_id").agg(F.min("month").alias("lo"), F.max("month").alias("hi"))
+    expected = spans.select("series_id", F.explode(F.sequence(
+        "lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    return expected.join(means, ["series_id", "month"], "left_anti")
+
+
+MONTHLY_SERIES_GAPS_SQL = with_views({
+    "m": SERIES_MEANS_VIEW_SQL,
+    "s": "SELECT series_id, min(month) AS lo, max(month) AS hi FROM m GROUP BY 1",
+    "e": """SELECT series_id, CAST(unnest(generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP),
+                                                          INTERVAL 1 MONTH)) AS DATE) AS month FROM s""",
+}, "SELECT series_id, month FROM e ANTI JOIN m USING (series_id, month)")
