@@ -147,3 +147,16 @@ def test_search_returns_ranked_matches(spark, root):
     per_query = out.groupBy("query_id").agg(F.count(F.lit(1)).alias("n"), F.max("rank").alias("m"))
     assert per_query.filter((F.col("n") > 20) | (F.col("n") != F.col("m"))).count() == 0
     assert out.count() > 0
+
+
+def test_refresh_keeps_its_own_derived_tables(spark, data_dir):
+    from tidemark.plans import refresh
+    root = f"{data_dir}/sf0.001"
+    staged_ids = {r.article_id for r in st.staged_headlines(spark, root).select("article_id").collect()}
+    report = {(r.step, r.output): r.row_count for r in refresh.daily_refresh(spark, root).collect()}
+    assert report[("enrich", "classified_headlines")] >= len(staged_ids)
+    jobs.stream_headline_refresh(spark, root)
+    ids = {r.article_id for r in enrich.classify_headlines(spark, root).select("article_id").collect()}
+    assert ids == staged_ids
+    again = {(r.step, r.output): r.row_count for r in refresh.daily_refresh(spark, root).collect()}
+    assert again == report

@@ -78,13 +78,17 @@ class Tables:
     ``appended_root`` holds one Parquet folder per raw table with the rows that
     loaders added; reading a table returns the landed rows plus those, so a
     load followed by a refresh sees its own writes without touching the
-    original files.
+    original files. ``store`` is where tables derived from this view of the
+    raw data (labels, embeddings, index) are kept, so derived tables of
+    different views never mix.
     """
 
-    def __init__(self, spark: SparkSession, root: str, appended_root: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, appended_root: str | None = None,
+                 store: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.appended_root = appended_root.rstrip("/") if appended_root else None
+        self.store = store.rstrip("/") if store else None
 
     def appended_path(self, name: str) -> str | None:
         return f"{self.appended_root}/{name}" if self.appended_root else None

@@ -32,8 +32,9 @@ EMBEDDED_COLUMNS = ["article_id", "full_text", "published_at", "category", "sour
                     "ai_causal_flag", "embedding"]
 
 
-def _store(spark: SparkSession, root: str, name: str) -> str:
-    return f"{store_for(spark, root)}/{name}"
+def _store(spark: SparkSession, root: str, name: str, tables: Tables | None = None) -> str:
+    base = tables.store if tables is not None and tables.store else store_for(spark, root)
+    return f"{base}/{name}"
 
 
 def classified_of(spark: SparkSession, root: str, backend=DEFAULT_BACKEND,
@@ -41,7 +42,7 @@ def classified_of(spark: SparkSession, root: str, backend=DEFAULT_BACKEND,
     staged = st.staged_headlines_of(tables or Tables(spark, root)).select(
         "article_id", "source_name", "published_at", "full_text")
     return incremental_enrich(
-        spark, staged, _store(spark, root, "classified_headlines"), ["article_id"],
+        spark, staged, _store(spark, root, "classified_headlines", tables), ["article_id"],
         lambda df: backend.label_jobs(df).select(*CLASSIFIED_COLUMNS))
 
 
@@ -55,7 +56,7 @@ def ipo_classified_of(spark: SparkSession, root: str, backend=DEFAULT_BACKEND,
     tagged = listing_headlines(st.staged_headlines_of(tables or Tables(spark, root))).select(
         "article_id", "source_name", "published_at", "full_text", "target_company")
     return incremental_enrich(
-        spark, tagged, _store(spark, root, "ipo_classified_headlines"), ["article_id"],
+        spark, tagged, _store(spark, root, "ipo_classified_headlines", tables), ["article_id"],
         lambda df: backend.label_ipo(df).select(*IPO_COLUMNS))
 
 
@@ -68,7 +69,7 @@ def embedded_of(spark: SparkSession, root: str, backend=DEFAULT_BACKEND,
                 tables: Tables | None = None) -> DataFrame:
     classified = classified_of(spark, root, backend, tables)
     return incremental_enrich(
-        spark, classified, _store(spark, root, "headline_embeddings"), ["article_id"],
+        spark, classified, _store(spark, root, "headline_embeddings", tables), ["article_id"],
         lambda df: backend.embed(df).select(*EMBEDDED_COLUMNS))
 
 

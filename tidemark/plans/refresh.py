@@ -21,13 +21,18 @@ from . import checks, enrich, loads, marts, news, search
 from . import staged as st
 
 
+def _base(spark: SparkSession, root: str) -> str:
+    return f"{store_for(spark, root)}/warehouse"
+
+
 def warehouse(spark: SparkSession, root: str) -> Tables:
     """Raw tables under ``root`` plus every row the refresh jobs have appended to them."""
-    return Tables(spark, root, appended_root=f"{store_for(spark, root)}/raw")
+    base = _base(spark, root)
+    return Tables(spark, root, appended_root=f"{base}/raw", store=base)
 
 
 def _mart_path(spark: SparkSession, root: str, name: str) -> str:
-    return f"{store_for(spark, root)}/marts/{name}"
+    return f"{_base(spark, root)}/marts/{name}"
 
 
 def _write_mart(spark: SparkSession, root: str, name: str, df: DataFrame) -> str:
@@ -67,7 +72,7 @@ DAILY_MARTS = {
 
 
 def _enrich(spark, root, t: Tables, outputs: list, backend=DEFAULT_BACKEND) -> None:
-    store = store_for(spark, root)
+    store = t.store
     enrich.classified_of(spark, root, backend, t)
     enrich.ipo_classified_of(spark, root, backend, t)
     enrich.embedded_of(spark, root, backend, t)

@@ -80,10 +80,10 @@ def stream_load(spark: SparkSession, root: str, name: str, sources: list[str],
 
 def stream_headline_refresh(spark: SparkSession, root: str, backend=DEFAULT_BACKEND) -> DataFrame:
     """Stream news responses into the headline table, label new articles, stop when caught up."""
-    classified = f"{store_for(spark, root)}/classified_headlines"
+    classified = f"{store_for(spark, root)}/streams/headlines/classified"
 
     def label(appended: DataFrame) -> None:
-        fresh = st.stage_headlines(appended.withColumn("loaded_at", F.col("loaded_at")))
+        fresh = st.stage_headlines(appended)
         incremental_enrich(spark, fresh.select("article_id", "source_name", "published_at",
                                                "full_text"), classified, ["article_id"],
                            lambda df: backend.label_jobs(df).select(*CLASSIFIED_COLUMNS))
