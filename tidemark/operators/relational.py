@@ -29,8 +29,17 @@ def union_feeds(*dfs: DataFrame) -> DataFrame:
 
 
 def unseen_rows(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows of ``source`` whose key is absent from ``target`` (NULL keys never match)."""
-    return source.join(target.select(*keys), on=list(keys), how="left_anti")
+    """Rows of ``source`` whose key is absent from ``target`` (NULL keys never match).
+
+    The (large) target is first narrowed to keys that occur in the (usually
+    small) source by a semi join; adaptive execution broadcasts the source
+    keys when their measured size allows, so the target is filtered where it
+    is read instead of being shuffled, and falls back to a sort-merge join
+    when it does not.
+    """
+    keys = list(keys)
+    present = target.select(*keys).join(source.select(*keys).distinct(), keys, "left_semi")
+    return source.join(present, on=keys, how="left_anti")
 
 
 def since(col: str, start: str | _dt.date) -> Column:
