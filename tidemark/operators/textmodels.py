@@ -142,14 +142,15 @@ class PandasBackend(RuleBackend):
     name = "pandas"
 
     def __init__(self, job_category=None, ai_causal=None, ipo_category=None, ipo_flag=None,
-                 embed=None, generate=None, dim: int = 256):
+                 embed=None, generate=None, summarize=None, dim: int = 256, chunk: int = 200):
         super().__init__(dim)
         self.fns = {"job_category": job_category, "ai_causal": ai_causal,
                     "ipo_category": ipo_category, "ipo_flag": ipo_flag, "embed": embed,
                     "generate": generate}
+        self.summarize_fn, self.chunk = summarize, chunk
 
     def _per_text(self, df: DataFrame, text: str, cols: dict[str, Column]) -> DataFrame:
-        texts = df.select(F.col(text).alias("_text")).distinct()
+        texts = df.select(F.col(text).alias("_text")).filter(F.col("_text").isNotNull()).distinct()
         labelled = texts.select("_text", *[c.alias(n) for n, c in cols.items()])
         return df.join(labelled, df[text].eqNullSafe(labelled["_text"]), "left").drop("_text")
 
@@ -161,8 +162,9 @@ class PandasBackend(RuleBackend):
                if self.fns["job_category"] else self.job_category(t))
         flag = (_iter_udf(self.fns["ai_causal"], T.BooleanType())(t)
                 if self.fns["ai_causal"] else self.ai_causal(t))
-        return self._per_text(df, text, {"category": cat,
-                                         "ai_causal_flag": F.coalesce(flag, F.lit(False))})
+        out = self._per_text(df, text, {"category": cat, "ai_causal_flag": flag})
+        return (out.withColumn("category", F.coalesce("category", F.lit("neutral")))
+                   .withColumn("ai_causal_flag", F.coalesce("ai_causal_flag", F.lit(False))))
 
     def label_ipo(self, df: DataFrame, text: str = "full_text") -> DataFrame:
         if not (self.fns["ipo_category"] or self.fns["ipo_flag"]):
@@ -172,7 +174,9 @@ class PandasBackend(RuleBackend):
                if self.fns["ipo_category"] else self.ipo_category(t))
         flag = (_iter_udf(self.fns["ipo_flag"], T.BooleanType())(t)
                 if self.fns["ipo_flag"] else self.ipo_flag(t))
-        return self._per_text(df, text, {"category": cat, "ipo_flag": F.coalesce(flag, F.lit(False))})
+        out = self._per_text(df, text, {"category": cat, "ipo_flag": flag})
+        return (out.withColumn("category", F.coalesce("category", F.lit("neutral")))
+                   .withColumn("ipo_flag", F.coalesce("ipo_flag", F.lit(False))))
 
     def embed(self, df: DataFrame, text: str = "full_text", out: str = "embedding") -> DataFrame:
         if not self.fns["embed"]:
@@ -187,3 +191,44 @@ class PandasBackend(RuleBackend):
 
 
 DEFAULT_BACKEND = RuleBackend()
+
+
+def tree_summarize(df: DataFrame, group: str, key: str, text: str,
+                   summarize: Callable[[list[str]], str], chunk: int = 200,
+                   out: str = "summary") -> DataFrame:
+    """One model-written summary per group over all its texts, in bounded chunks.
+
+    Each group's texts are spread by a hash of their unique ``key`` (so repeated
+    texts do not pile up) over ``ceil(2 * n / chunk)`` chunks
+    (about ``chunk / 2`` texts each; the count per group is a partial
+    aggregate, so no group is sorted or gathered whole). Every chunk is
+    summarised by ``summarize`` (a list of texts in, one text out) through
+    ``applyInPandas``; the summaries are reduced the same way, level by level,
+    until one per group remains. Each level is checkpointed to cut lineage.
+    """
+    from ..session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(df.sparkSession)
+    level = (df.select(group, F.col(key).cast("string").alias("_id"), F.col(text).alias("_text"))
+               .filter(F.col("_text").isNotNull()))
+    gtype = df.schema[group].dataType.simpleString()
+    schema = f"{group} {gtype}, _chunk long, _text string"
+
+    def reduce_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
+        texts = sorted(pdf["_text"].tolist())
+        return pd.DataFrame({group: [pdf[group].iloc[0]], "_chunk": [int(pdf["_chunk"].iloc[0])],
+                             "_text": [summarize(texts)]})
+
+    reduced_once = False
+    while True:
+        sizes = level.groupBy(group).agg(F.count(F.lit(1)).alias("_c"))
+        if reduced_once and sizes.filter(F.col("_c") > 1).limit(1).count() == 0:
+            return level.select(group, F.col("_text").alias(out))
+        reduced_once = True
+        parts = F.greatest(F.ceil(F.col("_c") * 2.0 / chunk), F.lit(1)).cast("long")
+        chunked = (level.join(sizes.withColumn("_parts", parts), group)
+                        .withColumn("_chunk", F.pmod(F.xxhash64("_id"), F.col("_parts")))
+                        .drop("_c", "_parts", "_id"))
+        level = (chunked.groupBy(group, "_chunk").applyInPandas(reduce_chunk, schema)
+                        .select(group, F.col("_chunk").cast("string").alias("_id"), "_text")
+                        .checkpoint())

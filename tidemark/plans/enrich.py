@@ -17,7 +17,7 @@ from ..functions.text import tokens
 from ..functions.times import month_of
 from ..operators.aggregates import crosstab_counts, share_pct
 from ..operators.incremental import incremental_enrich
-from ..operators.textmodels import DEFAULT_BACKEND, IPO_LABELS
+from ..operators.textmodels import DEFAULT_BACKEND, IPO_LABELS, tree_summarize
 from ..session import store_for
 from . import marts
 from . import staged as st
@@ -156,12 +156,22 @@ def theme_summaries(labelled: DataFrame, label: str, flag: str, stances: dict[st
     return themes.join(terms, "month", "left").select("month", summary.alias("summary"))
 
 
-def sentiment_themes_of(classified: DataFrame) -> DataFrame:
+def _summaries(labelled: DataFrame, backend, label: str, flag: str, stances: dict[str, str],
+               flag_words: str) -> DataFrame:
+    """Rule-based theme summaries, or a user model's, reduced over bounded chunks."""
+    fn = getattr(backend, "summarize_fn", None)
+    if fn is None:
+        return theme_summaries(labelled, label, flag, stances, flag_words)
+    months = labelled.withColumn("month", month_of(F.col("published_at")))
+    return tree_summarize(months, "month", "article_id", "full_text", fn, backend.chunk)
+
+
+def sentiment_themes_of(classified: DataFrame, backend=DEFAULT_BACKEND) -> DataFrame:
     counts = (classified.groupBy(month_of(F.col("published_at")).alias("month"))
                         .agg(F.count(F.lit(1)).alias("headline_count"),
                              F.count_if("ai_causal_flag").alias("ai_causal_count")))
-    summaries = theme_summaries(classified, "category", "ai_causal_flag", JOB_STANCES,
-                                "blaming AI")
+    summaries = _summaries(classified, backend, "category", "ai_causal_flag", JOB_STANCES,
+                           "blaming AI")
     return counts.join(summaries, "month", "left").select(
         "month", F.col("summary").alias("theme_summary"), "headline_count", "ai_causal_count")
 
@@ -171,12 +181,12 @@ def sentiment_themes_monthly(spark: SparkSession, root: str) -> DataFrame:
     return sentiment_themes_of(classified_of(spark, root))
 
 
-def ipo_sentiment_of(ipo: DataFrame) -> DataFrame:
+def ipo_sentiment_of(ipo: DataFrame, backend=DEFAULT_BACKEND) -> DataFrame:
     counts = (ipo.groupBy(month_of(F.col("published_at")).alias("month"))
                  .agg(F.count(F.lit(1)).alias("ipo_headline_count"),
                       F.count_if("ipo_flag").alias("ipo_flag_count")))
-    summaries = theme_summaries(ipo, "category", "ipo_flag", IPO_STANCES,
-                                "on valuations or listings")
+    summaries = _summaries(ipo, backend, "category", "ipo_flag", IPO_STANCES,
+                           "on valuations or listings")
     return counts.join(summaries, "month", "left").select(
         "month", F.col("summary").alias("ipo_theme_summary"), "ipo_headline_count", "ipo_flag_count")
 
@@ -205,7 +215,7 @@ def _month_name(month: Column) -> Column:
 def monthly_digest_of(spark: SparkSession, root: str, backend=DEFAULT_BACKEND,
                       tables: Tables | None = None) -> DataFrame:
     facts = marts.digest_facts_of(tables or Tables(spark, root))
-    themes = sentiment_themes_of(classified_of(spark, root, backend, tables)).select(
+    themes = sentiment_themes_of(classified_of(spark, root, backend, tables), backend).select(
         "month", "theme_summary", "ai_causal_count")
     joined = facts.join(themes, "month", "left")
     n = F.coalesce(F.col("headline_count"), F.lit(0))
@@ -252,7 +262,7 @@ def monthly_digest(spark: SparkSession, root: str) -> DataFrame:
 def integrated_digest_of(spark: SparkSession, root: str, backend=DEFAULT_BACKEND,
                          tables: Tables | None = None) -> DataFrame:
     facts = marts.integrated_facts_of(tables or Tables(spark, root))
-    ipo = ipo_sentiment_of(ipo_classified_of(spark, root, backend, tables)).select(
+    ipo = ipo_sentiment_of(ipo_classified_of(spark, root, backend, tables), backend).select(
         "month", "ipo_theme_summary", "ipo_flag_count")
     joined = (facts.join(ipo, "month", "left")
                    .withColumn("ipo_flag_count", F.coalesce("ipo_flag_count", F.lit(0)).cast("long")))

@@ -59,3 +59,9 @@ def store_for(spark: SparkSession, data_root: str) -> str:
     """
     digest = hashlib.md5(data_root.rstrip("/").encode("utf-8")).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/tidemark-store/{digest}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Give ``DataFrame.checkpoint()`` a folder when the context has none: the shared root's ``rdd`` folder."""
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(f"{checkpoint_root(spark)}/rdd")
