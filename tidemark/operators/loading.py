@@ -35,3 +35,17 @@ def append_rows(rows: DataFrame, path: str, columns: Sequence[str], loaded_at=No
     twice; a single writer per table is assumed.
     """
     with_loaded_at(rows.select(*columns), loaded_at).write.mode("append").parquet(path)
+
+
+def materialize(df: DataFrame, name: str, mode: str = "view", path: str | None = None) -> DataFrame:
+    """Publish a result as a temporary view ('view'), a replaced table ('overwrite') or a
+    table created only when missing ('ignore'); returns the published DataFrame."""
+    if mode == "view":
+        df.createOrReplaceTempView(name)
+        return df
+    if mode not in ("overwrite", "ignore") or path is None:
+        raise ValueError("tables need a path and mode 'overwrite' or 'ignore'")
+    df.write.mode(mode).parquet(path)
+    published = df.sparkSession.read.parquet(path)
+    published.createOrReplaceTempView(name)
+    return published

@@ -75,3 +75,13 @@ def fill_defaults(df: DataFrame, defaults: dict[str, object]) -> DataFrame:
     return df.select(*[
         F.coalesce(F.col(c), F.lit(defaults[c]).cast(df.schema[c].dataType)).alias(c)
         if c in defaults else F.col(c) for c in df.columns])
+
+
+def date_range_filter(df: DataFrame, col: str, lo=None, hi=None) -> DataFrame:
+    """Rows whose ``col`` lies in the inclusive window [lo, hi]; an open end is unbounded."""
+    cond = F.lit(True)
+    if lo is not None:
+        cond = cond & (F.col(col) >= F.lit(lo))
+    if hi is not None:
+        cond = cond & (F.col(col) <= F.lit(hi))
+    return df.filter(cond)
