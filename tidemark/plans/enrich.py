@@ -66,8 +66,9 @@ def classify_ipo_headlines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def embedded_of(spark: SparkSession, root: str, backend=DEFAULT_BACKEND,
-                tables: Tables | None = None) -> DataFrame:
-    classified = classified_of(spark, root, backend, tables)
+                tables: Tables | None = None, classified: DataFrame | None = None) -> DataFrame:
+    if classified is None:
+        classified = classified_of(spark, root, backend, tables)
     return incremental_enrich(
         spark, classified, _store(spark, root, "headline_embeddings", tables), ["article_id"],
         lambda df: backend.embed(df).select(*EMBEDDED_COLUMNS))
@@ -213,9 +214,11 @@ def _month_name(month: Column) -> Column:
 
 
 def monthly_digest_of(spark: SparkSession, root: str, backend=DEFAULT_BACKEND,
-                      tables: Tables | None = None) -> DataFrame:
+                      tables: Tables | None = None, classified: DataFrame | None = None) -> DataFrame:
     facts = marts.digest_facts_of(tables or Tables(spark, root))
-    themes = sentiment_themes_of(classified_of(spark, root, backend, tables), backend).select(
+    if classified is None:
+        classified = classified_of(spark, root, backend, tables)
+    themes = sentiment_themes_of(classified, backend).select(
         "month", "theme_summary", "ai_causal_count")
     joined = facts.join(themes, "month", "left")
     n = F.coalesce(F.col("headline_count"), F.lit(0))
@@ -260,9 +263,12 @@ def monthly_digest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def integrated_digest_of(spark: SparkSession, root: str, backend=DEFAULT_BACKEND,
-                         tables: Tables | None = None) -> DataFrame:
+                         tables: Tables | None = None, ipo_classified: DataFrame | None = None
+                         ) -> DataFrame:
     facts = marts.integrated_facts_of(tables or Tables(spark, root))
-    ipo = ipo_sentiment_of(ipo_classified_of(spark, root, backend, tables), backend).select(
+    if ipo_classified is None:
+        ipo_classified = ipo_classified_of(spark, root, backend, tables)
+    ipo = ipo_sentiment_of(ipo_classified, backend).select(
         "month", "ipo_theme_summary", "ipo_flag_count")
     joined = (facts.join(ipo, "month", "left")
                    .withColumn("ipo_flag_count", F.coalesce("ipo_flag_count", F.lit(0)).cast("long")))

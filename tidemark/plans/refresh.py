@@ -73,10 +73,10 @@ DAILY_MARTS = {
 
 def _enrich(spark, root, t: Tables, outputs: list, backend=DEFAULT_BACKEND) -> None:
     store = t.store
-    enrich.classified_of(spark, root, backend, t)
+    classified = enrich.classified_of(spark, root, backend, t)
     enrich.ipo_classified_of(spark, root, backend, t)
-    enrich.embedded_of(spark, root, backend, t)
-    index = search.build_search_index_of(spark, root, backend, t)
+    enrich.embedded_of(spark, root, backend, t, classified=classified)
+    index = search.build_search_index_of(spark, root, backend, t, classified=classified)
     for name in ("classified_headlines", "ipo_classified_headlines", "headline_embeddings"):
         outputs.append(("enrich", name, IncrementalTable(spark, f"{store}/{name}").current_path()))
     outputs.append(("index", "search_index", f"{index}/documents"))
@@ -130,13 +130,15 @@ def monthly_econ_digest_refresh(spark: SparkSession, root: str) -> DataFrame:
     outputs.append(("load", "econ_obs", t.appended_path("econ_obs")))
     outputs[:] = [o for o in outputs if _exists(spark, o[2])]
     _write_marts(spark, root, t, MONTHLY_MARTS, outputs)
+    classified = enrich.classified_of(spark, root, DEFAULT_BACKEND, t)
+    ipo = enrich.ipo_classified_of(spark, root, DEFAULT_BACKEND, t)
     builders = {
-        "sentiment_themes_monthly": lambda tb: enrich.sentiment_themes_of(
-            enrich.classified_of(spark, root, DEFAULT_BACKEND, tb)),
-        "ipo_sentiment_monthly": lambda tb: enrich.ipo_sentiment_of(
-            enrich.ipo_classified_of(spark, root, DEFAULT_BACKEND, tb)),
-        "monthly_digest": lambda tb: enrich.monthly_digest_of(spark, root, DEFAULT_BACKEND, tb),
-        "integrated_digest": lambda tb: enrich.integrated_digest_of(spark, root, DEFAULT_BACKEND, tb),
+        "sentiment_themes_monthly": lambda tb: enrich.sentiment_themes_of(classified),
+        "ipo_sentiment_monthly": lambda tb: enrich.ipo_sentiment_of(ipo),
+        "monthly_digest": lambda tb: enrich.monthly_digest_of(
+            spark, root, DEFAULT_BACKEND, tb, classified=classified),
+        "integrated_digest": lambda tb: enrich.integrated_digest_of(
+            spark, root, DEFAULT_BACKEND, tb, ipo_classified=ipo),
     }
     _write_marts(spark, root, t, builders, outputs)
     return _report(spark, outputs)
