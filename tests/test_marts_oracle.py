@@ -60,6 +60,8 @@ MORE = [
     (checks.empty_table_check, checks.EMPTY_TABLE_CHECK_SQL),
     (checks.quality_gate, checks.QUALITY_GATE_SQL),
     (marts.monthly_series_gaps, marts.MONTHLY_SERIES_GAPS_SQL),
+    (marts.calendar_yoy_change, marts.CALENDAR_YOY_CHANGE_SQL),
+    (news.fear_spikes_by_source_group, news.FEAR_SPIKES_BY_SOURCE_GROUP_SQL),
 ]
 
 

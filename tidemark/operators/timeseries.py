@@ -85,3 +85,18 @@ def latest_with_prior(df: DataFrame, by: Sequence[str], order: str, value: str)
 def rebase(value: Column, baseline: Column) -> Column:
     """Percentage change of ``value`` from ``baseline``; NULL for a NULL or zero baseline."""
     return pct_change(value, baseline)
+
+
+def calendar_change(df: DataFrame, value: str, out: str, months: int = 12,
+                    by: Sequence[str] = (), order: str = "month") -> DataFrame:
+    """Percentage change against the row exactly ``months`` calendar months earlier.
+
+    The comparison is found by a range frame on a month number, so a missing
+    month gives NULL instead of shifting to an older row.
+    """
+    idx = F.year(order) * 12 + F.month(order) - 1
+    w = (Window.partitionBy(*by) if by else Window.partitionBy()).orderBy(idx) \
+        .rangeBetween(-months, -months)
+    prior = F.first(value, ignorenulls=False).over(w)
+    return df.withColumn("prior_" + value, prior) \
+        .withColumn(out, pct_change(F.col(value), F.col("prior_" + value)))

@@ -473,3 +473,22 @@ MONTHLY_SERIES_GAPS_SQL = with_views({
     "e": """SELECT series_id, CAST(unnest(generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP),
                                                           INTERVAL 1 MONTH)) AS DATE) AS month FROM s""",
 }, "SELECT series_id, month FROM e ANTI JOIN m USING (series_id, month)")
+
+
+def calendar_yoy_change(spark: SparkSession, root: str) -> DataFrame:
+    """Year-over-year change of every monthly series against the same calendar month a year
+    earlier; NULL when that month is missing."""
+    from ..operators.timeseries import calendar_change
+
+    means = series_means_of(Tables(spark, root))
+    out = calendar_change(means, "mean_value", "yoy_pct", 12, by=["series_id"])
+    return out.select("series_id", "month", "mean_value",
+                      F.col("prior_mean_value").alias("prior_year_value"), "yoy_pct")
+
+
+CALENDAR_YOY_CHANGE_SQL = with_views({"m": SERIES_MEANS_VIEW_SQL}, """
+SELECT m.series_id, m.month, m.mean_value, p.mean_value AS prior_year_value,
+       CASE WHEN p.mean_value <> 0 THEN (m.mean_value / p.mean_value - 1) * 100 END AS yoy_pct
+FROM m LEFT JOIN m AS p
+  ON p.series_id = m.series_id AND p.month = CAST(m.month - INTERVAL 12 MONTH AS DATE)
+""")

@@ -187,3 +187,31 @@ SPIKE_MONTHS_WITH_LAYOFFS_SQL = with_views({
 }, """SELECT month, headline_count, fear_share_pct, spike_baseline, bls_total_layoffs,
           fyi_tech_layoffs
    FROM s LEFT JOIN i USING (month) WHERE is_spike ORDER BY month DESC""")
+
+
+def fear_spikes_by_source_group(spark: SparkSession, root: str) -> DataFrame:
+    """Fear spikes found separately for the press and the forum, from per-group counts.
+
+    The trailing baseline window is partitioned by source group, so each
+    group's months are ordered on their own.
+    """
+    counts = group_counts(stand_in_labels(st.staged_headlines_of(Tables(spark, root))))
+    shares = counts.withColumn("fear_share_pct", F.col("fear_headline_count") * F.lit(100.0)
+                               / F.col("headline_count"))
+    spikes = detect_spikes(shares, "fear_share_pct", "headline_count", by=["source_group"],
+                           min_count=MIN_HEADLINES)
+    return spikes.select("source_group", "month", "headline_count", "fear_share_pct",
+                         "spike_baseline", "spike_sd", "is_spike")
+
+
+FEAR_SPIKES_BY_SOURCE_GROUP_SQL = with_views({"g": GROUP_COUNTS_VIEW_SQL}, """
+SELECT source_group, month, headline_count, fear_share_pct, spike_baseline, spike_sd,
+       coalesce(fear_share_pct > spike_baseline + 2 * spike_sd AND headline_count >= 20, false)
+         AS is_spike
+FROM (SELECT *, CASE WHEN count(fear_share_pct) OVER w >= 4 THEN avg(fear_share_pct) OVER w END
+                  AS spike_baseline,
+             CASE WHEN count(fear_share_pct) OVER w >= 4 THEN stddev_samp(fear_share_pct) OVER w END
+                  AS spike_sd
+      FROM (SELECT *, fear_headline_count * 100.0 / headline_count AS fear_share_pct FROM g)
+      WINDOW w AS (PARTITION BY source_group ORDER BY month ROWS BETWEEN 6 PRECEDING AND 1 PRECEDING))
+""")
