@@ -24,7 +24,7 @@ def insert_if_absent(candidates: DataFrame, target: DataFrame, keys: Sequence[st
     response changes nothing and re-running over the same inputs plus the
     appended rows adds nothing.
     """
-    return unseen_rows(first_copies(candidates, keys, order), target, keys)
+    return unseen_rows(first_copies(candidates, keys, order), target, keys, prune_target=True)
 
 
 def append_rows(rows: DataFrame, path: str, columns: Sequence[str], loaded_at=None) -> None:

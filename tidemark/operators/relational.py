@@ -28,16 +28,20 @@ def union_feeds(*dfs: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), dfs)
 
 
-def unseen_rows(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
+def unseen_rows(source: DataFrame, target: DataFrame, keys: Sequence[str],
+                prune_target: bool = False) -> DataFrame:
     """Rows of ``source`` whose key is absent from ``target`` (NULL keys never match).
 
-    The (large) target is first narrowed to keys that occur in the (usually
-    small) source by a semi join; adaptive execution broadcasts the source
-    keys when their measured size allows, so the target is filtered where it
-    is read instead of being shuffled, and falls back to a sort-merge join
-    when it does not.
+    With ``prune_target`` (for a small batch against a large table) the target
+    is first narrowed to keys that occur in the source by a semi join;
+    adaptive execution broadcasts the source keys when their measured size
+    allows, so the target is filtered where it is read instead of being
+    shuffled, and falls back to a sort-merge join when it does not. Without
+    it (source and target of similar size) a plain anti join is planned.
     """
     keys = list(keys)
+    if not prune_target:
+        return source.join(target.select(*keys), on=keys, how="left_anti")
     present = target.select(*keys).join(source.select(*keys).distinct(), keys, "left_semi")
     return source.join(present, on=keys, how="left_anti")
 
