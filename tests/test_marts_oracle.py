@@ -78,7 +78,9 @@ def test_spike_months_newest_first(spark, root, duck):
 from tidemark.plans import loads  # noqa: E402
 
 PAYLOAD_SQL = [(loads.pending_backfill_windows, loads.PENDING_BACKFILL_WINDOWS_SQL),
-               (loads.rejected_responses, loads.REJECTED_RESPONSES_SQL)]
+               (loads.rejected_responses, loads.REJECTED_RESPONSES_SQL),
+               (loads.load_econ_series, loads.LOAD_ECON_SERIES_SQL),
+               (loads.load_price_history, loads.LOAD_PRICE_HISTORY_SQL)]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])

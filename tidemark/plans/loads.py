@@ -274,3 +274,47 @@ SELECT response_id, source, reason FROM (
   END AS reason FROM h)
 WHERE reason IS NOT NULL
 """
+
+_NUMBER_SQL = r"'^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$'"
+
+LOAD_ECON_SERIES_SQL = f"""
+WITH r AS (SELECT response_id, request_key AS series_id, fetched_at,
+                  CAST(json_extract(body, '$.observations') AS JSON[]) AS obs
+           FROM api_responses
+           WHERE source = 'fred' AND coalesce(json_valid(body), false)
+             AND json_type(body, '$.observations') = 'ARRAY'),
+o AS (SELECT response_id, series_id, fetched_at, i - 1 AS position, obs[i] AS o
+      FROM (SELECT *, unnest(range(1, len(obs) + 1)) AS i FROM r)),
+c AS (SELECT response_id, series_id, fetched_at, position,
+             CAST(try_strptime(left(o ->> '$.date', 10), '%Y-%m-%d') AS DATE) AS observation_date,
+             CASE WHEN regexp_matches(o ->> '$.value', {_NUMBER_SQL})
+                  THEN TRY_CAST(trim(o ->> '$.value') AS DOUBLE) END AS value
+      FROM o),
+f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY series_id, observation_date
+                                                  ORDER BY fetched_at, response_id, position) AS rn
+                     FROM c WHERE observation_date IS NOT NULL) WHERE rn = 1)
+SELECT series_id, observation_date, value FROM f
+WHERE NOT EXISTS (SELECT 1 FROM econ_obs e WHERE e.series_id = f.series_id
+                    AND e.observation_date = f.observation_date)
+"""
+
+LOAD_PRICE_HISTORY_SQL = """
+WITH r AS (SELECT response_id, request_key AS ticker, fetched_at,
+                  CAST(json_extract(body, '$.chart.result[0].timestamp') AS BIGINT[]) AS ts,
+                  CAST(json_extract(body, '$.chart.result[0].indicators.quote[0].close') AS DOUBLE[]) AS cl
+           FROM api_responses
+           WHERE source = 'price_chart' AND coalesce(json_valid(body), false)
+             AND coalesce(json_type(body, '$.chart.result[0]'), 'NULL') <> 'NULL'),
+p AS (SELECT response_id, ticker, fetched_at, i - 1 AS position, ts[i] AS t, cl[i] AS close_val
+      FROM (SELECT *, unnest(range(1, least(coalesce(len(ts), 0), coalesce(len(cl), 0)) + 1)) AS i FROM r)),
+c AS (SELECT response_id, ticker, fetched_at, position,
+             CAST(DATE '1970-01-01' + CAST(floor(t / 86400) AS INTEGER) AS DATE) AS observation_date,
+             close_val
+      FROM p WHERE close_val IS NOT NULL AND NOT isnan(close_val)),
+f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ticker, observation_date
+                                                  ORDER BY fetched_at, response_id, position) AS rn
+                     FROM c) WHERE rn = 1)
+SELECT ticker, observation_date, close_val FROM f
+WHERE NOT EXISTS (SELECT 1 FROM price_obs x WHERE x.ticker = f.ticker
+                    AND x.observation_date = f.observation_date)
+"""
