@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..catalog import Tables
+from ..catalog import Tables, path_exists
 from ..operators.incremental import IncrementalTable
 from ..operators.textmodels import DEFAULT_BACKEND
 from ..session import store_for
@@ -49,10 +49,11 @@ def _report(spark: SparkSession, outputs: list[tuple[str, str, str]]) -> DataFra
     return reduce(DataFrame.unionByName, parts)
 
 
-def _load(t: Tables, tables: list[str], outputs: list) -> None:
+def _load(t: Tables, tables: list[str], outputs: list, rows: dict | None = None) -> None:
+    """Append new rows to each raw table (``rows`` may supply them) and list what was written."""
     for name in tables:
-        loads.run_load(t, name)
-        if _exists(t.spark, t.appended_path(name)):
+        loads.run_load(t, name, (rows or {}).get(name))
+        if path_exists(t.spark, t.appended_path(name)):
             outputs.append(("load", name, t.appended_path(name)))
 
 
@@ -119,16 +120,11 @@ def monthly_econ_digest_refresh(spark: SparkSession, root: str) -> DataFrame:
     both digests."""
     t = warehouse(spark, root)
     outputs: list = []
-    labour = loads.new_labour_rows(t("api_responses"), t("turnover_obs"), t("survey_obs")).cache()
-    for name in ("turnover_obs", "survey_obs"):
-        loads.run_load(t, name, labour)
-        outputs.append(("load", name, t.appended_path(name)))
-    labour.unpersist()
     responses = t("api_responses")
+    labour = loads.new_labour_rows(responses, t("turnover_obs"), t("survey_obs"))
     monthly = responses.filter((F.col("source") == "fred") & (F.col("request_key") != "ICSA"))
-    loads.run_load(t, "econ_obs", loads.new_econ_rows(monthly, t("econ_obs")))
-    outputs.append(("load", "econ_obs", t.appended_path("econ_obs")))
-    outputs[:] = [o for o in outputs if _exists(spark, o[2])]
+    _load(t, ["turnover_obs", "survey_obs"], outputs, {"turnover_obs": labour, "survey_obs": labour})
+    _load(t, ["econ_obs"], outputs, {"econ_obs": loads.new_econ_rows(monthly, t("econ_obs"))})
     _write_marts(spark, root, t, MONTHLY_MARTS, outputs)
     classified = enrich.classified_of(spark, root, DEFAULT_BACKEND, t)
     ipo = enrich.ipo_classified_of(spark, root, DEFAULT_BACKEND, t)
@@ -144,11 +140,6 @@ def monthly_econ_digest_refresh(spark: SparkSession, root: str) -> DataFrame:
     return _report(spark, outputs)
 
 
-def _exists(spark, path) -> bool:
-    from ..catalog import path_exists
-    return path is not None and path_exists(spark, path)
-
-
 ALL_MARTS = {**DAILY_MARTS, **MONTHLY_MARTS,
              "staged_headlines": st.staged_headlines_of,
              "fear_spikes": news.fear_spikes_of}
@@ -162,13 +153,11 @@ def refresh_marts(spark: SparkSession, root: str) -> DataFrame:
     with their failure counts and no output at all.
     """
     t = warehouse(spark, root)
-    report = checks.quality_report_of(t).cache()
-    failed = report.filter(~F.col("passed"))
+    failed = checks.quality_report_of(t).filter(~F.col("passed"))
     if failed.limit(1).count() > 0:
-        out = failed.select(F.lit("stopped by quality gate").alias("step"),
-                            F.col("check_name").alias("output"),
-                            F.col("failures").alias("row_count"))
-        return out
+        return failed.select(F.lit("stopped by quality gate").alias("step"),
+                             F.col("check_name").alias("output"),
+                             F.col("failures").alias("row_count"))
     outputs: list = []
     _write_marts(spark, root, t, ALL_MARTS, outputs)
     _enrich(spark, root, t, outputs)
