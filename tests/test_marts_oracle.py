@@ -80,7 +80,8 @@ from tidemark.plans import loads  # noqa: E402
 PAYLOAD_SQL = [(loads.pending_backfill_windows, loads.PENDING_BACKFILL_WINDOWS_SQL),
                (loads.rejected_responses, loads.REJECTED_RESPONSES_SQL),
                (loads.load_econ_series, loads.LOAD_ECON_SERIES_SQL),
-               (loads.load_price_history, loads.LOAD_PRICE_HISTORY_SQL)]
+               (loads.load_price_history, loads.LOAD_PRICE_HISTORY_SQL),
+               (loads.load_market_snapshots, loads.LOAD_MARKET_SNAPSHOTS_SQL)]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])

@@ -318,3 +318,42 @@ SELECT ticker, observation_date, close_val FROM f
 WHERE NOT EXISTS (SELECT 1 FROM price_obs x WHERE x.ticker = f.ticker
                     AND x.observation_date = f.observation_date)
 """
+
+_KEYWORDS_SQL = " OR ".join(f"contains(lower(m ->> '$.question'), '{k}')" for k in pl.MARKET_KEYWORDS)
+
+
+def _json_list_sql(field: str) -> str:
+    """A market field that is a JSON array or JSON text of an array, as JSON (else NULL)."""
+    return (f"CASE WHEN json_type(m, '$.{field}') = 'ARRAY' THEN m -> '$.{field}' "
+            f"WHEN json_type(m, '$.{field}') = 'VARCHAR' AND coalesce(json_valid(m ->> '$.{field}'), false) "
+            f"AND json_type(CAST(m ->> '$.{field}' AS JSON)) = 'ARRAY' THEN CAST(m ->> '$.{field}' AS JSON) END")
+
+
+LOAD_MARKET_SNAPSHOTS_SQL = f"""
+WITH r AS (SELECT response_id, fetched_at, CAST(fetched_at AS DATE) AS snapshot_date,
+                  CAST(body AS JSON) AS j FROM api_responses
+           WHERE source = 'gamma' AND coalesce(json_valid(body), false) AND json_type(body) = 'ARRAY'),
+mk AS (SELECT response_id, fetched_at, snapshot_date, i - 1 AS market_pos, j -> ('$[' || (i - 1) || ']') AS m
+       FROM (SELECT *, unnest(range(1, CAST(json_array_length(j) AS BIGINT) + 1)) AS i FROM r)),
+kept AS (SELECT *, {_json_list_sql('outcomes')} AS outs, {_json_list_sql('outcomePrices')} AS prices
+         FROM mk WHERE coalesce({_KEYWORDS_SQL}, false)),
+ok AS (SELECT * FROM kept WHERE coalesce(json_array_length(outs), 0) > 0
+                            AND json_array_length(outs) = json_array_length(prices)),
+rows AS (SELECT response_id, fetched_at, snapshot_date, market_pos, k AS position,
+                m ->> '$.id' AS market_id, m ->> '$.question' AS question,
+                outs ->> ('$[' || k || ']') AS outcome,
+                CASE WHEN regexp_matches(prices ->> ('$[' || k || ']'), {_NUMBER_SQL})
+                     THEN TRY_CAST(trim(prices ->> ('$[' || k || ']')) AS DOUBLE) END AS probability,
+                coalesce(CASE WHEN regexp_matches(m ->> '$.volume', {_NUMBER_SQL})
+                              THEN TRY_CAST(trim(m ->> '$.volume') AS DOUBLE) END, 0.0) AS volume,
+                coalesce(CASE WHEN regexp_matches(m ->> '$.liquidity', {_NUMBER_SQL})
+                              THEN TRY_CAST(trim(m ->> '$.liquidity') AS DOUBLE) END, 0.0) AS liquidity,
+                CAST(try_strptime(left(m ->> '$.endDate', 10), '%Y-%m-%d') AS DATE) AS end_date
+         FROM (SELECT *, unnest(range(0, CAST(json_array_length(outs) AS BIGINT))) AS k FROM ok)),
+f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY market_id, outcome, snapshot_date
+                                                  ORDER BY fetched_at, response_id, market_pos, position) AS rn
+                     FROM rows WHERE probability IS NOT NULL) WHERE rn = 1)
+SELECT market_id, question, outcome, probability, volume, liquidity, end_date, snapshot_date FROM f
+WHERE NOT EXISTS (SELECT 1 FROM market_snapshots s WHERE s.market_id = f.market_id
+                    AND s.outcome = f.outcome AND s.snapshot_date = f.snapshot_date)
+"""
