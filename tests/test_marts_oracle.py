@@ -81,7 +81,10 @@ PAYLOAD_SQL = [(loads.pending_backfill_windows, loads.PENDING_BACKFILL_WINDOWS_S
                (loads.rejected_responses, loads.REJECTED_RESPONSES_SQL),
                (loads.load_econ_series, loads.LOAD_ECON_SERIES_SQL),
                (loads.load_price_history, loads.LOAD_PRICE_HISTORY_SQL),
-               (loads.load_market_snapshots, loads.LOAD_MARKET_SNAPSHOTS_SQL)]
+               (loads.load_market_snapshots, loads.LOAD_MARKET_SNAPSHOTS_SQL),
+               (loads.normalize_forum_stories, loads.NORMALIZE_FORUM_STORIES_SQL),
+               (loads.normalize_archive_articles, loads.NORMALIZE_ARCHIVE_ARTICLES_SQL),
+               (loads.normalize_news_api, loads.NORMALIZE_NEWS_API_SQL)]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])

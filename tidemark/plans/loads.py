@@ -357,3 +357,58 @@ SELECT market_id, question, outcome, probability, volume, liquidity, end_date, s
 WHERE NOT EXISTS (SELECT 1 FROM market_snapshots s WHERE s.market_id = f.market_id
                     AND s.outcome = f.outcome AND s.snapshot_date = f.snapshot_date)
 """
+
+_TRIM_SQL = r"regexp_replace({x}, '^\s+|\s+$', '', 'g')"
+
+
+def _items_sql(source: str, path: str) -> str:
+    return f"""SELECT response_id, k AS position, j -> ('$.{path}[' || k || ']') AS a FROM (
+      SELECT *, unnest(range(0, CAST(json_array_length(j, '$.{path}') AS BIGINT))) AS k FROM (
+        SELECT response_id, CAST(body AS JSON) AS j FROM api_responses
+        WHERE source = '{source}' AND coalesce(json_valid(body), false)
+          AND json_type(body, '$.{path}') = 'ARRAY'))"""
+
+
+NORMALIZE_FORUM_STORIES_SQL = f"""
+WITH h AS ({_items_sql('hn', 'hits')}),
+x AS (SELECT response_id, position, {_TRIM_SQL.format(x="a ->> '$.title'")} AS title,
+             CASE WHEN coalesce(a ->> '$.url', '') <> '' THEN a ->> '$.url'
+                  ELSE 'https://news.ycombinator.com/item?id=' || (a ->> '$.objectID') END AS url,
+             coalesce(a ->> '$.author', '') AS author, a ->> '$.created_at_i' AS epoch FROM h)
+SELECT response_id, CAST(position AS INTEGER) AS position, md5(url) AS article_id,
+       'Hacker News' AS source_name, author, title, '' AS description, url,
+       TIMESTAMP '1970-01-01' + to_seconds(CAST(epoch AS BIGINT)) AS published_at, title AS full_text
+FROM x WHERE title IS NOT NULL AND title <> '' AND regexp_matches(epoch, '^-?[0-9]{{1,18}}$')
+"""
+
+NORMALIZE_ARCHIVE_ARTICLES_SQL = f"""
+WITH h AS ({_items_sql('gdelt', 'articles')}),
+x AS (SELECT response_id, position, a ->> '$.url' AS url,
+             {_TRIM_SQL.format(x="a ->> '$.title'")} AS title, a ->> '$.seendate' AS seen,
+             coalesce(a ->> '$.domain', 'gdelt') AS source_name FROM h)
+SELECT response_id, CAST(position AS INTEGER) AS position, md5(url) AS article_id, source_name,
+       '' AS author, title, '' AS description, url,
+       CAST(try_strptime(seen, '%Y%m%dT%H%M%SZ') AS TIMESTAMP) AS published_at, title AS full_text
+FROM x WHERE coalesce(url, '') <> '' AND coalesce(title, '') <> ''
+  AND regexp_matches(seen, '^[0-9]{{8}}T[0-9]{{6}}Z$') AND try_strptime(seen, '%Y%m%dT%H%M%SZ') IS NOT NULL
+"""
+
+_ISO_SQL = (r"'^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?"
+            r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$'")
+
+NORMALIZE_NEWS_API_SQL = f"""
+WITH h AS (SELECT response_id, k AS position, j -> ('$.articles[' || k || ']') AS a FROM (
+      SELECT *, unnest(range(0, CAST(coalesce(json_array_length(j, '$.articles'), 0) AS BIGINT))) AS k
+      FROM (SELECT response_id, CAST(body AS JSON) AS j FROM api_responses
+            WHERE source = 'newsapi' AND coalesce(json_valid(body), false)
+              AND body ->> '$.status' = 'ok'))),
+x AS (SELECT response_id, position, a ->> '$.url' AS url, a ->> '$.source.name' AS source_name,
+             a ->> '$.author' AS author, coalesce(a ->> '$.title', '') AS title,
+             coalesce(a ->> '$.description', '') AS description, trim(a ->> '$.publishedAt') AS p FROM h)
+SELECT response_id, CAST(position AS INTEGER) AS position, md5(url) AS article_id, source_name, author,
+       title, description, url,
+       CAST(timezone('UTC', TRY_CAST(CASE WHEN regexp_matches(p, '(Z|[+-][0-9]{{2}}(:?[0-9]{{2}})?)$') THEN p
+                                      ELSE p || 'Z' END AS TIMESTAMPTZ)) AS TIMESTAMP) AS published_at,
+       trim(title || '. ' || description, '. ') AS full_text
+FROM x WHERE coalesce(url, '') <> '' AND regexp_matches(p, {_ISO_SQL})
+"""
