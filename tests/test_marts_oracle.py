@@ -84,7 +84,9 @@ PAYLOAD_SQL = [(loads.pending_backfill_windows, loads.PENDING_BACKFILL_WINDOWS_S
                (loads.load_market_snapshots, loads.LOAD_MARKET_SNAPSHOTS_SQL),
                (loads.normalize_forum_stories, loads.NORMALIZE_FORUM_STORIES_SQL),
                (loads.normalize_archive_articles, loads.NORMALIZE_ARCHIVE_ARTICLES_SQL),
-               (loads.normalize_news_api, loads.NORMALIZE_NEWS_API_SQL)]
+               (loads.normalize_news_api, loads.NORMALIZE_NEWS_API_SQL),
+               (loads.load_news_headlines, loads.LOAD_NEWS_HEADLINES_SQL),
+               (loads.load_labour_series, loads.LOAD_LABOUR_SERIES_SQL)]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])

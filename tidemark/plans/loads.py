@@ -412,3 +412,48 @@ SELECT response_id, CAST(position AS INTEGER) AS position, md5(url) AS article_i
        trim(title || '. ' || description, '. ') AS full_text
 FROM x WHERE coalesce(url, '') <> '' AND regexp_matches(p, {_ISO_SQL})
 """
+
+LOAD_NEWS_HEADLINES_SQL = f"""
+WITH c AS (SELECT * FROM ({NORMALIZE_NEWS_API_SQL})
+           UNION ALL BY NAME SELECT * FROM ({NORMALIZE_ARCHIVE_ARTICLES_SQL})
+           UNION ALL BY NAME SELECT * FROM ({NORMALIZE_FORUM_STORIES_SQL})),
+f AS (SELECT c.*, row_number() OVER (PARTITION BY article_id
+                                     ORDER BY r.fetched_at, c.response_id, c.position) AS rn
+      FROM c JOIN api_responses r ON r.response_id = c.response_id)
+SELECT article_id, source_name, author, title, description, url, published_at, full_text FROM f
+WHERE rn = 1 AND NOT EXISTS (SELECT 1 FROM headlines h WHERE h.article_id = f.article_id)
+"""
+
+LOAD_LABOUR_SERIES_SQL = f"""
+WITH r AS (SELECT response_id, fetched_at, CAST(body AS JSON) AS j FROM api_responses
+           WHERE source = 'bls' AND coalesce(json_valid(body), false)
+             AND body ->> '$.status' = 'REQUEST_SUCCEEDED'
+             AND json_type(body, '$.Results.series') = 'ARRAY'),
+s AS (SELECT response_id, fetched_at, si AS series_pos, j -> ('$.Results.series[' || si || ']') AS s
+      FROM (SELECT *, unnest(range(0, CAST(json_array_length(j, '$.Results.series') AS BIGINT))) AS si
+            FROM r)),
+d AS (SELECT response_id, fetched_at, series_pos, s ->> '$.seriesID' AS series_id, di AS position,
+             s -> ('$.data[' || di || ']') AS d
+      FROM (SELECT *, unnest(range(0, CAST(coalesce(json_array_length(s, '$.data'), 0) AS BIGINT))) AS di
+            FROM s)),
+c AS (SELECT response_id, fetched_at, series_pos, position,
+             CASE WHEN starts_with(series_id, 'JT') THEN 'turnover_obs' ELSE 'survey_obs' END AS target,
+             series_id, TRY_CAST(d ->> '$.year' AS INTEGER) AS year, d ->> '$.period' AS period,
+             d ->> '$.periodName' AS period_name,
+             CASE WHEN regexp_matches(d ->> '$.value', {_NUMBER_SQL})
+                  THEN TRY_CAST(trim(d ->> '$.value') AS DOUBLE) END AS value,
+             array_to_string(list_filter(
+               list_transform(CAST(coalesce(d -> '$.footnotes', CAST('[]' AS JSON)) AS JSON[]),
+                              lambda n: n ->> '$.text'),
+               lambda t: t IS NOT NULL AND t <> ''), ', ') AS notes
+      FROM d),
+f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY target, series_id, year, period
+                       ORDER BY fetched_at, response_id, series_pos, position) AS rn FROM c) WHERE rn = 1)
+SELECT target, series_id, year, period, period_name, value,
+       CASE WHEN target = 'turnover_obs' THEN notes END AS footnotes
+FROM f
+WHERE NOT EXISTS (SELECT 1 FROM turnover_obs x WHERE f.target = 'turnover_obs'
+                    AND x.series_id = f.series_id AND x.year = f.year AND x.period = f.period)
+  AND NOT EXISTS (SELECT 1 FROM survey_obs x WHERE f.target = 'survey_obs'
+                    AND x.series_id = f.series_id AND x.year = f.year AND x.period = f.period)
+"""
