@@ -36,9 +36,14 @@ def test_materialize_view_and_tables(spark):
     materialize(df, "published_view")
     assert spark.sql("select count(*) from published_view").first()[0] == 1
     path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t"
-    materialize(df, "published_table", "overwrite", path)
+    materialize(df, "published_table", "ignore", path)
     materialize(spark.createDataFrame([(2,), (3,)], "x int"), "published_table", "ignore", path)
     assert spark.read.parquet(path).count() == 1
+    replaced = materialize(spark.createDataFrame([(2,), (3,)], "x int"), "replaced", "replace",
+                           path + "_versions")
+    again = materialize(spark.createDataFrame([(4,)], "x int"), "replaced", "replace", path + "_versions")
+    assert replaced.count() == 2 and again.count() == 1
+    assert spark.sql("select count(*) from replaced").first()[0] == 1
 
 
 def test_date_range_is_inclusive(spark):

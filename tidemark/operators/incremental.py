@@ -90,3 +90,24 @@ def incremental_enrich(spark: SparkSession, source: DataFrame, path: str, keys:
     pending = source if existing is None else unseen_rows(source, existing, keys)
     table.append(enrich(pending))
     return table.read()
+
+
+def write_version(df: DataFrame, base: str) -> str:
+    """Write ``df`` as the next numbered version under ``base`` and return its folder.
+
+    Earlier versions are left in place, so a reader of the previous version is
+    never disturbed and nothing written before is deleted.
+    """
+    versions = [c for c in _children(df.sparkSession, base) if c.startswith("v=")]
+    nxt = f"{base.rstrip('/')}/v={len(versions):05d}"
+    df.write.mode("errorifexists").parquet(nxt)
+    return nxt
+
+
+def latest_version(spark: SparkSession, base: str) -> str | None:
+    """The newest completely written version under ``base``, or None."""
+    for name in reversed([c for c in _children(spark, base) if c.startswith("v=")]):
+        path = f"{base.rstrip('/')}/{name}"
+        if path_exists(spark, path + "/_SUCCESS"):
+            return path
+    return None

@@ -38,14 +38,23 @@ def append_rows(rows: DataFrame, path: str, columns: Sequence[str], loaded_at=No
 
 
 def materialize(df: DataFrame, name: str, mode: str = "view", path: str | None = None) -> DataFrame:
-    """Publish a result as a temporary view ('view'), a replaced table ('overwrite') or a
-    table created only when missing ('ignore'); returns the published DataFrame."""
+    """Publish a result under ``name`` and return the published DataFrame.
+
+    'view': a temporary view of the plan. 'replace': the result is written as
+    the next version under ``path`` and the view reads that version (earlier
+    versions stay, nothing is deleted). 'ignore': written to ``path`` only when
+    nothing is there yet, then read from there.
+    """
+    from .incremental import write_version
+
     if mode == "view":
         df.createOrReplaceTempView(name)
         return df
-    if mode not in ("overwrite", "ignore") or path is None:
-        raise ValueError("tables need a path and mode 'overwrite' or 'ignore'")
-    df.write.mode(mode).parquet(path)
-    published = df.sparkSession.read.parquet(path)
+    if mode not in ("replace", "ignore") or path is None:
+        raise ValueError("tables need a path and mode 'replace' or 'ignore'")
+    target = write_version(df, path) if mode == "replace" else path
+    if mode == "ignore":
+        df.write.mode("ignore").parquet(path)
+    published = df.sparkSession.read.parquet(target)
     published.createOrReplaceTempView(name)
     return published

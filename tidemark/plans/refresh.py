@@ -1,8 +1,9 @@
 """Refresh entry points: load what has landed, gate on quality, rebuild marts and the index.
 
 Loads append into a store of appended rows under ``spark.checkpoint.dir``;
-marts are rewritten whole; labels and embeddings are incremental. Each job
-returns a report of what it wrote: one row per output with its row count.
+marts are rebuilt whole and published as a new version (earlier versions are
+kept, never deleted); labels and embeddings are incremental. Each job returns
+a report of what it wrote: one row per output with its row count.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..catalog import Tables, path_exists
-from ..operators.incremental import IncrementalTable
+from ..operators.incremental import IncrementalTable, write_version
 from ..operators.textmodels import DEFAULT_BACKEND
 from ..session import store_for
 from . import checks, enrich, loads, marts, news, search
@@ -36,9 +37,8 @@ def _mart_path(spark: SparkSession, root: str, name: str) -> str:
 
 
 def _write_mart(spark: SparkSession, root: str, name: str, df: DataFrame) -> str:
-    path = _mart_path(spark, root, name)
-    df.write.mode("overwrite").parquet(path)
-    return path
+    """Publish a rebuilt mart as its next version; returns the version's folder."""
+    return write_version(df, _mart_path(spark, root, name))
 
 
 def _report(spark: SparkSession, outputs: list[tuple[str, str, str]]) -> DataFrame:
@@ -80,7 +80,7 @@ def _enrich(spark, root, t: Tables, outputs: list, backend=DEFAULT_BACKEND) -> N
     index = search.build_search_index_of(spark, root, backend, t, classified=classified)
     for name in ("classified_headlines", "ipo_classified_headlines", "headline_embeddings"):
         outputs.append(("enrich", name, IncrementalTable(spark, f"{store}/{name}").current_path()))
-    outputs.append(("index", "search_index", f"{index}/documents"))
+    outputs.append(("index", "search_index", search.index_parts(index)["documents"]))
 
 
 def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
