@@ -2,9 +2,9 @@
 
 import pytest
 
-from tidemark.plans import marts, staged
+from tidemark.plans import checks, dashboard, layoffs, loads, marts, news, staged
 
-from .conftest import assert_same_rows
+from .conftest import assert_same_rows, duck_over
 
 CASES = [
     (staged.dedupe_headlines, staged.DEDUPE_HEADLINES_SQL),
@@ -35,8 +35,6 @@ def test_digest_months_newest_first(spark, root, duck):
     assert_same_rows(marts.digest_months(spark, root), duck, marts.DIGEST_MONTHS_SQL, ordered=True)
 
 
-from tidemark.plans import checks, dashboard, layoffs, news  # noqa: E402
-
 MORE = [
     (news.overall_fear_share, news.OVERALL_FEAR_SHARE_SQL),
     (news.fear_spikes, news.FEAR_SPIKES_SQL),
@@ -75,8 +73,6 @@ def test_spike_months_newest_first(spark, root, duck):
                      news.SPIKE_MONTHS_WITH_LAYOFFS_SQL, ordered=True)
 
 
-from tidemark.plans import loads  # noqa: E402
-
 PAYLOAD_SQL = [(loads.pending_backfill_windows, loads.PENDING_BACKFILL_WINDOWS_SQL),
                (loads.rejected_responses, loads.REJECTED_RESPONSES_SQL),
                (loads.load_econ_series, loads.LOAD_ECON_SERIES_SQL),
@@ -92,7 +88,6 @@ PAYLOAD_SQL = [(loads.pending_backfill_windows, loads.PENDING_BACKFILL_WINDOWS_S
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 @pytest.mark.parametrize("job,sql", PAYLOAD_SQL, ids=[c[0].__name__ for c in PAYLOAD_SQL])
 def test_payload_jobs_match_sql(spark, data_dir, scale, job, sql):
-    from .conftest import duck_over
     con = duck_over(f"{data_dir}/{scale}")
     assert_same_rows(job(spark, f"{data_dir}/{scale}"), con, sql)
     con.close()

@@ -272,7 +272,9 @@ def integrated_digest_of(spark: SparkSession, root: str, backend=DEFAULT_BACKEND
         "month", "ipo_theme_summary", "ipo_flag_count")
     joined = (facts.join(ipo, "month", "left")
                    .withColumn("ipo_flag_count", F.coalesce("ipo_flag_count", F.lit(0)).cast("long")))
-    pct = lambda c: F.coalesce(F.concat(fixed(F.col(c) * 100.0, 0), F.lit("%")), F.lit("N/A"))
+    def pct(c: str) -> Column:
+        return F.coalesce(F.concat(fixed(F.col(c) * 100.0, 0), F.lit("%")), F.lit("N/A"))
+
     news = F.when(F.col("ipo_headline_count") > 0,
                   F.concat(F.col("ipo_headline_count").cast("string"),
                            F.lit(" listing headlines. "),

@@ -199,7 +199,9 @@ def postings_layout(responses: DataFrame) -> DataFrame:
         F.split(F.coalesce(F.col("body"), F.lit("")), r"\r?\n").alias("lines"))
     names = F.transform(_csv_fields(F.element_at("lines", 1)), lambda n: F.lower(F.trim(n)))
     laid = files.withColumn("names", names)
-    is_index = lambda n: n.contains("index")
+    def is_index(n: Column) -> Column:
+        return n.contains("index")
+
     laid = laid.select(
         "response_id", "fetched_at", "request_key", "lines",
         _first_index(F.col("names"), lambda n: (n == "date") | n.endswith("_date")).alias("date_idx"),
@@ -225,7 +227,9 @@ def normalize_index_csv(responses: DataFrame) -> DataFrame:
     lines = laid.select("response_id", "fetched_at", "request_key", "date_idx", "value_idx",
                         "sector_idx", F.posexplode(F.slice("lines", 2, 1 << 30)).alias("position", "line"))
     fields = lines.withColumn("f", _csv_fields(F.col("line")))
-    at = lambda idx: F.when(idx.isNotNull(), F.try_element_at(F.col("f"), idx))
+    def at(idx: Column) -> Column:
+        return F.when(idx.isNotNull(), F.try_element_at(F.col("f"), idx))
+
     series = F.when(F.col("request_key") == "US_TOTAL", F.lit("US_TOTAL")) \
         .otherwise(F.upper(strip_whitespace(at(F.col("sector_idx")))))
     out = fields.select("response_id", "fetched_at", "position", series.alias("series_id"),
