@@ -82,7 +82,8 @@ PAYLOAD_SQL = [(loads.pending_backfill_windows, loads.PENDING_BACKFILL_WINDOWS_S
                (loads.normalize_archive_articles, loads.NORMALIZE_ARCHIVE_ARTICLES_SQL),
                (loads.normalize_news_api, loads.NORMALIZE_NEWS_API_SQL),
                (loads.load_news_headlines, loads.LOAD_NEWS_HEADLINES_SQL),
-               (loads.load_labour_series, loads.LOAD_LABOUR_SERIES_SQL)]
+               (loads.load_labour_series, loads.LOAD_LABOUR_SERIES_SQL),
+               (loads.load_job_postings, loads.LOAD_JOB_POSTINGS_SQL)]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
@@ -91,3 +92,20 @@ def test_payload_jobs_match_sql(spark, data_dir, scale, job, sql):
     con = duck_over(f"{data_dir}/{scale}")
     assert_same_rows(job(spark, f"{data_dir}/{scale}"), con, sql)
     con.close()
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_postings_first_copies_match_sql(spark, data_dir, scale):
+    """Every key already sits in the postings table here, so compare the rows before that step."""
+    from tidemark.catalog import Tables
+    from tidemark.operators.loading import first_copies
+    from tidemark.sources import payloads as pl
+
+    root = f"{data_dir}/{scale}"
+    got = first_copies(pl.normalize_index_csv(Tables(spark, root)("api_responses")),
+                       ["series_id", "observation_date"],
+                       ["value", "fetched_at", "response_id", "position"]) \
+        .select("series_id", "observation_date", "value")
+    con = duck_over(root)
+    assert_same_rows(got, con, loads.POSTINGS_FIRST_COPIES_SQL)
+    con.close()

@@ -457,3 +457,55 @@ WHERE NOT EXISTS (SELECT 1 FROM turnover_obs x WHERE f.target = 'turnover_obs'
   AND NOT EXISTS (SELECT 1 FROM survey_obs x WHERE f.target = 'survey_obs'
                     AND x.series_id = f.series_id AND x.year = f.year AND x.period = f.period)
 """
+
+
+def _csv_fields_sql(line: str) -> str:
+    """Fields of a CSV line: quoted fields may hold commas and doubled quotes."""
+    raw = f"""regexp_extract_all({line} || ',', '("(?:[^"]|"")*"|[^,"]*),', 1)"""
+    return (f"list_transform({raw}, lambda f: replace(regexp_replace(f, '^\\s*\"(.*)\"\\s*$', '\\1'), "
+            f"'\"\"', '\"'))")
+
+
+def _first_sql(names: str, pred: str) -> str:
+    return f"list_position(list_transform({names}, lambda n: coalesce({pred}, false)), true)"
+
+
+POSTINGS_FIRST_COPIES_SQL = f"""
+WITH files AS (SELECT response_id, fetched_at, request_key,
+                      regexp_split_to_array(coalesce(body, ''), '\\r?\\n') AS lines
+               FROM api_responses WHERE source = 'postings_csv'),
+h AS (SELECT *, list_transform({_csv_fields_sql('lines[1]')}, lambda n: lower(trim(n))) AS names
+      FROM files),
+laid AS (SELECT *, {_first_sql('names', "n = 'date' OR ends_with(n, '_date')")} AS date_idx,
+                coalesce({_first_sql('names', "contains(n, 'index') AND (list_contains(string_split(n, '_'), 'sa') OR ends_with(n, '_sa'))")},
+                         {_first_sql('names', "contains(n, 'index') AND NOT contains(n, 'nsa')")},
+                         {_first_sql('names', "contains(n, 'index')")}) AS value_idx,
+                {_first_sql('names', "n IN ('display_name', 'sector', 'sector_name')")} AS sector_idx
+         FROM h),
+ok AS (SELECT * FROM laid WHERE date_idx IS NOT NULL AND value_idx IS NOT NULL
+                              AND (request_key = 'US_TOTAL' OR sector_idx IS NOT NULL)),
+l AS (SELECT response_id, fetched_at, request_key, date_idx, value_idx, sector_idx, i - 2 AS position,
+             {_csv_fields_sql('lines[i]')} AS f
+      FROM (SELECT *, unnest(range(2, CAST(len(lines) AS BIGINT) + 1)) AS i FROM ok)),
+c AS (SELECT response_id, fetched_at, position,
+             CASE WHEN request_key = 'US_TOTAL' THEN 'US_TOTAL'
+                  ELSE upper(regexp_replace(f[sector_idx], '^\\s+|\\s+$', '', 'g')) END AS series_id,
+             regexp_replace(f[date_idx], '^\\s+|\\s+$', '', 'g') AS d,
+             CASE WHEN regexp_matches(f[value_idx], {_NUMBER_SQL})
+                  THEN TRY_CAST(trim(f[value_idx]) AS DOUBLE) END AS value
+      FROM l),
+v AS (SELECT response_id, fetched_at, position, series_id,
+             CAST(try_strptime(d, '%Y-%m-%d') AS DATE) AS observation_date, value
+      FROM c WHERE length(d) = 10),
+f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY series_id, observation_date
+                       ORDER BY value, fetched_at, response_id, position) AS rn
+                     FROM v WHERE observation_date IS NOT NULL AND value IS NOT NULL
+                       AND series_id IS NOT NULL) WHERE rn = 1)
+SELECT series_id, observation_date, value FROM f
+"""
+
+LOAD_JOB_POSTINGS_SQL = f"""
+SELECT series_id, observation_date, value FROM ({POSTINGS_FIRST_COPIES_SQL}) f
+WHERE NOT EXISTS (SELECT 1 FROM postings_obs p WHERE p.series_id = f.series_id
+                    AND p.observation_date = f.observation_date)
+"""
