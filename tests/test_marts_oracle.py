@@ -83,7 +83,8 @@ PAYLOAD_SQL = [(loads.pending_backfill_windows, loads.PENDING_BACKFILL_WINDOWS_S
                (loads.normalize_news_api, loads.NORMALIZE_NEWS_API_SQL),
                (loads.load_news_headlines, loads.LOAD_NEWS_HEADLINES_SQL),
                (loads.load_labour_series, loads.LOAD_LABOUR_SERIES_SQL),
-               (loads.load_job_postings, loads.LOAD_JOB_POSTINGS_SQL)]
+               (loads.load_job_postings, loads.LOAD_JOB_POSTINGS_SQL),
+               (loads.load_layoff_events, loads.LOAD_LAYOFF_EVENTS_SQL)]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])

@@ -509,3 +509,56 @@ SELECT series_id, observation_date, value FROM ({POSTINGS_FIRST_COPIES_SQL}) f
 WHERE NOT EXISTS (SELECT 1 FROM postings_obs p WHERE p.series_id = f.series_id
                     AND p.observation_date = f.observation_date)
 """
+
+
+def _grid_field_sql(name: str) -> str:
+    """Decoded text of the cell in the column called ``name`` (NULL when absent or unknown)."""
+    col = f"list_filter(cols, lambda c: c ->> '$.name' = '{name}')[1]"
+    cell_path = f"""'$."' || ({col} ->> '$.id') || '"'"""
+    text = f"(cells ->> ({cell_path}))"
+
+    def choice(k: str) -> str:
+        return f"""(({col}) -> ('$.typeOptions.choices."' || {k} || '"')) ->> '$.name'"""
+
+    picked = (f"list_filter(list_transform(TRY_CAST(cells -> ({cell_path}) AS VARCHAR[]), "
+              f"lambda k: {choice('k')}), lambda x: x IS NOT NULL)")
+    return (f"CASE WHEN ({col}) ->> '$.type' = 'select' THEN {choice(text)} "
+            f"WHEN ({col}) ->> '$.type' = 'multiSelect' THEN "
+            f"CASE WHEN len({picked}) > 0 THEN array_to_string({picked}, ', ') END "
+            f"ELSE {text} END")
+
+
+def _num_sql(x: str) -> str:
+    return f"CASE WHEN regexp_matches({x}, {_NUMBER_SQL}) THEN TRY_CAST(trim({x}) AS DOUBLE) END"
+
+
+LOAD_LAYOFF_EVENTS_SQL = f"""
+WITH r AS (SELECT response_id, fetched_at, CAST(body AS JSON) AS j FROM api_responses
+           WHERE source = 'layoff_grid' AND coalesce(json_valid(body), false)
+             AND json_type(body, '$.data.table') = 'OBJECT'),
+cr AS (SELECT response_id, fetched_at, k AS position,
+              CAST(j -> '$.data.table.columns' AS JSON[]) AS cols,
+              j -> ('$.data.table.rows[' || k || '].cellValuesByColumnId') AS cells
+       FROM (SELECT *, unnest(range(0, CAST(coalesce(json_array_length(j, '$.data.table.rows'), 0)
+                                             AS BIGINT))) AS k FROM r)),
+d AS (SELECT response_id, fetched_at, position,
+             {_grid_field_sql('Company')} AS company, {_grid_field_sql('Location HQ')} AS location_hq,
+             {_grid_field_sql('Industry')} AS industry, {_grid_field_sql('# Laid Off')} AS cnt,
+             {_grid_field_sql('Date')} AS day, {_grid_field_sql('%')} AS pct,
+             {_grid_field_sql('Stage')} AS stage, {_grid_field_sql('$ Raised (mm)')} AS funds,
+             {_grid_field_sql('Country')} AS country, {_grid_field_sql('Source')} AS source_url
+      FROM cr),
+t AS (SELECT response_id, fetched_at, position, company, location_hq, industry,
+             CAST(trunc({_num_sql('cnt')}) AS BIGINT) AS laid_off_count, {_num_sql('pct')} AS percentage,
+             CAST(try_strptime(left(day, 10), '%Y-%m-%d') AS DATE) AS laid_off_date, stage,
+             {_num_sql('funds')} AS funds_raised_m, country, source_url
+      FROM d WHERE company IS NOT NULL),
+i AS (SELECT *, md5(coalesce(company, '') || '_' || coalesce(CAST(laid_off_date AS VARCHAR), '') || '_'
+                    || coalesce(CAST(laid_off_count AS VARCHAR) || '.0', '') || '_'
+                    || coalesce(CAST(percentage AS VARCHAR), '')) AS layoff_id FROM t),
+f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY layoff_id
+                       ORDER BY fetched_at, response_id, position) AS rn FROM i) WHERE rn = 1)
+SELECT layoff_id, company, location_hq, industry, laid_off_count, percentage, laid_off_date, stage,
+       funds_raised_m, country, source_url FROM f
+WHERE NOT EXISTS (SELECT 1 FROM layoff_events e WHERE e.layoff_id = f.layoff_id)
+"""
