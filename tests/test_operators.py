@@ -99,3 +99,17 @@ def test_attribute_filter_null_and_bounds(spark):
 def test_float_text_matches_python(spark, value, text):
     got = spark.createDataFrame([(value,)], "x double").select(float_text(F.col("x"))).first()[0]
     assert got == text == repr(value)
+
+
+def test_calendar_change_is_null_across_a_gap(spark):
+    from tidemark.operators.timeseries import calendar_change
+
+    months = [D(2023, m, 1) for m in range(1, 13)] + [D(2024, 2, 1)]
+    df = spark.createDataFrame([(m, float(i + 1)) for i, m in enumerate(months)], "month date, v double")
+    out = {r.month: r for r in calendar_change(df, "v", "yoy").collect()}
+    assert out[D(2024, 2, 1)].prior_v == 2.0
+    assert out[D(2024, 2, 1)].yoy == pytest.approx((13 / 2 - 1) * 100)
+    shifted = {r.month: r.yoy for r in lag_change(df, "v", "yoy", 12).collect()}
+    assert shifted[D(2024, 2, 1)] == pytest.approx((13 / 1 - 1) * 100)
+    gap = spark.createDataFrame([(D(2023, 1, 1), 1.0), (D(2024, 2, 1), 3.0)], "month date, v double")
+    assert {r.month: r.yoy for r in calendar_change(gap, "v", "yoy").collect()}[D(2024, 2, 1)] is None
