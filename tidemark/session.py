@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import tempfile
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -65,3 +68,25 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Give ``DataFrame.checkpoint()`` a folder when the context has none: the shared root's ``rdd`` folder."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(f"{checkpoint_root(spark)}/rdd")
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Give every Python worker this package, once per Spark application.
+
+    Functions that run inside tasks are found by import. Where executors have the
+    package installed this changes nothing; elsewhere they fetch the archive from
+    the Spark driver, as with ``--py-files``.
+    """
+    context = spark.sparkContext
+    if context.applicationId in _shipped:
+        return
+    source = Path(__file__).parent
+    archive = Path(tempfile.mkdtemp(prefix="tidemark-")) / "tidemark-package.zip"
+    with zipfile.ZipFile(archive, "w") as package:
+        for module in sorted(source.rglob("*.py")):
+            package.write(module, module.relative_to(source.parent))
+    context.addPyFile(str(archive))
+    _shipped.add(context.applicationId)
+
+
+_shipped: set[str] = set()
