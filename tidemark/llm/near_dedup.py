@@ -9,7 +9,8 @@
    links found this way already join most copies of a text.
 4. Whatever still shares a bucket without being joined is compared pair by pair, so
    no link between different texts is lost while large groups of copies stay cheap.
-   A 512-bit sketch of further minima discards pairs that are far apart.
+   A 512-bit sketch of further minima discards pairs that are far apart, and parity
+   bits of the full sets discard nearly all others that are no link.
 5. Every link is confirmed on the full sets.
 """
 
@@ -34,6 +35,12 @@ SKETCH_WORDS = 8           # 64-bit words of one-bit minima
 # deviation of 7.5 bits at s = 0.75. 64 differ there; 94 is four deviations more.
 SKETCH_DIFFERENCE = 94
 
+# Each shingle flips one of 2048 parity bits, so two sets differ by at least as many shingles
+# as their parities differ in bits. Sets as similar as SIMILARITY differ by (100 - 75) / (100 + 75)
+# of their joint size at most; a pair beyond that is no link, for certain.
+PARITY_BITS = 11
+PARITY_WORDS = (1 << PARITY_BITS) // 64
+
 _SEEDS = mix(np.arange(1, 2 * (BANDS * BAND_ROWS + 64 * SKETCH_WORDS) + 1, dtype=np.uint64))
 _FACTORS = (_SEEDS[::2] >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _TERMS = (_SEEDS[1::2] >> np.uint64(32)).astype(np.uint32)
@@ -92,7 +99,7 @@ def minima(sets: np.ndarray, first: np.ndarray, functions: slice) -> np.ndarray:
 
 
 SIGNED = ("doc_id long, n_shingles long, digest_a long, digest_b long, "
-          "bands array<long>, sketch array<long>")
+          "bands array<long>, sketch array<long>, parity array<long>")
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,10 +118,15 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bands = mix(bands * np.uint64(0xD1342543DE82EF95) + least[:, k])
         bits = minima(sets, starts, slice(BANDS * BAND_ROWS, None)).T >> np.uint32(3) & np.uint32(1)
         sketch = np.packbits(bits.astype(np.uint8), axis=1, bitorder="little")
+        owner = np.repeat(np.arange(len(filled)), sizes[filled])
+        flips = np.bincount((owner << PARITY_BITS) | (sets >> np.uint64(64 - PARITY_BITS)).astype(np.intp),
+                            minlength=len(filled) << PARITY_BITS)
+        parity = np.packbits((flips & 1).astype(np.uint8), bitorder="little")
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(sizes, pa.int64()), *map(pa.array, digests),
-             _lists(bands.T, BANDS * (sizes > 0)), _lists(sketch, SKETCH_WORDS * (sizes > 0))],
-            names=["doc_id", "n_shingles", "digest_a", "digest_b", "bands", "sketch"])
+             _lists(bands.T, BANDS * (sizes > 0)), _lists(sketch, SKETCH_WORDS * (sizes > 0)),
+             _lists(parity, PARITY_WORDS * (sizes > 0))],
+            names=["doc_id", "n_shingles", "digest_a", "digest_b", "bands", "sketch", "parity"])
 
 
 def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
@@ -131,9 +143,16 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["doc_id", "shingles"])
 
 
-def _difference(a: str, b: str) -> Column:
-    """Bits in which two sketches differ."""
-    return F.expr(" + ".join(f"bit_count({a}[{k}] ^ {b}[{k}])" for k in range(SKETCH_WORDS)))
+def _difference(column: str, words: int) -> Column:
+    """Bits in which ``column`` of x and of y differ."""
+    return F.expr(" + ".join(f"bit_count(x.{column}[{k}] ^ y.{column}[{k}])" for k in range(words)))
+
+
+def _plausible() -> Column:
+    """Whether x and y can be a link, by their sketches and parities."""
+    return ((_difference("sketch", SKETCH_WORDS) <= SKETCH_DIFFERENCE)
+            & ((100 + SIMILARITY) * _difference("parity", PARITY_WORDS)
+               <= (100 - SIMILARITY) * (F.col("x.n_shingles") + F.col("y.n_shingles"))))
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -169,7 +188,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     same = ["n_shingles", "digest_a", "digest_b"]
     classes = written(everything.where("n_shingles > 0 and doc_id is not null")
                       .groupBy(*same).agg(F.min("doc_id").alias("head")), "classes")
-    signed = written(everything.join(classes, same).where("doc_id = head").select("doc_id", "bands", "sketch"), "heads")
+    signed = written(everything.join(classes, same).where("doc_id = head")
+                     .select("doc_id", "n_shingles", "bands", "sketch", "parity"), "heads")
 
     # Buckets with more than one representative, and the smallest of each as its head.
     entries = signed.select("doc_id", F.explode("bands").alias("bucket"))
@@ -180,8 +200,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     # Each representative against the head that its sketch matches best.
     against = shared.where("doc_id <> first").select("doc_id", "first").distinct()
     nearest = (against.join(signed.alias("x"), "doc_id").join(signed.alias("y"), F.col("first") == F.col("y.doc_id"))
-               .select(against["doc_id"], "first", _difference("x.sketch", "y.sketch").alias("apart"))
-               .where(F.col("apart") <= SKETCH_DIFFERENCE)
+               .where(_plausible())
+               .select(against["doc_id"], "first", _difference("sketch", SKETCH_WORDS).alias("apart"))
                .groupBy("doc_id").agg(F.min(F.struct("apart", "first")).alias("best"))
                .select(F.col("doc_id").alias("a"), F.col("best.first").alias("b")))
     links = written(confirmed(written(nearest, "pairs"), texts), "links")
@@ -193,13 +213,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     mixed = (grouped.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low < high").select("bucket"))
     open_entries = written(grouped.join(mixed, "bucket").join(signed, "doc_id")
-                           .select("bucket", "doc_id", "component", "sketch", "bands"), "open")
+                           .select("bucket", "component", *signed.columns), "open")
     x, y = open_entries.alias("x"), open_entries.alias("y")
     first_shared = F.expr("array_position(zip_with(x.bands, y.bands, (p, q) -> p = q), true)"
                           " = array_position(x.bands, x.bucket)")
     rest = (x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.doc_id") < F.col("y.doc_id"))
                    & (F.col("x.component") != F.col("y.component"))
-                   & (_difference("x.sketch", "y.sketch") <= SKETCH_DIFFERENCE) & first_shared)
+                   & _plausible() & first_shared)
             .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")))
     more = confirmed(written(rest, "pairs"), texts)
     joined = components(joined.union(more))
