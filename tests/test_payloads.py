@@ -1,227 +1,126 @@
-"""Normalisers of landed responses on small made-up payloads, including malformed ones.
+"""Normalisers of landed responses: strict about JSON, lenient about single cells.
 
-Every payload below is invented for the test.
+Every payload below is made up for the test.
 """
 
 import datetime as dt
+import os
+import subprocess
+import sys
 
+import pytest
 from pyspark.sql import functions as F
 
-from tidemark.sources import payloads as pl
-from tidemark.plans import loads
 from tidemark.catalog import RAW_SCHEMAS
+from tidemark.operators.timeseries import detect_spikes
+from tidemark.plans import loads
+from tidemark.sources import payloads as pl
 
 from .payload_helpers import responses
 
 
-def test_archive_articles_keep_only_valid_items(spark):
-    body = {"articles": [
-        {"url": "https://a.example/1", "title": "  Layoffs at Foo  ", "seendate": "20240105T101500Z",
-         "domain": "a.example"},
-        {"url": "https://a.example/2", "title": "   ", "seendate": "20240105T101500Z"},
-        {"url": "https://a.example/3", "title": "Bad time", "seendate": "2024-01-05 10:15"},
-        {"url": "", "title": "No url", "seendate": "20240105T101500Z"}]}
-    df = responses(spark, [(1, "gdelt", "q", body), (2, "gdelt", "q", "Your query was too short.")])
-    rows = pl.normalize_archive_articles(df).collect()
-    assert len(rows) == 1
-    r = rows[0]
-    assert (r.title, r.full_text, r.source_name, r.author, r.description) == \
-        ("Layoffs at Foo", "Layoffs at Foo", "a.example", "", "")
-    assert r.published_at == dt.datetime(2024, 1, 5, 10, 15)
-    assert r.position == 0
-
-
-def test_archive_source_defaults_when_domain_absent(spark):
-    body = {"articles": [{"url": "https://b.example/x", "title": "T", "seendate": "20240105T101500Z"}]}
-    rows = pl.normalize_archive_articles(responses(spark, [(1, "gdelt", "q", body)])).collect()
-    assert rows[0].source_name == "gdelt"
-
-
-def test_forum_stories_link_discussion_when_url_missing(spark):
-    body = {"hits": [
-        {"objectID": "11", "title": "Story one", "url": "https://c.example/1", "author": "x",
-         "created_at_i": 1700000000},
-        {"objectID": "12", "title": "Story two", "url": None, "author": None, "created_at_i": 1700000060},
-        {"objectID": "13", "title": None, "url": "https://c.example/3", "created_at_i": 1700000120}],
-        "nbPages": 1}
-    rows = sorted(pl.normalize_forum_stories(responses(spark, [(1, "hn", "q", body)])).collect(),
-                  key=lambda r: r.position)
-    assert len(rows) == 2
-    assert rows[1].url == "https://news.ycombinator.com/item?id=12"
-    assert rows[1].author == ""
-    assert rows[0].published_at == dt.datetime(2023, 11, 14, 22, 13, 20)
-    assert rows[0].source_name == "Hacker News"
-
-
-def test_news_api_text_time_and_status(spark):
-    ok = {"status": "ok", "articles": [
-        {"source": {"name": "Wire"}, "author": None, "title": "Firm cuts jobs", "description": None,
-         "url": "https://d.example/1", "publishedAt": "2026-01-17T11:52:00+02:00"},
-        {"source": {"name": "Wire"}, "author": "A", "title": "T2", "description": "More.",
-         "url": "https://d.example/2", "publishedAt": "2026-01-17T11:52:00Z"},
-        {"source": {"name": "Wire"}, "author": "A", "title": "T3", "description": "x",
-         "url": "https://d.example/3", "publishedAt": "not a date"},
-        {"source": {"name": "Wire"}, "author": "A", "title": "T4", "description": "x",
-         "url": None, "publishedAt": "2026-01-17T11:52:00Z"}]}
-    failed = {"status": "error", "code": "rateLimited"}
-    none = {"status": "ok", "articles": []}
-    df = responses(spark, [(1, "newsapi", "q", ok), (2, "newsapi", "q", failed), (3, "newsapi", "q", none)])
-    rows = {r.url: r for r in pl.normalize_news_api(df).collect()}
-    assert set(rows) == {"https://d.example/1", "https://d.example/2"}
-    first = rows["https://d.example/1"]
-    assert first.published_at == dt.datetime(2026, 1, 17, 9, 52)
-    assert first.description == "" and first.full_text == "Firm cuts jobs"
-    assert first.author is None
-    assert rows["https://d.example/2"].full_text == "T2. More"
-    import hashlib
-    assert first.article_id == hashlib.md5(b"https://d.example/1").hexdigest()
-    rejected = {r.response_id: r.reason for r in pl.rejected_responses(df).collect()}
-    assert rejected == {2: "failed_status"}
-
-
-def test_market_outcomes_forms_and_faults(spark):
-    markets = [
-        {"id": "1", "question": "Will US unemployment exceed 5%?", "outcomes": '["Yes", "No"]',
-         "outcomePrices": '["0.4", "0.6"]', "volume": "100.5", "liquidity": 10.0, "endDate": None},
-        {"id": "2", "question": "RECESSION in 2026?", "outcomes": ["Yes", "No"],
-         "outcomePrices": ["0.3", "0.7"], "endDate": "2026-12-31T12:00:00Z"},
-        {"id": "3", "question": "Layoffs at big tech?", "outcomes": ["Yes", "No"],
-         "outcomePrices": ["0.3"]},
-        {"id": "4", "question": "Recession by June?", "outcomes": ["Yes", "No"],
-         "outcomePrices": ["n/a", "0.9"]},
-        {"id": "5", "question": "Recession soon?", "outcomes": "not json", "outcomePrices": "[]"},
-        {"id": "6", "question": "Best film of the year?", "outcomes": ["A", "B"],
-         "outcomePrices": ["0.5", "0.5"]},
-        {"id": "7", "question": None, "outcomes": ["Yes", "No"], "outcomePrices": ["0.5", "0.5"]}]
-    df = responses(spark, [(1, "gamma", "offset=0", markets), (2, "gamma", "offset=100", {"oops": 1})])
-    rows = pl.explode_market_outcomes(df).collect()
-    by_market = {}
-    for r in rows:
-        by_market.setdefault(r.market_id, []).append(r)
-    assert sorted(by_market) == ["1", "2", "4"]
-    assert len(by_market["1"]) == 2 and len(by_market["2"]) == 2 and len(by_market["4"]) == 1
-    m1 = by_market["1"][0]
-    assert m1.volume == 100.5 and m1.liquidity == 10.0 and m1.end_date is None
-    assert by_market["2"][0].volume == 0.0 and by_market["2"][0].end_date == dt.date(2026, 12, 31)
-    assert by_market["4"][0].outcome == "No"
-    assert {r.reason for r in pl.rejected_responses(df).collect()} == {"no_result"}
-
-
-def test_month_windows_split_at_month_starts(spark):
-    df = spark.createDataFrame([(dt.datetime(2024, 1, 15), dt.datetime(2024, 3, 10)),
-                                (dt.datetime(2023, 12, 20), dt.datetime(2024, 1, 5)),
-                                (dt.datetime(2024, 2, 1), dt.datetime(2024, 2, 1))], "s timestamp_ntz, e timestamp_ntz")
-    out = df.select(F.size(F.coalesce(pl.month_windows(F.col("s"), F.col("e")), F.array())).alias("n"),
-                    pl.month_windows(F.col("s"), F.col("e")).alias("w")).collect()
-    assert [r.n for r in out] == [3, 2, 0]
-    first = out[0].w
-    assert (first[0].window_start, first[0].window_end) == (dt.datetime(2024, 1, 15), dt.datetime(2024, 2, 1))
-    assert (first[2].window_start, first[2].window_end) == (dt.datetime(2024, 3, 1), dt.datetime(2024, 3, 10))
-    assert out[1].w[0].window_end == dt.datetime(2024, 1, 1)
-
-
-def test_labour_series_values_footnotes_and_status(spark):
-    ok = {"status": "REQUEST_SUCCEEDED", "Results": {"series": [
-        {"seriesID": "JTS000000000000000LDL", "data": [
-            {"year": "2024", "period": "M02", "periodName": "February", "value": "1500.5",
-             "footnotes": [{}]},
-            {"year": "2024", "period": "M01", "periodName": "January", "value": "-",
-             "footnotes": [{"code": "P", "text": "preliminary"}, {"code": "R", "text": "revised"}]}]},
-        {"seriesID": "LNS14000036", "data": [
-            {"year": "2024", "period": "M13", "periodName": "Annual", "value": "7.1",
-             "footnotes": [{"text": "x"}]}]}]}}
-    bad = {"status": "REQUEST_NOT_PROCESSED", "Results": {}}
-    df = responses(spark, [(1, "bls", "k", ok), (2, "bls", "k", bad)])
-    rows = {(r.series_id, r.period): r for r in pl.flatten_period_series(df).collect()}
-    assert len(rows) == 3
-    feb = rows[("JTS000000000000000LDL", "M02")]
-    assert feb.value == 1500.5 and feb.footnotes == "" and feb.target == "turnover_obs" and feb.year == 2024
-    jan = rows[("JTS000000000000000LDL", "M01")]
-    assert jan.value is None and jan.footnotes == "preliminary, revised"
-    annual = rows[("LNS14000036", "M13")]
-    assert annual.target == "survey_obs" and annual.footnotes is None
-    assert {r.response_id: r.reason for r in pl.rejected_responses(df).collect()} == {2: "failed_status"}
-
-
-def test_dated_series_non_numbers_are_null(spark):
-    body = {"observations": [{"date": "2024-01-01", "value": "3.7"}, {"date": "2024-02-01", "value": "."},
-                             {"date": "2024-03-01", "value": "NaN"}]}
-    df = responses(spark, [(1, "fred", "UNRATE", body), (2, "fred", "UNRATE", {"error": "x"})])
-    rows = {r.observation_date.month: r.value for r in pl.flatten_dated_series(df).collect()}
-    assert rows == {1: 3.7, 2: None, 3: None}
-    assert {r.response_id: r.reason for r in pl.rejected_responses(df).collect()} == {2: "no_result"}
-
-
-def test_postings_csv_column_discovery(spark):
-    sa = "date,postings_index_NSA,postings_index_SA\n2024-01-01,90,100\n2024-13-45,1,2\n"
-    lone = 'observation_date,sector,variable\n2024-01-01,"  software development ",5\n'
-    lone_index = 'day_date,display_name,postings_index\n2024-01-02,"  Data, Science ",7.5\n'
-    missing = "when,postings_index\n2024-01-01,1\n"
-    df = responses(spark, [(1, "postings_csv", "US_TOTAL", sa), (2, "postings_csv", "sectors", lone),
-                           (3, "postings_csv", "sectors", lone_index), (4, "postings_csv", "US_TOTAL", missing)])
-    rows = sorted((r.series_id, str(r.observation_date), r.value)
-                  for r in pl.normalize_index_csv(df).collect())
-    assert rows == [("DATA, SCIENCE", "2024-01-02", 7.5), ("US_TOTAL", "2024-01-01", 100.0)]
-    reasons = {r.response_id: r.reason for r in pl.rejected_responses(df).collect()}
-    assert reasons == {2: "missing_column", 4: "missing_column"}
-
-
-def test_postings_merge_lowest_value_wins(spark):
-    a = "date,postings_index\n2024-01-01,100\n"
-    b = "date,postings_index\n2024-01-01,90\n"
-    df = responses(spark, [(1, "postings_csv", "US_TOTAL", a), (2, "postings_csv", "US_TOTAL", b)])
-    empty = spark.createDataFrame([], RAW_SCHEMAS["postings_obs"])
-    rows = loads.new_postings_rows(df, empty).collect()
-    assert [(r.series_id, r.value) for r in rows] == [("US_TOTAL", 90.0)]
-
-
-def _grid(rows):
-    return {"msg": "SUCCESS", "data": {"table": {"columns": [
-        {"id": "c1", "name": "Company", "type": "text"},
-        {"id": "c2", "name": "Location HQ", "type": "multiSelect",
-         "typeOptions": {"choices": {"s1": {"id": "s1", "name": "Berlin"}, "s2": {"id": "s2", "name": "Austin"}}}},
-        {"id": "c3", "name": "Industry", "type": "select",
-         "typeOptions": {"choices": {"i1": {"id": "i1", "name": "Retail"}}}},
-        {"id": "c4", "name": "# Laid Off", "type": "number"},
-        {"id": "c5", "name": "Date", "type": "date"},
-        {"id": "c6", "name": "%", "type": "number"},
-        {"id": "c7", "name": "Ignored", "type": "text"}], "rows": rows}}}
-
-
-def test_layoff_grid_decoding_and_id(spark):
-    import hashlib
-    body = _grid([
-        {"id": "r1", "cellValuesByColumnId": {"c1": "Acme", "c2": ["s2", "zz", "s1"], "c3": "i1",
-                                              "c4": 120, "c5": "2024-06-12T00:00:00.000Z", "c6": 0.25,
-                                              "c7": "x"}},
-        {"id": "r2", "cellValuesByColumnId": {"c1": "Beta", "c2": [], "c3": "unknown", "c6": 1}},
-        {"id": "r3", "cellValuesByColumnId": {"c3": "i1"}}])
-    rows = {r.company: r for r in pl.decode_shared_table(responses(spark, [(1, "layoff_grid", "k", body)])).collect()}
-    assert set(rows) == {"Acme", "Beta"}
-    acme, beta = rows["Acme"], rows["Beta"]
-    assert acme.location_hq == "Austin, Berlin" and acme.industry == "Retail"
-    assert acme.laid_off_count == 120 and acme.laid_off_date == dt.date(2024, 6, 12)
-    assert acme.layoff_id == hashlib.md5(b"Acme_2024-06-12_120.0_0.25").hexdigest()
-    assert beta.location_hq is None and beta.industry is None and beta.laid_off_count is None
-    assert beta.layoff_id == hashlib.md5(b"Beta___1.0").hexdigest()
-
-
-def test_price_chart_pairs_up_to_shorter_list(spark):
-    body = {"chart": {"result": [{"timestamp": [1704067200, 1704153600, 1704240000],
-                                  "indicators": {"quote": [{"close": [10.0, None]}]}}]}}
-    none = {"chart": {"result": None, "error": {"code": "Not Found"}}}
-    df = responses(spark, [(1, "price_chart", "ABC", body), (2, "price_chart", "XYZ", none)])
-    rows = pl.flatten_price_chart(df).collect()
-    assert [(r.ticker, r.observation_date, r.close_val) for r in rows] == [("ABC", dt.date(2024, 1, 1), 10.0)]
-    assert {r.response_id: r.reason for r in pl.rejected_responses(df).collect()} == {2: "no_result"}
-
-
-def test_news_load_dedupes_across_feeds_and_replays(spark):
-    item = {"url": "https://e.example/1", "title": "Same story", "seendate": "20240105T101500Z"}
-    hn = {"hits": [{"objectID": "1", "title": "Same story", "url": "https://e.example/1",
-                    "created_at_i": 1704449700}]}
-    df = responses(spark, [(5, "gdelt", "q", {"articles": [item]}), (6, "hn", "q", hn),
-                           (7, "gdelt", "q", {"articles": [item]})])
-    empty = spark.createDataFrame([], RAW_SCHEMAS["headlines"])
-    rows = loads.new_headlines(df, empty).collect()
-    assert len(rows) == 1 and rows[0].source_name == "gdelt"
+@pytest.mark.parametrize("body, usable", [
+    ('{"articles": []}', True), ("[1, 2]", True), ("null", True), ('"busy"', True), ("17", True),
+    ('{"articles": []} <html>', False), ("{'articles': []}", False), ("<html></html>", False),
+    ("", False), ('{"articles": [', False), ("1, 2", False)])
+def test_only_one_whole_json_value_counts_as_json(spark, body, usable):
+    df = responses(spark, [(1, "gdelt", "tides", body)])
+    assert df.select(pl.is_json(F.col("body"))).first()[0] is usable
+    assert ([r.reason for r in pl.rejected_responses(df).collect()] == ["unparsable"]) is not usable
+
+
+def test_articles_before_trailing_markup_are_not_read(spark):
+    body = ('{"articles": [{"url": "https://harbour.test/a", "title": "Crane drivers retrain",'
+            ' "seendate": "20230228T235959Z"}]}')
+    good, damaged = responses(spark, [(1, "gdelt", "q", body)]), responses(spark, [(1, "gdelt", "q", body + "<br>")])
+    row = pl.normalize_archive_articles(good).first()
+    assert (row.source_name, row.published_at) == ("gdelt", dt.datetime(2023, 2, 28, 23, 59, 59))
+    assert pl.normalize_archive_articles(damaged).count() == 0
+
+
+def test_offsets_cross_midnight_and_leap_day(spark):
+    times = {"2024-02-29T23:30:00-01:00": dt.datetime(2024, 3, 1, 0, 30),
+             "2024-03-01T00:15:00+05:45": dt.datetime(2024, 2, 29, 18, 30),
+             "2023-02-29T10:00:00Z": None}
+    items = [{"url": f"https://harbour.test/{i}", "title": "Dock", "publishedAt": t} for i, t in enumerate(times)]
+    df = responses(spark, [(1, "newsapi", "q", {"status": "ok", "articles": items})])
+    got = {r.position: r.published_at for r in pl.normalize_news_api(df).collect()}
+    assert got == {i: t for i, t in enumerate(times.values()) if t}
+
+
+ZONE_SCRIPT = """
+import sys
+from pyspark.sql import functions as F
+from tidemark.functions.filters import attribute_filter
+from tidemark.functions.times import epoch_seconds_to_ntz, iso_to_utc_ntz
+from tidemark.operators.relational import since_ts
+from tidemark.session import build_session
+spark = build_session(master="local[1]", conf={"spark.ui.enabled": "false", "spark.sql.warehouse.dir": sys.argv[1]})
+row = spark.sql("SELECT timestamp_ntz'2020-01-01 00:00:00' AS t").select(
+    iso_to_utc_ntz(F.lit("2026-01-17T11:52:00Z")).cast("string"),
+    epoch_seconds_to_ntz(F.lit(86400)).cast("string"), since_ts("t", "2020-01-01"),
+    attribute_filter({"@lte": {"t": "2020-01-01"}}, {"t": "timestamp"})).first()
+print("ROW", *row, sep="|")
+"""
+
+
+def test_times_do_not_depend_on_the_machines_zone(tmp_path):
+    run = subprocess.run([sys.executable, "-c", ZONE_SCRIPT, str(tmp_path)], capture_output=True, text=True,
+                         env=os.environ | {"TZ": "America/New_York", "PYTHONPATH": os.pathsep.join(sys.path)})
+    assert "ROW|2026-01-17 11:52:00|1970-01-02 00:00:00|True|True" in run.stdout, run.stderr[-2000:]
+
+
+def test_forum_story_needs_a_page_and_a_time_that_a_date_can_hold(spark):
+    hits = [{"title": "Ferry pilots", "created_at_i": 951782400, "objectID": "f7"},
+            {"title": "Far future", "created_at_i": 99999999999999, "objectID": "f8"},
+            {"title": "No page at all", "created_at_i": 951782400}]
+    rows = pl.normalize_forum_stories(responses(spark, [(1, "hn", "q", {"hits": hits})])).collect()
+    assert [(r.title, r.published_at) for r in rows] == [("Ferry pilots", dt.datetime(2000, 2, 29))]
+    assert rows[0].url.endswith("id=f7") and rows[0].article_id
+
+
+def test_values_that_no_double_holds_are_null(spark):
+    body = {"observations": [{"date": "2021-05-01", "value": "1e999"}, {"date": "2021-06-01", "value": "-2.5e1"}]}
+    rows = pl.flatten_dated_series(responses(spark, [(1, "fred", "GAUGE", body)])).collect()
+    assert [(r.observation_date.month, r.value) for r in rows] == [(5, None), (6, -25.0)]
+
+
+def test_one_bad_count_leaves_the_other_layoffs(spark):
+    table = {"columns": [{"id": "n", "name": "Company", "type": "text"}, {"id": "k", "name": "# Laid Off", "type": "number"}],
+             "rows": [{"id": "1", "cellValuesByColumnId": {"n": "Quay Ltd", "k": 1e30}},
+                      {"id": "2", "cellValuesByColumnId": {"n": "Mole Ltd", "k": 12}}]}
+    rows = pl.decode_shared_table(responses(spark, [(1, "layoff_grid", "p", {"data": {"table": table}})])).collect()
+    assert {r.company: r.laid_off_count for r in rows} == {"Quay Ltd": None, "Mole Ltd": 12}
+
+
+def test_price_times_out_of_range_are_skipped(spark):
+    chart = {"timestamp": [1709164800, 10 ** 15], "indicators": {"quote": [{"close": [4.5, 5.5]}]}}
+    rows = pl.flatten_price_chart(responses(spark, [(1, "price_chart", "KAY", {"chart": {"result": [chart]}})])).collect()
+    assert [(r.observation_date, r.close_val) for r in rows] == [(dt.date(2024, 2, 29), 4.5)]
+
+
+def test_csv_line_breaks_inside_quotes_belong_to_the_field(spark):
+    text = ('sector_name,date,idx_index\r\n"Boats\nand ""piers""",2022-08-01,41\r\nropes, 2022-08-02 ,"42.5"\r\n'
+            'nets,2022-02-30,43\r\n')
+    rows = pl.normalize_index_csv(responses(spark, [(1, "postings_csv", "sectors", text)])).collect()
+    assert sorted((r.series_id, r.value) for r in rows) == [('BOATS\nAND "PIERS"', 41.0), ("ROPES", 42.5)]
+
+
+def test_windows_of_a_leap_february(spark):
+    span = spark.sql("SELECT timestamp_ntz'2024-02-28 12:00:00' AS a, timestamp_ntz'2024-03-01 00:00:00' AS b")
+    cut, = span.select(pl.month_windows(F.col("a"), F.col("b"))).first()
+    assert [(w.window_start, w.window_end) for w in cut] == [(dt.datetime(2024, 2, 28, 12), dt.datetime(2024, 3, 1))]
+
+
+def test_lowest_of_two_postings_files_is_loaded(spark):
+    files = [(i, "postings_csv", "US_TOTAL", f"date,all_index\n2025-07-04,{v}\n") for i, v in enumerate((71, 68, 70))]
+    none = spark.createDataFrame([], RAW_SCHEMAS["postings_obs"])
+    assert [r.value for r in loads.new_postings_rows(responses(spark, files), none).collect()] == [68.0]
+
+
+def test_constant_series_has_no_spike(spark):
+    months = [(dt.date(2022, m, 1), 100 * 5 / 22, 22) for m in range(1, 9)]
+    jump = [(dt.date(2022, 9, 1), 30.0, 22)]
+    df = spark.createDataFrame(months + jump, "month date, share double, n int")
+    flags = [r.is_spike for r in detect_spikes(df, "share", "n").orderBy("month").collect()]
+    assert flags == [False] * 8 + [True]

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .functions.times import wall_clock
+
 _S, _D, _I, _L, _DT, _TS = (T.StringType(), T.DoubleType(), T.IntegerType(), T.LongType(),
                             T.DateType(), T.TimestampNTZType())
 
@@ -109,6 +111,6 @@ class Tables:
 
 def with_loaded_at(df: DataFrame, loaded_at=None) -> DataFrame:
     """Stamp rows with a load time (the current timestamp unless given)."""
-    stamp = F.lit(loaded_at).cast("timestamp_ntz") if loaded_at is not None \
+    stamp = wall_clock(loaded_at) if loaded_at is not None \
         else F.localtimestamp()
     return df.withColumn("loaded_at", stamp)

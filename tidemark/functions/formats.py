@@ -12,7 +12,7 @@ NUMBER_PATTERN = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
 def parse_number(text) -> Column:
     """The number in ``text``; NULL for '-', '.', 'NaN', infinities or any other non-number."""
     t = F.col(text) if isinstance(text, str) else text
-    return F.when(t.rlike(NUMBER_PATTERN), F.trim(t).try_cast("double"))
+    return F.when(t.rlike(NUMBER_PATTERN), finite(F.trim(t).try_cast("double")))
 
 
 def finite(x) -> Column:
@@ -24,7 +24,3 @@ def finite(x) -> Column:
 def fixed(x, decimals: int) -> Column:
     """Plain decimal text of ``x`` rounded half up to ``decimals`` places; never exponent notation."""
     return F.when(x.isNotNull(), F.format_string(f"%.{decimals}f", x.cast("double")))
-
-
-def or_text(text: Column, fallback: str) -> Column:
-    return F.coalesce(text, F.lit(fallback))

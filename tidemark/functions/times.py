@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def wall_clock(value) -> Column:
+    """A date, datetime or text as a TIMESTAMP_NTZ constant, whatever zone the machine is in."""
+    return F.lit(str(value)).cast("timestamp_ntz")
+
 
 def _epoch_ntz() -> Column:
-    return F.lit(_dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+    return wall_clock("1970-01-01 00:00:00")
+
 
 # ISO-8601 date-time with optional seconds, fraction and zone designator.
 ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?$"

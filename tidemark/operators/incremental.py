@@ -36,11 +36,8 @@ class IncrementalTable:
         return [c for c in _children(self.spark, self.path) if c.startswith("v=")]
 
     def current_path(self) -> str | None:
-        versions = self._versions()
-        if not versions:
-            return None
-        current = f"{self.path}/{versions[-1]}"
-        return current if path_exists(self.spark, current + "/_SUCCESS") else None
+        """The newest completely written version; one that was interrupted is passed over."""
+        return latest_version(self.spark, self.path)
 
     def read(self) -> DataFrame | None:
         current = self.current_path()

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.times import month_of
+from ..functions.times import month_of, wall_clock
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -53,7 +53,7 @@ def since(col: str, start: str | _dt.date) -> Column:
 
 def since_ts(col: str, start: str | _dt.date) -> Column:
     day = _dt.date.fromisoformat(start) if isinstance(start, str) else start
-    return F.col(col) >= F.lit(_dt.datetime(day.year, day.month, day.day)).cast("timestamp_ntz")
+    return F.col(col) >= wall_clock(day)
 
 
 def stage_period_series(df: DataFrame) -> DataFrame:

@@ -68,7 +68,9 @@ def detect_spikes(df: DataFrame, value: str, count: str, order: str = "month",
     enough = F.count(value).over(w) >= min_periods
     out = (df.withColumn("spike_baseline", F.when(enough, F.avg(value).over(w)))
              .withColumn("spike_sd", F.when(enough, F.stddev_samp(value).over(w))))
+    # A mean of equal numbers can round below them, so the value must also exceed the least of them.
     flag = ((F.col(value) > F.col("spike_baseline") + F.lit(n_sd) * F.col("spike_sd"))
+            & (F.col(value) > F.min(value).over(w))
             & (F.col(count) >= min_count))
     return out.withColumn("is_spike", F.coalesce(flag, F.lit(False)))
 

@@ -18,11 +18,12 @@ from ..functions.times import month_of
 from ..operators.aggregates import crosstab_counts, share_pct
 from ..operators.incremental import incremental_enrich
 from ..operators.textmodels import DEFAULT_BACKEND, IPO_LABELS, tree_summarize
+from ..operators.timeseries import detect_spikes
 from ..session import store_for
 from . import marts
 from . import staged as st
 from .dashboard import listing_headlines
-from .news import source_group
+from .news import fear_spikes, source_group
 
 CLASSIFIED_COLUMNS = ["article_id", "source_name", "published_at", "full_text", "category",
                       "ai_causal_flag"]
@@ -32,9 +33,11 @@ EMBEDDED_COLUMNS = ["article_id", "full_text", "published_at", "category", "sour
                     "ai_causal_flag", "embedding"]
 
 
-def _store(spark: SparkSession, root: str, name: str, tables: Tables | None = None) -> str:
+def _store(spark: SparkSession, root: str, name: str, tables: Tables | None = None,
+           backend=DEFAULT_BACKEND) -> str:
+    """Folder of an incremental table; each backend has its own, so models never share rows."""
     base = tables.store if tables is not None and tables.store else store_for(spark, root)
-    return f"{base}/{name}"
+    return f"{base}/{name}" if backend is DEFAULT_BACKEND else f"{base}/{name}-{backend.name}"
 
 
 def classified_of(spark: SparkSession, root: str, backend=DEFAULT_BACKEND,
@@ -42,7 +45,7 @@ def classified_of(spark: SparkSession, root: str, backend=DEFAULT_BACKEND,
     staged = st.staged_headlines_of(tables or Tables(spark, root)).select(
         "article_id", "source_name", "published_at", "full_text")
     return incremental_enrich(
-        spark, staged, _store(spark, root, "classified_headlines", tables), ["article_id"],
+        spark, staged, _store(spark, root, "classified_headlines", tables, backend), ["article_id"],
         lambda df: backend.label_jobs(df).select(*CLASSIFIED_COLUMNS))
 
 
@@ -56,7 +59,7 @@ def ipo_classified_of(spark: SparkSession, root: str, backend=DEFAULT_BACKEND,
     tagged = listing_headlines(st.staged_headlines_of(tables or Tables(spark, root))).select(
         "article_id", "source_name", "published_at", "full_text", "target_company")
     return incremental_enrich(
-        spark, tagged, _store(spark, root, "ipo_classified_headlines", tables), ["article_id"],
+        spark, tagged, _store(spark, root, "ipo_classified_headlines", tables, backend), ["article_id"],
         lambda df: backend.label_ipo(df).select(*IPO_COLUMNS))
 
 
@@ -70,7 +73,7 @@ def embedded_of(spark: SparkSession, root: str, backend=DEFAULT_BACKEND,
     if classified is None:
         classified = classified_of(spark, root, backend, tables)
     return incremental_enrich(
-        spark, classified, _store(spark, root, "headline_embeddings", tables), ["article_id"],
+        spark, classified, _store(spark, root, "headline_embeddings", tables, backend), ["article_id"],
         lambda df: backend.embed(df).select(*EMBEDDED_COLUMNS))
 
 
@@ -145,7 +148,7 @@ def theme_summaries(labelled: DataFrame, label: str, flag: str, stances: dict[st
                       .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("_r", "_t"))),
                                                     lambda x: x["_t"]), "; ").alias("_themes")))
     words = (labelled.select(month, F.explode(tokens(F.col("full_text"))).alias("_w"))
-                     .filter((F.length("_w") >= 4) & ~F.col("_w").isin(STOPWORDS)))
+                     .filter(~F.col("_w").isin(STOPWORDS)))
     tw = Window.partitionBy("month").orderBy(F.col("_c").desc(), F.col("_w").asc())
     terms = (words.groupBy("month", "_w").agg(F.count(F.lit(1)).alias("_c"))
                   .withColumn("_r", F.row_number().over(tw)).filter(F.col("_r") <= max_terms)
@@ -333,3 +336,36 @@ def digest_lookup(spark: SparkSession, root: str, month=None) -> DataFrame:
     standard = monthly_digest_of(spark, root).select("month", "narrative_digest")
     integrated = integrated_digest_of(spark, root).select("month", "ipo_market_digest")
     return picked.join(standard, "month", "left").join(integrated, "month", "left")
+
+
+# --------------------------------------------------------------- spike months
+
+
+def spike_month_themes(spark: SparkSession, root: str) -> DataFrame:
+    """What each fear-spike month was about: its figures beside the month's theme summary, newest first."""
+    spikes = fear_spikes(spark, root).filter("is_spike").select("month", "fear_share_pct", "spike_baseline")
+    themes = sentiment_themes_monthly(spark, root).select(
+        "month", F.substring("theme_summary", 1, 500).alias("theme_summary"))
+    return spikes.join(themes, "month", "left").orderBy(F.col("month").desc())
+
+
+def ipo_spike_months_of(ipo: DataFrame, market_sentiment: DataFrame) -> DataFrame:
+    """Months whose listing-headline count exceeds its trailing baseline, with that month's market odds.
+
+    Calendar months without any listing headline count 0 and feed the baseline.
+    """
+    counts = ipo.groupBy(month_of(F.col("published_at")).alias("month")).agg(F.count("*").alias("n"))
+    months = counts.agg(F.min("month").alias("a"), F.max("month").alias("b")).where("a is not null").select(
+        F.explode(F.sequence("a", "b", F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    filled = months.join(counts, "month", "left").select(
+        "month", F.coalesce("n", F.lit(0)).cast("long").alias("ipo_headline_count"))
+    spikes = detect_spikes(filled, "ipo_headline_count", "ipo_headline_count", min_count=0).filter("is_spike")
+    odds = market_sentiment.groupBy("month").agg(*[
+        F.max(F.when(F.col("market_category") == c, F.col("avg_probability"))).alias(c)
+        for c in ("openai_ipo", "anthropic_ipo", "spacex_ipo")])
+    return spikes.drop("is_spike").join(odds, "month", "left")
+
+
+def ipo_spike_months(spark: SparkSession, root: str) -> DataFrame:
+    """Months in which talk of listings jumped, with the odds of the watched companies going public."""
+    return ipo_spike_months_of(classify_ipo_headlines(spark, root), marts.market_sentiment_monthly(spark, root))

@@ -1,23 +1,24 @@
 """Loads of landed API responses into the raw tables.
 
-Each ``load_*`` job returns the rows a load would append now: the first copy
-(earliest fetch, then response id, then position) of every key that the raw
-table lacks. ``run_load`` performs the append into a store of appended rows,
-which ``Tables(..., appended_root=...)`` reads back together with the landed
-tables; a second run over the same responses appends nothing.
+Each ``load_*`` job appends the first copy (earliest fetch, then response id, then
+position) of every key that the raw table lacks, with a load time, to a store of
+appended rows, and returns the rows of that store. ``Tables(..., appended_root=...)``
+reads them together with the landed tables; a second run over the same responses
+appends nothing.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..catalog import RAW_KEYS, RAW_SCHEMAS, Tables
+from ..catalog import RAW_SCHEMAS, Tables
+from ..functions.times import wall_clock
 from ..operators.loading import append_rows, insert_if_absent
 from ..operators.relational import union_feeds
+from ..session import store_for
 from ..sources import payloads as pl
 from .staged import HEADLINE_COLUMNS
 
@@ -57,10 +58,11 @@ def new_headlines(responses: DataFrame, headlines: DataFrame) -> DataFrame:
 
 def load_news_headlines(spark: SparkSession, root: str) -> DataFrame:
     """Articles of all three news feeds that the headline table lacks, first copy each."""
-    t = Tables(spark, root)
-    return new_headlines(t("api_responses"), t("headlines"))
+    return appended_rows(loaded(spark, root, "headlines"), "headlines", pl.HEADLINE_FIELDS)
 
 
+OBSERVATION_FIELDS = ["series_id", "observation_date", "value"]
+PRICE_FIELDS = ["ticker", "observation_date", "close_val"]
 LABOUR_KEYS = ["target", "series_id", "year", "period"]
 LABOUR_COLUMNS = ["target", "series_id", "year", "period", "period_name", "value", "footnotes"]
 
@@ -77,8 +79,12 @@ def new_labour_rows(responses: DataFrame, turnover: DataFrame, survey: DataFrame
 
 def load_labour_series(spark: SparkSession, root: str) -> DataFrame:
     """Labour-statistics rows that the turnover and survey tables lack."""
-    t = Tables(spark, root)
-    return new_labour_rows(t("api_responses"), t("turnover_obs"), t("survey_obs"))
+    t = loaded(spark, root, "turnover_obs", "survey_obs")
+    turnover = appended_rows(t, "turnover_obs", [c for c in LABOUR_COLUMNS if c != "target"])
+    survey = appended_rows(t, "survey_obs", [c for c in LABOUR_COLUMNS if c not in ("target", "footnotes")])
+    return (turnover.select(F.lit("turnover_obs").alias("target"), "*")
+            .unionByName(survey.select(F.lit("survey_obs").alias("target"), "*",
+                                       F.lit(None).cast("string").alias("footnotes"))))
 
 
 def new_econ_rows(responses: DataFrame, econ: DataFrame) -> DataFrame:
@@ -89,8 +95,7 @@ def new_econ_rows(responses: DataFrame, econ: DataFrame) -> DataFrame:
 
 def load_econ_series(spark: SparkSession, root: str) -> DataFrame:
     """Dated-series observations that the economic series table lacks."""
-    t = Tables(spark, root)
-    return new_econ_rows(t("api_responses"), t("econ_obs"))
+    return appended_rows(loaded(spark, root, "econ_obs"), "econ_obs", OBSERVATION_FIELDS)
 
 
 def new_postings_rows(responses: DataFrame, postings: DataFrame) -> DataFrame:
@@ -101,8 +106,7 @@ def new_postings_rows(responses: DataFrame, postings: DataFrame) -> DataFrame:
 
 def load_job_postings(spark: SparkSession, root: str) -> DataFrame:
     """Postings index rows that the postings table lacks; the lowest landed value wins."""
-    t = Tables(spark, root)
-    return new_postings_rows(t("api_responses"), t("postings_obs"))
+    return appended_rows(loaded(spark, root, "postings_obs"), "postings_obs", OBSERVATION_FIELDS)
 
 
 LAYOFF_FIELDS = ["layoff_id", "company", "location_hq", "industry", "laid_off_count",
@@ -116,8 +120,7 @@ def new_layoff_rows(responses: DataFrame, events: DataFrame) -> DataFrame:
 
 def load_layoff_events(spark: SparkSession, root: str) -> DataFrame:
     """Layoff-tracker events whose content id the layoff table lacks."""
-    t = Tables(spark, root)
-    return new_layoff_rows(t("api_responses"), t("layoff_events"))
+    return appended_rows(loaded(spark, root, "layoff_events"), "layoff_events", LAYOFF_FIELDS)
 
 
 def new_price_rows(responses: DataFrame, prices: DataFrame) -> DataFrame:
@@ -128,8 +131,7 @@ def new_price_rows(responses: DataFrame, prices: DataFrame) -> DataFrame:
 
 def load_price_history(spark: SparkSession, root: str) -> DataFrame:
     """Daily closes that the price table lacks."""
-    t = Tables(spark, root)
-    return new_price_rows(t("api_responses"), t("price_obs"))
+    return appended_rows(loaded(spark, root, "price_obs"), "price_obs", PRICE_FIELDS)
 
 
 SNAPSHOT_FIELDS = ["market_id", "question", "outcome", "probability", "volume", "liquidity",
@@ -145,8 +147,7 @@ def new_snapshot_rows(responses: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 def load_market_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Topic-filtered market outcome rows that the snapshot table lacks."""
-    t = Tables(spark, root)
-    return new_snapshot_rows(t("api_responses"), t("market_snapshots"))
+    return appended_rows(loaded(spark, root, "market_snapshots"), "market_snapshots", SNAPSHOT_FIELDS)
 
 
 def rejected_responses(spark: SparkSession, root: str) -> DataFrame:
@@ -154,17 +155,17 @@ def rejected_responses(spark: SparkSession, root: str) -> DataFrame:
     return pl.rejected_responses(Tables(spark, root)("api_responses"))
 
 
-BACKFILL_START = _dt.datetime(2020, 1, 1)
-BACKFILL_END = _dt.datetime(2026, 7, 1)
+BACKFILL_START = _dt.date(2020, 1, 1)
+BACKFILL_END = _dt.date(2026, 7, 1)
 
 
-def backfill_windows(responses: DataFrame, start: _dt.datetime = BACKFILL_START,
-                     end: _dt.datetime = BACKFILL_END) -> DataFrame:
+def backfill_windows(responses: DataFrame, start: _dt.date = BACKFILL_START,
+                     end: _dt.date = BACKFILL_END) -> DataFrame:
     """Month windows per archive or forum query that lack a usable landed response."""
     news = pl.of_source(responses, "gdelt", "hn")
     wanted = (news.select("source", "request_key").distinct()
                   .select("source", "request_key", F.explode(pl.month_windows(
-                      F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")))
+                      wall_clock(start), wall_clock(end)))
                       .alias("w"))
                   .select("source", "request_key", "w.window_start", "w.window_end"))
     done = news.filter(F.json_object_keys("body").isNotNull()) \
@@ -177,13 +178,6 @@ def pending_backfill_windows(spark: SparkSession, root: str) -> DataFrame:
     return backfill_windows(Tables(spark, root)("api_responses"))
 
 
-def claims_and_postings(responses: DataFrame, econ: DataFrame, postings: DataFrame) -> DataFrame:
-    claims = responses.filter((F.col("source") == "fred") & (F.col("request_key") == "ICSA"))
-    return (new_econ_rows(claims, econ).select(F.lit("econ_obs").alias("target"), "*")
-            .unionByName(new_postings_rows(responses, postings)
-                         .select(F.lit("postings_obs").alias("target"), "*")))
-
-
 # ----------------------------------------------------------------- running loads
 
 # What each raw table receives from landed responses, and the columns appended.
@@ -229,12 +223,17 @@ def appended_rows(t: Tables, table: str, columns: list[str]) -> DataFrame:
     return t.empty(table).select(*columns)
 
 
-def raw_keys(table: str) -> tuple[str, ...]:
-    return RAW_KEYS[table]
-
+def loaded(spark: SparkSession, root: str, *names: str) -> Tables:
+    """Append what has landed to the given raw tables and return them with their appended rows.
 
-def union_all(dfs: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, dfs)
+    Appended rows are kept under the shared store with their load time, apart from the
+    landed tables. Keys loaded earlier are absent from the next load, so a rerun appends
+    nothing.
+    """
+    t = Tables(spark, root, appended_root=f"{store_for(spark, root)}/loads")
+    for name in names:
+        run_load(t, name)
+    return t
 
 
 PENDING_BACKFILL_WINDOWS_SQL = """

@@ -189,6 +189,26 @@ SPIKE_MONTHS_WITH_LAYOFFS_SQL = with_views({
    FROM s LEFT JOIN i USING (month) WHERE is_spike ORDER BY month DESC""")
 
 
+def fear_lead_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation of headline fear with every official series, shifted by up to six months.
+
+    With a positive lag, fear in one month is paired with the series that many calendar
+    months later. Each series has thirteen rows, whether months pair up or not.
+    """
+    fear = overall_fear_share(spark, root).filter(F.col("headline_count") >= MIN_HEADLINES).select(
+        F.col("month").alias("fear_month"), "fear_share_pct")
+    means = marts.monthly_series_means(spark, root).select(
+        F.lit("econ_obs").alias("source_table"), "series_id", "month", F.col("mean_value").alias("value"))
+    labour = st.staged_labour_series(spark, root).groupBy(
+        "source_table", "series_id", F.col("month_date").alias("month")).agg(F.avg("value").alias("value"))
+    shifted = (means.unionByName(labour)
+               .withColumn("lag_months", F.explode(F.sequence(F.lit(-6), F.lit(6))))
+               .withColumn("fear_month", F.add_months("month", -F.col("lag_months"))))
+    return (shifted.join(fear, "fear_month", "left").groupBy("source_table", "series_id", "lag_months")
+            .agg(F.count_if(F.col("fear_share_pct").isNotNull() & F.col("value").isNotNull()).alias("month_count"),
+                 pearson(F.col("fear_share_pct"), F.col("value")).alias("correlation")))
+
+
 def fear_spikes_by_source_group(spark: SparkSession, root: str) -> DataFrame:
     """Fear spikes found separately for the press and the forum, from per-group counts.
 

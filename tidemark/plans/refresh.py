@@ -63,10 +63,27 @@ def _write_marts(spark, root, t: Tables, builders: dict[str, Callable[[Tables],
         outputs.append(("mart", name, _write_mart(spark, root, name, build(t))))
 
 
+def gate(spark: SparkSession, root: str, t: Tables) -> DataFrame:
+    """Run every raw-table check, keep the report, and return the failures that stop a refresh.
+
+    A NULL in a required column or an empty turnover table stops it. Keys held by more
+    than one row are listed in the report only: raw tables may hold replayed loads, and
+    every mart reads the first load of a key.
+    """
+    report = spark.read.parquet(write_version(checks.quality_report_of(t), f"{_base(spark, root)}/checks"))
+    return report.filter(~F.col("passed") & ~F.col("check_name").startswith("unique:"))
+
+
+def _stopped(failed: DataFrame) -> DataFrame:
+    return failed.select(F.lit("stopped by quality gate").alias("step"),
+                         F.col("check_name").alias("output"), F.col("failures").alias("row_count"))
+
+
 DAILY_LOADS = ["price_obs", "layoff_events", "headlines", "market_snapshots"]
 DAILY_MARTS = {
     "layoffs_clean": st.layoffs_clean_of,
     "stock_monthly_performance": marts.stock_performance_of,
+    "macro_monthly": marts.macro_monthly_of,
     "market_sentiment_monthly": marts.market_sentiment_of,
     "overall_fear_share": news.overall_fear_share_of,
 }
@@ -80,15 +97,19 @@ def _enrich(spark, root, t: Tables, outputs: list, backend=DEFAULT_BACKEND) -> N
     index = search.build_search_index_of(spark, root, backend, t, classified=classified)
     for name in ("classified_headlines", "ipo_classified_headlines", "headline_embeddings"):
         outputs.append(("enrich", name, IncrementalTable(spark, f"{store}/{name}").current_path()))
+    _write_marts(spark, root, t, {"fear_index_monthly": lambda _: enrich.fear_index_of(classified)}, outputs)
     outputs.append(("index", "search_index", search.index_parts(index)["documents"]))
 
 
 def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Load new prices, layoff events, news and market pages; rebuild daily marts, labels,
-    embeddings and the search index."""
+    embeddings and the search index. Failed checks are returned instead, and no mart is written."""
     t = warehouse(spark, root)
     outputs: list = []
     _load(t, DAILY_LOADS, outputs)
+    failed = gate(spark, root, t)
+    if failed.limit(1).count():
+        return _stopped(failed)
     _write_marts(spark, root, t, DAILY_MARTS, outputs)
     _enrich(spark, root, t, outputs)
     return _report(spark, outputs)
@@ -117,7 +138,7 @@ MONTHLY_MARTS = {
 
 def monthly_econ_digest_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Load labour-statistics and monthly economic series, then rebuild theme summaries and
-    both digests."""
+    both digests. Failed checks are returned instead, and no mart is written."""
     t = warehouse(spark, root)
     outputs: list = []
     responses = t("api_responses")
@@ -125,40 +146,50 @@ def monthly_econ_digest_refresh(spark: SparkSession, root: str) -> DataFrame:
     monthly = responses.filter((F.col("source") == "fred") & (F.col("request_key") != "ICSA"))
     _load(t, ["turnover_obs", "survey_obs"], outputs, {"turnover_obs": labour, "survey_obs": labour})
     _load(t, ["econ_obs"], outputs, {"econ_obs": loads.new_econ_rows(monthly, t("econ_obs"))})
+    failed = gate(spark, root, t)
+    if failed.limit(1).count():
+        return _stopped(failed)
     _write_marts(spark, root, t, MONTHLY_MARTS, outputs)
+    _summarize(spark, root, t, outputs)
+    return _report(spark, outputs)
+
+
+def _summarize(spark: SparkSession, root: str, t: Tables, outputs: list) -> None:
+    """Rebuild the theme summaries and both digests from the current labels."""
     classified = enrich.classified_of(spark, root, DEFAULT_BACKEND, t)
     ipo = enrich.ipo_classified_of(spark, root, DEFAULT_BACKEND, t)
-    builders = {
+    _write_marts(spark, root, t, {
         "sentiment_themes_monthly": lambda tb: enrich.sentiment_themes_of(classified),
         "ipo_sentiment_monthly": lambda tb: enrich.ipo_sentiment_of(ipo),
         "monthly_digest": lambda tb: enrich.monthly_digest_of(
             spark, root, DEFAULT_BACKEND, tb, classified=classified),
         "integrated_digest": lambda tb: enrich.integrated_digest_of(
             spark, root, DEFAULT_BACKEND, tb, ipo_classified=ipo),
-    }
-    _write_marts(spark, root, t, builders, outputs)
-    return _report(spark, outputs)
+    }, outputs)
 
 
-ALL_MARTS = {**DAILY_MARTS, **MONTHLY_MARTS,
-             "staged_headlines": st.staged_headlines_of,
-             "fear_spikes": news.fear_spikes_of}
+# Every mart of a full refresh, with the name its table has in the store.
+ALL_MARTS = {"layoffs_clean": "layoffs_clean", "stock_monthly_performance": "stock_monthly_performance",
+             "macro_monthly": "macro_monthly", "market_sentiment_monthly": "market_sentiment_monthly",
+             "classify_headlines": "classified_headlines", "embed_headlines": "headline_embeddings",
+             "classify_ipo_headlines": "ipo_classified_headlines", "fear_index_monthly": "fear_index_monthly",
+             "sentiment_themes_monthly": "sentiment_themes_monthly", "ipo_sentiment_monthly": "ipo_sentiment_monthly",
+             "monthly_digest": "monthly_digest", "integrated_digest": "integrated_digest"}
 
 
 def refresh_marts(spark: SparkSession, root: str) -> DataFrame:
-    """Quality gate, staging, enrichment, marts and search index; nothing is written when a
-    check fails.
+    """Check the raw tables, then rebuild every mart and the search index.
 
-    Returns the written outputs, or -- when the gate fails -- the failed checks
-    with their failure counts and no output at all.
+    One row per mart with the rows it holds afterwards; all counts are NULL when a
+    failed check stopped the refresh before any mart was written.
     """
     t = warehouse(spark, root)
-    failed = checks.quality_report_of(t).filter(~F.col("passed"))
-    if failed.limit(1).count() > 0:
-        return failed.select(F.lit("stopped by quality gate").alias("step"),
-                             F.col("check_name").alias("output"),
-                             F.col("failures").alias("row_count"))
+    if gate(spark, root, t).limit(1).count():
+        return spark.createDataFrame([(name, None) for name in ALL_MARTS], "mart string, row_count long")
     outputs: list = []
-    _write_marts(spark, root, t, ALL_MARTS, outputs)
+    _write_marts(spark, root, t, DAILY_MARTS, outputs)
     _enrich(spark, root, t, outputs)
-    return _report(spark, outputs)
+    _summarize(spark, root, t, outputs)
+    mart = F.create_map(*[F.lit(x) for table, name in ((v, k) for k, v in ALL_MARTS.items()) for x in (table, name)])
+    return (_report(spark, outputs).select(mart[F.col("output")].alias("mart"), "row_count")
+            .where("mart is not null"))

@@ -3,8 +3,8 @@
 Each function reads the ``api_responses`` rows of one source and returns the
 rows its loader would append, with ``response_id``, ``fetched_at`` and a
 ``position`` inside the response so that a loader can pick the first copy of
-every key. Bodies are parsed with explicit schemas by ``from_json`` and
-``from_csv`` inside the JVM; malformed bodies yield no rows instead of errors.
+every key. Bodies are parsed with explicit schemas by ``from_json``
+inside the JVM; malformed bodies yield no rows instead of errors.
 """
 
 from __future__ import annotations
@@ -26,8 +26,20 @@ def of_source(responses: DataFrame, *sources: str) -> DataFrame:
 
 
 def is_json(body: Column) -> Column:
-    """True when the body is a JSON object or array."""
-    return F.json_object_keys(body).isNotNull() | F.json_array_length(body).isNotNull()
+    """True when the body is exactly one JSON value, with nothing after it."""
+    one = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    return F.coalesce(F.try_parse_json(body).isNotNull() & one, F.lit(False))
+
+
+def json_body() -> Column:
+    """The body where it is JSON; NULL where a lenient parser would read only part of it."""
+    return F.when(is_json(F.col("body")), F.col("body"))
+
+
+def _seconds(value: Column) -> Column:
+    """Epoch seconds that a date of years 1 to 9999 can hold; NULL for others."""
+    number = value.try_cast("long")
+    return F.when(number.between(-62135596800, 253402300799), number)
 
 
 def _date10(text: Column) -> Column:
@@ -49,7 +61,7 @@ def normalize_news_api(responses: DataFrame) -> DataFrame:
     without a url or with a time that is not ISO-8601 are skipped.
     """
     parsed = (of_source(responses, "newsapi")
-              .select("response_id", "fetched_at", F.from_json("body", NEWSAPI_SCHEMA).alias("j"))
+              .select("response_id", "fetched_at", F.from_json(json_body(), NEWSAPI_SCHEMA).alias("j"))
               .filter(F.col("j.status") == "ok"))
     items = parsed.select("response_id", "fetched_at",
                           F.posexplode("j.articles").alias("position", "a"))
@@ -72,7 +84,7 @@ ARCHIVE_SCHEMA = ("struct<articles:array<struct<url:string, title:string, seenda
 def normalize_archive_articles(responses: DataFrame) -> DataFrame:
     """News-archive articles with a url, a non-blank title and a valid seen time."""
     parsed = (of_source(responses, "gdelt")
-              .select("response_id", "fetched_at", F.from_json("body", ARCHIVE_SCHEMA).alias("j")))
+              .select("response_id", "fetched_at", F.from_json(json_body(), ARCHIVE_SCHEMA).alias("j")))
     items = parsed.select("response_id", "fetched_at",
                           F.posexplode("j.articles").alias("position", "a"))
     title = strip_whitespace(F.col("a.title"))
@@ -96,7 +108,7 @@ FORUM_ITEM_URL = "https://news.ycombinator.com/item?id="
 def normalize_forum_stories(responses: DataFrame) -> DataFrame:
     """Forum stories with a title and an integer time; a missing url links the discussion."""
     parsed = (of_source(responses, "hn")
-              .select("response_id", "fetched_at", F.from_json("body", FORUM_SCHEMA).alias("j")))
+              .select("response_id", "fetched_at", F.from_json(json_body(), FORUM_SCHEMA).alias("j")))
     items = parsed.select("response_id", "fetched_at",
                           F.posexplode("j.hits").alias("position", "h"))
     raw_url = F.col("h.url")
@@ -109,11 +121,11 @@ def normalize_forum_stories(responses: DataFrame) -> DataFrame:
         F.lit("Hacker News").alias("source_name"),
         F.coalesce(F.col("h.author"), F.lit("")).alias("author"), title.alias("title"),
         F.lit("").alias("description"), url.alias("url"),
-        F.when(epoch.rlike(r"^-?\d{1,18}$"), epoch_seconds_to_ntz(epoch.cast("long")))
+        epoch_seconds_to_ntz(_seconds(F.when(epoch.rlike(r"^-?\d+$"), epoch)))
         .alias("published_at"),
         title.alias("full_text"))
     return out.filter(F.col("title").isNotNull() & (F.col("title") != "")
-                      & F.col("published_at").isNotNull())
+                      & F.col("url").isNotNull() & F.col("published_at").isNotNull())
 
 
 # ----------------------------------------------------------------------- labour
@@ -130,7 +142,7 @@ def flatten_period_series(responses: DataFrame) -> DataFrame:
     ', ' ('' when none) for turnover rows and NULL for survey rows.
     """
     parsed = (of_source(responses, "bls")
-              .select("response_id", "fetched_at", F.from_json("body", LABOUR_SCHEMA).alias("j"))
+              .select("response_id", "fetched_at", F.from_json(json_body(), LABOUR_SCHEMA).alias("j"))
               .filter(F.col("j.status") == "REQUEST_SUCCEEDED"))
     series = parsed.select("response_id", "fetched_at",
                            F.posexplode("j.Results.series").alias("series_pos", "s"))
@@ -158,7 +170,7 @@ def flatten_dated_series(responses: DataFrame, source: str = "fred") -> DataFram
     """Dated observations; the series id is the request key, non-finite values are NULL."""
     parsed = (of_source(responses, source)
               .select("response_id", "fetched_at", F.col("request_key").alias("series_id"),
-                      F.from_json("body", DATED_SCHEMA).alias("j")))
+                      F.from_json(json_body(), DATED_SCHEMA).alias("j")))
     obs = parsed.select("response_id", "fetched_at", "series_id",
                         F.posexplode("j.observations").alias("position", "o"))
     return (obs.select("response_id", "fetched_at", "position", "series_id",
@@ -170,6 +182,8 @@ def flatten_dated_series(responses: DataFrame, source: str = "fred") -> DataFram
 # --------------------------------------------------------------------- postings
 
 SECTOR_NAMES = ["display_name", "sector", "sector_name"]
+# A line of CSV; line breaks inside double quotes belong to it.
+_CSV_RECORD = r'(?:[^"\r\n]++|"[^"]*+")++'
 # A comma outside double quotes: followed by an even number of quote characters.
 _CSV_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
@@ -177,7 +191,7 @@ _CSV_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 def _csv_fields(line: Column) -> Column:
     """Fields of one CSV line; surrounding double quotes removed and doubled quotes unescaped."""
     return F.transform(F.split(line, _CSV_SPLIT),
-                       lambda f: F.regexp_replace(F.regexp_replace(f, r'^\s*"(.*)"\s*$', "$1"),
+                       lambda f: F.regexp_replace(F.regexp_replace(f, r'(?s)^\s*"(.*)"\s*$', "$1"),
                                                   '""', '"'))
 
 
@@ -196,8 +210,8 @@ def postings_layout(responses: DataFrame) -> DataFrame:
     """
     files = of_source(responses, "postings_csv").select(
         "response_id", "fetched_at", "request_key",
-        F.split(F.coalesce(F.col("body"), F.lit("")), r"\r?\n").alias("lines"))
-    names = F.transform(_csv_fields(F.element_at("lines", 1)), lambda n: F.lower(F.trim(n)))
+        F.regexp_extract_all(F.coalesce(F.col("body"), F.lit("")), F.lit(_CSV_RECORD), F.lit(0)).alias("lines"))
+    names = F.transform(_csv_fields(F.try_element_at("lines", F.lit(1))), lambda n: F.lower(F.trim(n)))
     laid = files.withColumn("names", names)
     def is_index(n: Column) -> Column:
         return n.contains("index")
@@ -300,7 +314,7 @@ def decode_shared_table(responses: DataFrame) -> DataFrame:
     without a company are dropped.
     """
     parsed = (of_source(responses, "layoff_grid")
-              .select("response_id", "fetched_at", F.from_json("body", GRID_SCHEMA).alias("j")))
+              .select("response_id", "fetched_at", F.from_json(json_body(), GRID_SCHEMA).alias("j")))
     rows = parsed.select("response_id", "fetched_at", F.col("j.data.table.columns").alias("cols"),
                          F.posexplode("j.data.table.rows").alias("position", "r"))
     cells = F.col("r.cellValuesByColumnId")
@@ -308,7 +322,7 @@ def decode_shared_table(responses: DataFrame) -> DataFrame:
         _decode_cell(cells, F.col("cols"), name).alias(field) for name, field in GRID_FIELDS.items()])
     typed = decoded.select(
         "response_id", "fetched_at", "position", "company", "location_hq", "industry",
-        parse_number(F.col("laid_off_count")).cast("long").alias("laid_off_count"),
+        parse_number(F.col("laid_off_count")).try_cast("long").alias("laid_off_count"),
         parse_number(F.col("percentage")).alias("percentage"),
         _date10(F.col("laid_off_date")).alias("laid_off_date"), "stage",
         parse_number(F.col("funds_raised_m")).alias("funds_raised_m"), "country", "source_url")
@@ -327,7 +341,7 @@ def flatten_price_chart(responses: DataFrame) -> DataFrame:
     """Daily closes of the first chart result, pairing times and closes up to the shorter list."""
     parsed = (of_source(responses, "price_chart")
               .select("response_id", "fetched_at", F.col("request_key").alias("ticker"),
-                      F.try_element_at(F.from_json("body", CHART_SCHEMA)["chart"]["result"],
+                      F.try_element_at(F.from_json(json_body(), CHART_SCHEMA)["chart"]["result"],
                                        F.lit(1)).alias("r")))
     closes = F.try_element_at(F.col("r.indicators.quote"), F.lit(1))["close"]
     n = F.least(F.size("r.timestamp"), F.size(closes))
@@ -336,9 +350,10 @@ def flatten_price_chart(responses: DataFrame) -> DataFrame:
                           .alias("position", "ts"))
     close = F.try_element_at(F.col("closes"), F.col("position") + 1)
     return (pairs.select("response_id", "fetched_at", "position", "ticker",
-                         epoch_seconds_to_date(F.col("ts")).alias("observation_date"),
+                         epoch_seconds_to_date(_seconds(F.col("ts"))).alias("observation_date"),
                          close.alias("close_val"))
-                 .filter(F.col("close_val").isNotNull() & ~F.isnan("close_val")))
+                 .filter(F.col("close_val").isNotNull() & ~F.isnan("close_val")
+                         & F.col("observation_date").isNotNull()))
 
 
 # ---------------------------------------------------------------------- markets
@@ -360,7 +375,7 @@ def explode_market_outcomes(responses: DataFrame, keywords=MARKET_KEYWORDS) -> D
     parsed = (of_source(responses, "gamma")
               .select("response_id", "fetched_at",
                       F.col("fetched_at").cast("date").alias("snapshot_date"),
-                      F.from_json("body", MARKETS_SCHEMA).alias("markets")))
+                      F.from_json(json_body(), MARKETS_SCHEMA).alias("markets")))
     markets = parsed.select("response_id", "fetched_at", "snapshot_date",
                             F.posexplode("markets").alias("market_pos", "m"))
     outcomes = F.from_json(F.col("m.outcomes"), "array<string>")
