@@ -14,7 +14,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from tidemark.llm.tables import labelled_sample, map_batches
 from tidemark.llm.words import PUNCTUATION, mix, slices, split_words
