@@ -1,7 +1,6 @@
 """Operator edge cases on small frames built in the test."""
 
 import datetime as dt
-import math
 
 import pandas as pd
 import pytest
