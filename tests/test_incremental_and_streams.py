@@ -103,7 +103,7 @@ def test_streams_equal_batch_and_survive_restart(spark, root, stream, batch):
 
 def test_stream_fear_counts_equal_staged_counts(spark, root):
     got = jobs.stream_fear_counts(spark, root)
-    want = group_counts(stand_in_labels(st.staged_headlines_of(Tables(spark, root))))
+    want = group_counts(stand_in_labels(st.staged_texts_of(Tables(spark, root))))
     assert _same(got, want)
 
 

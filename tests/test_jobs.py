@@ -1,14 +1,15 @@
 """Loads, incremental tables, refreshes and search over whole tables."""
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tidemark.catalog import RAW_KEYS, Tables
 from tidemark.operators.incremental import IncrementalTable
-from tidemark.operators.search import bm25, build_index
+from tidemark.operators.search import bm25, build_index, closest, hybrid_search
 from tidemark.operators.textmodels import PandasBackend
-from tidemark.plans import enrich, loads, news, refresh
+from tidemark.plans import enrich, loads, marts, news, refresh, search
 
 
 @pytest.mark.parametrize("load", [
@@ -81,3 +82,67 @@ def test_spike_months_carry_their_themes(spark, root):
     rows = enrich.spike_month_themes(spark, root).collect()
     assert [r.month for r in rows] == sorted(spikes, reverse=True)
     assert all(r.theme_summary and len(r.theme_summary) <= 500 for r in rows)
+
+
+def test_first_build_loads_all_and_builds_all(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    rows = {(r.layer, r.table_name): r.row_count for r in refresh.first_build(spark, root).collect()}
+    assert {name for layer, name in rows if layer == "raw"} == set(RAW_KEYS)
+    assert {name for layer, name in rows if layer == "mart"} == set(refresh.ALL_MARTS)
+    assert None not in rows.values() and rows["raw", "headlines"] >= rows["mart", "classify_headlines"] > 0
+
+
+def test_headlines_name_a_company_only_as_a_whole(spark):
+    """Companies, layoffs and headlines are made up."""
+    events = spark.createDataFrame(
+        [("a", " Tidal+Co ", "2024-03-10", 5), ("a", "tidal+co", "2024-03-10", 7), ("b", "Tidal+Co", "2024-03-10", 1),
+         ("c", r"x\E.y", "2024-03-10", 2), ("d", "++", "2024-03-10", 3), ("e", "  ", "2024-03-10", 9)],
+        "layoff_id string, company string, laid_off_date string, laid_off_count long") \
+        .withColumn("laid_off_date", F.to_date("laid_off_date"))
+    heads = spark.createDataFrame(
+        [("1", "2024-03-03 00:00:00", "TIDAL+CO cuts jobs at Tidal+Co"), ("2", "2024-03-02 23:59:59", "tidal+co"),
+         ("3", "2024-03-10 00:00:00", "now (tidal+co)"), ("4", "2024-03-16 23:59:59", r"hit: X\E.Y"),
+         ("5", "2024-03-17 00:00:00", "tidal+co"), ("6", "2024-03-11 00:00:00", "tidal+cost, étidal+co and a ++ b")],
+        "article_id string, published_at string, full_text string") \
+        .withColumn("published_at", F.col("published_at").cast("timestamp_ntz"))
+    found = {r.company: (r.laid_off_count, r.headlines_before, r.headlines_after)
+             for r in news.coverage_of(events, heads).collect()}
+    assert found == {"tidal+co": (8, 1, 1), r"x\e.y": (2, 0, 1), "++": (3, 0, 1)}
+
+
+def test_revisions_come_from_the_latest_later_response(spark):
+    stored = spark.createDataFrame([("a", 1.0, 5), ("a", 9.0, 6), ("b", None, 5), ("c", 3.0, 5), ("d", 4.0, 5)],
+                                   "k string, value double, loaded_at int")
+    landed = spark.createDataFrame(
+        [("a", 2.0, 7, 1, 0), ("a", 3.0, 8, 1, 1), ("a", 4.0, 8, 2, 1), ("a", 5.0, 8, 2, 0), ("a", None, 9, 3, 0),
+         ("b", 6.0, 6, 1, 0), ("c", 8.0, 5, 1, 0), ("d", 4.0, 9, 1, 0), ("z", 1.0, 9, 1, 0)],
+        "k string, value double, fetched_at int, response_id int, position int")
+    found = loads.revisions(stored, landed, ["k"], "value", ["position"]).collect()
+    assert sorted(map(tuple, found)) == [("a", 1.0, 5.0, 8), ("b", None, 6.0, 6)]
+
+
+def test_close_documents_are_found_without_a_shared_word(spark):
+    rng = np.random.default_rng(3)
+    vectors, asked = rng.standard_normal((400, 6)), rng.standard_normal((3, 6))
+    docs = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id int, embedding array<float>")
+    queries = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(asked)], "query_id int, embedding array<float>")
+    want = {(q, int(i)) for q in range(3) for i in np.argsort(-vectors @ asked[q])[:5]}
+    assert set(map(tuple, closest(docs.repartition(4), queries, "id", 5).collect())) == want
+    none = spark.createDataFrame([], "query_id int, id int, bm25_score double, has_all boolean")
+    top = hybrid_search(none, docs, queries, "id", 5).collect()
+    assert {(r.query_id, r.id) for r in top} == want and {r["rank"] for r in top} == set(range(1, 6))
+
+
+def test_searches_keep_to_their_filters(spark, data_dir):
+    rows = search.filtered_search(spark, f"{data_dir}/sf0.001").toPandas()
+    assert all(sorted(part["rank"]) == list(range(1, len(part) + 1)) for _, part in rows.groupby("request_id"))
+    assert not rows.duplicated(["request_id", "article_id"]).any() and rows["rank"].max() <= 20
+    by = {i: part for i, part in rows.groupby("request_id")}
+    assert set(by[1].category) <= {"layoff", "ai_fear"} and set(by[2].source_name) == {"Hacker News"}
+    assert "Hacker News" not in set(by[3].source_name) and by[3].published_at.between("2023-01-01", "2024-01-01").all()
+
+
+def test_counting_headlines_reads_no_long_columns(spark, root, capsys):
+    marts.digest_facts(spark, root).explain("formatted")
+    scans = [line for line in capsys.readouterr().out.splitlines() if "ReadSchema" in line and "article_id" in line]
+    assert scans and not any(name in scan for scan in scans for name in ("description", "url", "author"))

@@ -41,6 +41,7 @@ MORE = [
     (news.fear_layoff_correlation, news.FEAR_LAYOFF_CORRELATION_SQL),
     (news.layoff_series_correlation, news.LAYOFF_SERIES_CORRELATION_SQL),
     (news.yearly_picture, news.YEARLY_PICTURE_SQL),
+    (news.layoff_news_coverage, news.LAYOFF_NEWS_COVERAGE_SQL),
     (layoffs.weekly_layoff_totals, layoffs.WEEKLY_LAYOFF_TOTALS_SQL),
     (layoffs.monthly_tech_layoffs, layoffs.MONTHLY_TECH_LAYOFFS_SQL),
     (layoffs.top_layoff_industries, layoffs.TOP_LAYOFF_INDUSTRIES_SQL),

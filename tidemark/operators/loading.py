@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..catalog import with_loaded_at
+from ..session import ensure_checkpoint_dir
 from .relational import first_per_key, unseen_rows
 
 
@@ -22,9 +23,12 @@ def insert_if_absent(candidates: DataFrame, target: DataFrame, keys: Sequence[st
 
     Keys already present are never updated, so a revised value in a later
     response changes nothing and re-running over the same inputs plus the
-    appended rows adds nothing.
+    appended rows adds nothing. The first copies are checkpointed, because both the
+    search for their keys in ``target`` and the result need them, and deriving
+    candidates means parsing every response.
     """
-    return unseen_rows(first_copies(candidates, keys, order), target, keys, prune_target=True)
+    ensure_checkpoint_dir(candidates.sparkSession)
+    return unseen_rows(first_copies(candidates, keys, order).checkpoint(), target, keys, prune_target=True)
 
 
 def append_rows(rows: DataFrame, path: str, columns: Sequence[str], loaded_at=None) -> None:

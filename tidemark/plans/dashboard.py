@@ -135,7 +135,7 @@ def listing_headlines(staged: DataFrame) -> DataFrame:
 
 def latest_headlines_by_company(spark: SparkSession, root: str) -> DataFrame:
     """The ten newest listing-related headlines overall and for each watched company."""
-    tagged = listing_headlines(st.staged_headlines_of(Tables(spark, root)))
+    tagged = listing_headlines(st.staged_texts_of(Tables(spark, root)))
     views = F.when(F.col("target_company").isin(WATCHED_COMPANIES),
                    F.array(F.lit("All"), F.col("target_company"))).otherwise(F.array(F.lit("All")))
     w = Window.partitionBy("view").orderBy(F.col("published_at").desc(), F.col("article_id").asc())
@@ -169,9 +169,9 @@ PRESS_2023_FILTER = {"@and": [{"@not": {"@eq": {"source_name": "Hacker News"}}},
 
 def search_filter_candidates(spark: SparkSession, root: str) -> DataFrame:
     """Staged headlines passing a nested attribute filter (press, during 2023)."""
-    staged = st.staged_headlines_of(Tables(spark, root))
+    staged = st.staged_texts_of(Tables(spark, root))
     cond = attribute_filter(PRESS_2023_FILTER, {"published_at": "timestamp"})
-    return staged.filter(cond).select("article_id", "source_name", "published_at", "full_text")
+    return staged.filter(cond)
 
 
 SEARCH_FILTER_CANDIDATES_SQL = with_views({"s": st.STAGED_HEADLINES_VIEW_SQL}, """

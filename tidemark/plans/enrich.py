@@ -42,8 +42,7 @@ def _store(spark: SparkSession, root: str, name: str, tables: Tables | None = No
 
 def classified_of(spark: SparkSession, root: str, backend=DEFAULT_BACKEND,
                   tables: Tables | None = None) -> DataFrame:
-    staged = st.staged_headlines_of(tables or Tables(spark, root)).select(
-        "article_id", "source_name", "published_at", "full_text")
+    staged = st.staged_texts_of(tables or Tables(spark, root))
     return incremental_enrich(
         spark, staged, _store(spark, root, "classified_headlines", tables, backend), ["article_id"],
         lambda df: backend.label_jobs(df).select(*CLASSIFIED_COLUMNS))
@@ -56,7 +55,7 @@ def classify_headlines(spark: SparkSession, root: str) -> DataFrame:
 
 def ipo_classified_of(spark: SparkSession, root: str, backend=DEFAULT_BACKEND,
                       tables: Tables | None = None) -> DataFrame:
-    tagged = listing_headlines(st.staged_headlines_of(tables or Tables(spark, root))).select(
+    tagged = listing_headlines(st.staged_texts_of(tables or Tables(spark, root))).select(
         "article_id", "source_name", "published_at", "full_text", "target_company")
     return incremental_enrich(
         spark, tagged, _store(spark, root, "ipo_classified_headlines", tables, backend), ["article_id"],

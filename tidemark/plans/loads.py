@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..catalog import RAW_SCHEMAS, Tables
 from ..functions.times import wall_clock
 from ..operators.loading import append_rows, insert_if_absent
-from ..operators.relational import union_feeds
+from ..operators.relational import first_per_key, union_feeds
 from ..session import store_for
 from ..sources import payloads as pl
 from .staged import HEADLINE_COLUMNS
@@ -236,6 +236,44 @@ def loaded(spark: SparkSession, root: str, *names: str) -> Tables:
     return t
 
 
+def revisions(stored: DataFrame, landed: DataFrame, keys: list[str], value: str, place: list[str]) -> DataFrame:
+    """Stored values that a later response gives differently: keys, stored_value, revised_value, revised_at.
+
+    A key's stored value is that of its first load. Of the values fetched after it, the
+    latest counts; ``place`` orders values within one response.
+    """
+    first = first_per_key(stored.select(*keys, F.col(value).alias("stored_value"), "loaded_at"), keys,
+                          [F.col("loaded_at").asc(), F.col("stored_value").desc_nulls_last()])
+    later = (landed.select(*keys, F.col(value).alias("revised_value"), "fetched_at", "response_id",
+                           *[F.col(c).alias(f"_{c}") for c in place])
+             .where("revised_value is not null").join(first, keys).where("fetched_at > loaded_at"))
+    latest = first_per_key(later, keys, [F.col("fetched_at").desc(), F.col("response_id").desc(),
+                                         *[F.col(f"_{c}").asc() for c in place]])
+    return (latest.where("not (revised_value <=> stored_value)")
+            .select(*keys, "stored_value", "revised_value", F.col("fetched_at").alias("revised_at")))
+
+
+def revised_observations(spark: SparkSession, root: str) -> DataFrame:
+    """Stored observations that are outdated, because loads add keys but never update them."""
+    t = Tables(spark, root)
+    responses = t("api_responses")
+    labour = pl.flatten_period_series(responses)
+    dated = ["series_id", "observation_date"]
+    parts = {
+        **{name: revisions(t(name), labour.where(F.col("target") == name), ["series_id", "year", "period"], "value",
+                           ["series_pos", "position"]) for name in ("turnover_obs", "survey_obs")},
+        "econ_obs": revisions(t("econ_obs"), pl.flatten_dated_series(responses), dated, "value", ["position"]),
+        "postings_obs": revisions(t("postings_obs"), pl.normalize_index_csv(responses), dated, "value", ["value"]),
+        "price_obs": revisions(t("price_obs"), pl.flatten_price_chart(responses), ["ticker", "observation_date"],
+                               "close_val", ["position"]),
+    }
+    return union_feeds(*[
+        part.select(F.lit(name).alias("table_name"), F.col(part.columns[0]).alias("series_id"),
+                    (F.concat_ws("-", "year", "period") if "period" in part.columns
+                     else F.col("observation_date").cast("string")).alias("period_key"),
+                    "stored_value", "revised_value", "revised_at") for name, part in parts.items()])
+
+
 PENDING_BACKFILL_WINDOWS_SQL = """
 WITH q AS (SELECT DISTINCT source, request_key FROM api_responses WHERE source IN ('gdelt', 'hn')),
 m AS (SELECT generate_series AS m FROM generate_series(TIMESTAMP '2020-01-01', TIMESTAMP '2026-06-01',

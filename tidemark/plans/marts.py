@@ -336,7 +336,7 @@ def headline_counts_of(staged: DataFrame) -> DataFrame:
 def digest_facts_of(t: Tables) -> DataFrame:
     return (econ_spine_of(t)
             .join(total_layoffs_of(t, "total_layoffs_k"), "month", "left")
-            .join(headline_counts_of(st.staged_headlines_of(t)), "month", "left")
+            .join(headline_counts_of(st.staged_texts_of(t)), "month", "left")
             .select("month", "unemployment_rate", "nonfarm_payroll_k", "total_layoffs_k",
                     "headline_count"))
 
@@ -375,7 +375,7 @@ def integrated_facts_of(t: Tables) -> DataFrame:
                .agg(F.sum("laid_off_count").alias("fyi_tech_layoffs")))
     stocks = ticker_columns(stock_performance_of(t),
                             {"QQQ": "qqq", "MSFT": "msft", "GOOGL": "googl"}, "_close", "_return")
-    ipo = (st.staged_headlines_of(t).filter(contains_any("full_text", IPO_TERMS))
+    ipo = (st.staged_texts_of(t).filter(contains_any("full_text", IPO_TERMS))
            .groupBy(month_of(F.col("published_at")).alias("month"))
            .agg(F.count(F.lit(1)).alias("ipo_headline_count")))
     cat = F.col("market_category")

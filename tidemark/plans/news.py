@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..catalog import Tables
-from ..functions.text import contains_any, contains_word
+from ..functions.text import contains_any, contains_word, tokens
 from ..functions.times import month_of
 from ..operators.aggregates import pearson, weighted_share_rollup
 from ..operators.timeseries import detect_spikes
@@ -44,7 +44,7 @@ def group_counts(labelled: DataFrame) -> DataFrame:
 
 
 def overall_fear_share_of(t: Tables) -> DataFrame:
-    counts = group_counts(stand_in_labels(st.staged_headlines_of(t)))
+    counts = group_counts(stand_in_labels(st.staged_texts_of(t)))
     out = weighted_share_rollup(counts, ["month"], ["fear_headline_count", "ai_causal_count"],
                                 "headline_count", {"fear_share_pct": "fear_headline_count",
                                                    "ai_causal_share_pct": "ai_causal_count"})
@@ -215,7 +215,7 @@ def fear_spikes_by_source_group(spark: SparkSession, root: str) -> DataFrame:
     The trailing baseline window is partitioned by source group, so each
     group's months are ordered on their own.
     """
-    counts = group_counts(stand_in_labels(st.staged_headlines_of(Tables(spark, root))))
+    counts = group_counts(stand_in_labels(st.staged_texts_of(Tables(spark, root))))
     shares = counts.withColumn("fear_share_pct", F.col("fear_headline_count") * F.lit(100.0)
                                / F.col("headline_count"))
     spikes = detect_spikes(shares, "fear_share_pct", "headline_count", by=["source_group"],
@@ -235,3 +235,52 @@ FROM (SELECT *, CASE WHEN count(fear_share_pct) OVER w >= 4 THEN avg(fear_share_
       FROM (SELECT *, fear_headline_count * 100.0 / headline_count AS fear_share_pct FROM g)
       WINDOW w AS (PARTITION BY source_group ORDER BY month ROWS BETWEEN 6 PRECEDING AND 1 PRECEDING))
 """)
+
+
+def coverage_of(layoffs: DataFrame, headlines: DataFrame, days: int = 7) -> DataFrame:
+    """Headlines that name a company in the days before and after each of its layoffs.
+
+    A headline that names a company holds all of the company's words, so the two meet by
+    day and by the company's longest word; only those few pairs are compared in full.
+    """
+    company = F.trim(F.lower("company"))
+    events = (layoffs.select(company.alias("company"), "laid_off_date", "layoff_id", "laid_off_count")
+              .where("company <> ''").groupBy("company", "laid_off_date", "layoff_id")
+              .agg(F.max("laid_off_count").alias("n"))
+              .groupBy("company", "laid_off_date").agg(F.sum("n").alias("laid_off_count")))
+    # Names without a letter or digit have no word; every headline holds the empty one for them.
+    longest = F.reduce(tokens("company"), F.lit(""), lambda a, b: F.when(F.length(b) > F.length(a), b).otherwise(a))
+    watched = events.select("company", "laid_off_date", longest.alias("word"), F.explode(F.sequence(
+        F.date_sub("laid_off_date", days), F.date_add("laid_off_date", days - 1))).alias("day"))
+    words = headlines.select("article_id", F.to_date("published_at").alias("day"),
+                             F.explode(F.array_union(tokens("full_text"), F.array(F.lit("")))).alias("word"))
+    pairs = words.join(watched, ["day", "word"]).select("article_id", "company", "laid_off_date", "day")
+    literal = F.concat(F.lit(r"\Q"), F.replace("company", F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
+    named = pairs.join(headlines.select("article_id", "full_text"), "article_id").where(
+        F.regexp_like(F.lower("full_text"), F.concat(F.lit(r"(^|[^\p{L}\p{Nd}])"), literal, F.lit(r"($|[^\p{L}\p{Nd}])"))))
+    before = F.col("day") < F.col("laid_off_date")
+    counts = named.groupBy("company", "laid_off_date").agg(
+        F.count_if(before).alias("headlines_before"), F.count_if(~before).alias("headlines_after"))
+    return (events.join(counts, ["company", "laid_off_date"], "left")
+            .fillna(0, ["headlines_before", "headlines_after"]))
+
+
+def layoff_news_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """How many headlines named a company in the week before and the week after each layoff."""
+    t = Tables(spark, root)
+    return coverage_of(st.layoffs_clean_of(t), st.staged_texts_of(t))
+
+
+LAYOFF_NEWS_COVERAGE_SQL = with_views({
+    "s": st.STAGED_HEADLINES_VIEW_SQL,
+    "l": st.LAYOFFS_CLEAN_SQL,
+    "e": """SELECT company, laid_off_date, CAST(sum(n) AS BIGINT) AS laid_off_count
+            FROM (SELECT trim(lower(company), ' ') AS company, laid_off_date, layoff_id, max(laid_off_count) AS n
+                  FROM l GROUP BY ALL) WHERE company <> '' GROUP BY ALL""",
+}, r"""SELECT company, laid_off_date, laid_off_count,
+  count(*) FILTER (published_at < laid_off_date) AS headlines_before,
+  count(*) FILTER (published_at >= laid_off_date) AS headlines_after
+FROM e LEFT JOIN s ON published_at >= laid_off_date - INTERVAL 7 DAY AND published_at < laid_off_date + INTERVAL 7 DAY
+  AND contains(lower(full_text), company)
+  AND regexp_matches(lower(full_text), '(^|[^\p{L}\p{Nd}])' || regexp_escape(company) || '($|[^\p{L}\p{Nd}])')
+GROUP BY ALL""")

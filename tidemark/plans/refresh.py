@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..catalog import Tables, path_exists
+from ..catalog import RAW_KEYS, Tables, path_exists
 from ..operators.incremental import IncrementalTable, write_version
 from ..operators.textmodels import DEFAULT_BACKEND
 from ..session import store_for
@@ -32,13 +32,9 @@ def warehouse(spark: SparkSession, root: str) -> Tables:
     return Tables(spark, root, appended_root=f"{base}/raw", store=base)
 
 
-def _mart_path(spark: SparkSession, root: str, name: str) -> str:
-    return f"{_base(spark, root)}/marts/{name}"
-
-
-def _write_mart(spark: SparkSession, root: str, name: str, df: DataFrame) -> str:
+def _write_mart(t: Tables, name: str, df: DataFrame) -> str:
     """Publish a rebuilt mart as its next version; returns the version's folder."""
-    return write_version(df, _mart_path(spark, root, name))
+    return write_version(df, f"{t.store}/marts/{name}")
 
 
 def _report(spark: SparkSession, outputs: list[tuple[str, str, str]]) -> DataFrame:
@@ -57,21 +53,24 @@ def _load(t: Tables, tables: list[str], outputs: list, rows: dict | None = None)
             outputs.append(("load", name, t.appended_path(name)))
 
 
-def _write_marts(spark, root, t: Tables, builders: dict[str, Callable[[Tables], DataFrame]],
-                 outputs: list) -> None:
+def _write_marts(t: Tables, builders: dict[str, Callable[[Tables], DataFrame]], outputs: list) -> None:
     for name, build in builders.items():
-        outputs.append(("mart", name, _write_mart(spark, root, name, build(t))))
+        outputs.append(("mart", name, _write_mart(t, name, build(t))))
+
+
+def _checked(t: Tables) -> DataFrame:
+    """Run every raw-table check and keep the report with the marts."""
+    return t.spark.read.parquet(write_version(checks.quality_report_of(t), f"{t.store}/checks"))
 
 
-def gate(spark: SparkSession, root: str, t: Tables) -> DataFrame:
+def gate(t: Tables) -> DataFrame:
     """Run every raw-table check, keep the report, and return the failures that stop a refresh.
 
     A NULL in a required column or an empty turnover table stops it. Keys held by more
     than one row are listed in the report only: raw tables may hold replayed loads, and
     every mart reads the first load of a key.
     """
-    report = spark.read.parquet(write_version(checks.quality_report_of(t), f"{_base(spark, root)}/checks"))
-    return report.filter(~F.col("passed") & ~F.col("check_name").startswith("unique:"))
+    return _checked(t).filter(~F.col("passed") & ~F.col("check_name").startswith("unique:"))
 
 
 def _stopped(failed: DataFrame) -> DataFrame:
@@ -97,7 +96,7 @@ def _enrich(spark, root, t: Tables, outputs: list, backend=DEFAULT_BACKEND) -> N
     index = search.build_search_index_of(spark, root, backend, t, classified=classified)
     for name in ("classified_headlines", "ipo_classified_headlines", "headline_embeddings"):
         outputs.append(("enrich", name, IncrementalTable(spark, f"{store}/{name}").current_path()))
-    _write_marts(spark, root, t, {"fear_index_monthly": lambda _: enrich.fear_index_of(classified)}, outputs)
+    _write_marts(t, {"fear_index_monthly": lambda _: enrich.fear_index_of(classified)}, outputs)
     outputs.append(("index", "search_index", search.index_parts(index)["documents"]))
 
 
@@ -107,10 +106,10 @@ def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
     t = warehouse(spark, root)
     outputs: list = []
     _load(t, DAILY_LOADS, outputs)
-    failed = gate(spark, root, t)
+    failed = gate(t)
     if failed.limit(1).count():
         return _stopped(failed)
-    _write_marts(spark, root, t, DAILY_MARTS, outputs)
+    _write_marts(t, DAILY_MARTS, outputs)
     _enrich(spark, root, t, outputs)
     return _report(spark, outputs)
 
@@ -146,10 +145,10 @@ def monthly_econ_digest_refresh(spark: SparkSession, root: str) -> DataFrame:
     monthly = responses.filter((F.col("source") == "fred") & (F.col("request_key") != "ICSA"))
     _load(t, ["turnover_obs", "survey_obs"], outputs, {"turnover_obs": labour, "survey_obs": labour})
     _load(t, ["econ_obs"], outputs, {"econ_obs": loads.new_econ_rows(monthly, t("econ_obs"))})
-    failed = gate(spark, root, t)
+    failed = gate(t)
     if failed.limit(1).count():
         return _stopped(failed)
-    _write_marts(spark, root, t, MONTHLY_MARTS, outputs)
+    _write_marts(t, MONTHLY_MARTS, outputs)
     _summarize(spark, root, t, outputs)
     return _report(spark, outputs)
 
@@ -158,7 +157,7 @@ def _summarize(spark: SparkSession, root: str, t: Tables, outputs: list) -> None
     """Rebuild the theme summaries and both digests from the current labels."""
     classified = enrich.classified_of(spark, root, DEFAULT_BACKEND, t)
     ipo = enrich.ipo_classified_of(spark, root, DEFAULT_BACKEND, t)
-    _write_marts(spark, root, t, {
+    _write_marts(t, {
         "sentiment_themes_monthly": lambda tb: enrich.sentiment_themes_of(classified),
         "ipo_sentiment_monthly": lambda tb: enrich.ipo_sentiment_of(ipo),
         "monthly_digest": lambda tb: enrich.monthly_digest_of(
@@ -184,12 +183,45 @@ def refresh_marts(spark: SparkSession, root: str) -> DataFrame:
     failed check stopped the refresh before any mart was written.
     """
     t = warehouse(spark, root)
-    if gate(spark, root, t).limit(1).count():
+    if gate(t).limit(1).count():
         return spark.createDataFrame([(name, None) for name in ALL_MARTS], "mart string, row_count long")
+    return _all_marts(spark, root, t)
+
+
+def _all_marts(spark: SparkSession, root: str, t: Tables) -> DataFrame:
     outputs: list = []
-    _write_marts(spark, root, t, DAILY_MARTS, outputs)
+    _write_marts(t, DAILY_MARTS, outputs)
     _enrich(spark, root, t, outputs)
     _summarize(spark, root, t, outputs)
     mart = F.create_map(*[F.lit(x) for table, name in ((v, k) for k, v in ALL_MARTS.items()) for x in (table, name)])
     return (_report(spark, outputs).select(mart[F.col("output")].alias("mart"), "row_count")
             .where("mart is not null"))
+
+
+class _LandedResponses(Tables):
+    """Raw tables as they are before the first load: only API responses have landed."""
+
+    def landed(self, name: str) -> DataFrame:
+        return super().landed(name) if name == "api_responses" else self.empty(name)
+
+
+def first_build(spark: SparkSession, root: str) -> DataFrame:
+    """Set a warehouse up from landed responses alone: load, check, then build every mart and the index.
+
+    One row per raw table and mart with the rows it holds. No load can repeat a key here, so
+    any failed check stops the build, and the marts' counts are NULL. A second run appends
+    and labels nothing.
+    """
+    base = f"{store_for(spark, root)}/first-build"
+    t = _LandedResponses(spark, root, appended_root=f"{base}/raw", store=base)
+    for name in RAW_KEYS:
+        loads.run_load(t, name)
+    raw = reduce(DataFrame.unionByName, [
+        t(name).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit("raw").alias("layer"),
+                                                                F.lit(name).alias("table_name"), "row_count")
+        for name in RAW_KEYS])
+    if _checked(t).filter(~F.col("passed")).limit(1).count():
+        built = spark.createDataFrame([(name, None) for name in ALL_MARTS], "mart string, row_count long")
+    else:
+        built = _all_marts(spark, root, t)
+    return raw.unionByName(built.select(F.lit("mart").alias("layer"), F.col("mart").alias("table_name"), "row_count"))

@@ -12,29 +12,33 @@ from ..operators.relational import (fill_defaults, first_per_key, since, since_t
 HEADLINE_COLUMNS = ["article_id", "source_name", "author", "title", "description", "url",
                     "published_at", "full_text", "loaded_at"]
 
-# First load wins; the remaining keys only make the choice total.
-def first_load_order() -> list:
-    return [F.col(c).asc_nulls_last() for c in ("loaded_at", "full_text", "title", "published_at",
-                                                "url", "source_name", "author", "description")]
-_FIRST_LOAD_SQL = ("loaded_at, full_text NULLS LAST, title NULLS LAST, published_at NULLS LAST, "
-                   "url NULLS LAST, source_name NULLS LAST, author NULLS LAST, description NULLS LAST")
+# The first load wins, then the smallest text, title and publish time; the rest only makes the choice total.
+FIRST_LOAD = ["loaded_at", "full_text", "title", "published_at", "source_name", "url", "author", "description"]
+_FIRST_LOAD_SQL = ", ".join(f"{c} NULLS LAST" for c in FIRST_LOAD)
+
+# What labels, counts and searches need of a headline. Rows that tie in these columns are
+# interchangeable there, so the long ones (url, author, description) are not even read.
+TEXT_COLUMNS = ["article_id", "source_name", "published_at", "full_text"]
 
 STAGE_START = "2020-01-01"
 
 
-def first_loads(headlines: DataFrame) -> DataFrame:
-    """One row per article: its first load."""
-    return first_per_key(headlines.select(*HEADLINE_COLUMNS), ["article_id"], first_load_order())
+def first_loads(headlines: DataFrame, columns: list[str] = HEADLINE_COLUMNS) -> DataFrame:
+    """One row per article with the given columns: its first load."""
+    order = [F.col(c).asc_nulls_last() for c in FIRST_LOAD if c in columns or c in FIRST_LOAD[:4]]
+    return first_per_key(headlines, ["article_id"], order).select(*columns)
 
 
-def stage_headlines(headlines: DataFrame, start: str = STAGE_START) -> DataFrame:
+def stage_headlines(headlines: DataFrame, start: str = STAGE_START,
+                    columns: list[str] = HEADLINE_COLUMNS) -> DataFrame:
     """Headlines with text published from ``start``, one (the first load) per article."""
     kept = headlines.filter(F.col("full_text").isNotNull() & since_ts("published_at", start))
-    return first_loads(kept)
+    return first_loads(kept, columns)
 
 
-def staged_headlines_of(t: Tables) -> DataFrame:
-    return stage_headlines(t("headlines"))
+def staged_texts_of(t: Tables) -> DataFrame:
+    """Id, source, publish time and text of the staged headlines."""
+    return stage_headlines(t("headlines"), columns=TEXT_COLUMNS)
 
 
 def dedupe_headlines(spark: SparkSession, root: str) -> DataFrame:
@@ -51,7 +55,7 @@ FROM (SELECT *, row_number() OVER (PARTITION BY article_id ORDER BY {_FIRST_LOAD
 
 def staged_headlines(spark: SparkSession, root: str) -> DataFrame:
     """Headlines ready for enrichment: one per article, with text, from 2020 onward."""
-    return staged_headlines_of(Tables(spark, root))
+    return stage_headlines(Tables(spark, root)("headlines"))
 
 
 STAGED_HEADLINES_VIEW_SQL = f"""

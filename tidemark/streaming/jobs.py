@@ -83,9 +83,8 @@ def stream_headline_refresh(spark: SparkSession, root: str, backend=DEFAULT_BACK
     classified = f"{store_for(spark, root)}/streams/headlines/classified"
 
     def label(appended: DataFrame) -> None:
-        fresh = st.stage_headlines(appended)
-        incremental_enrich(spark, fresh.select("article_id", "source_name", "published_at",
-                                               "full_text"), classified, ["article_id"],
+        fresh = st.stage_headlines(appended, columns=st.TEXT_COLUMNS)
+        incremental_enrich(spark, fresh, classified, ["article_id"],
                            lambda df: backend.label_jobs(df).select(*CLASSIFIED_COLUMNS))
 
     return stream_load(spark, root, "headlines", loads.NEWS_SOURCES, loads.new_headlines,
@@ -135,27 +134,23 @@ def stream_weekly_layoffs(spark: SparkSession, root: str) -> DataFrame:
 def stream_fear_counts(spark: SparkSession, root: str) -> DataFrame:
     """Monthly headline and stand-in fear counts per source group, each article counted once.
 
-    The stream keeps, per article, its earliest-loaded staged copy in
-    checkpointed state; each micro-batch publishes the articles whose chosen
-    copy changed, and the counts come from the latest copy of every article.
+    The stream keeps, per article, the month, source group and labels of its
+    earliest-loaded staged copy in checkpointed state, beside the columns that
+    decide which copy is earliest. Each micro-batch publishes the articles whose
+    chosen copy changed, and the counts come from the latest copy of every article.
     """
     base = f"{store_for(spark, root)}/streams/fear_counts"
-    heads = read_stream(spark, root, "headlines").filter(
-        F.col("full_text").isNotNull() & since_ts("published_at", st.STAGE_START))
-    order = F.struct(F.col("loaded_at"), F.col("full_text"), F.col("title"),
-                     F.col("published_at"), F.col("url"),
-                     F.col("source_name").isNull(), F.col("source_name"),
-                     F.col("author").isNull(), F.col("author"),
-                     F.col("description").isNull(), F.col("description"))
-    best = heads.groupBy("article_id").agg(
-        F.min_by(F.struct("published_at", "full_text", "source_name"), order).alias("b"))
+    heads = stand_in_labels(read_stream(spark, root, "headlines").filter(
+        F.col("full_text").isNotNull() & since_ts("published_at", st.STAGE_START)))
+    order = F.struct("loaded_at", "full_text", "title", "published_at",
+                     F.col("source_name").isNull(), "source_name")
+    facts = F.struct(month_of(F.col("published_at")).alias("month"),
+                     source_group(F.col("source_name")).alias("source_group"), "is_fear", "is_ai_causal")
+    best = heads.groupBy("article_id").agg(F.min_by(facts, order).alias("b"))
     log = _publish_updates(spark, best, base)
-    current = _read_or_empty(spark, log, "article_id string, "
-                             "b struct<published_at:timestamp_ntz,full_text:string,source_name:string>, "
-                             "batch_id bigint")
-    chosen = stand_in_labels(_latest(current, ["article_id"]).select("article_id", "b.*"))
-    return (chosen.groupBy(month_of(F.col("published_at")).alias("month"),
-                           source_group(F.col("source_name")).alias("source_group"))
+    current = _read_or_empty(spark, log, "article_id string, b struct<month:date,source_group:string,"
+                             "is_fear:boolean,is_ai_causal:boolean>, batch_id bigint")
+    return (_latest(current, ["article_id"]).select("b.*").groupBy("month", "source_group")
                   .agg(F.count(F.lit(1)).alias("headline_count"),
                        F.count_if("is_fear").alias("fear_headline_count"),
                        F.count_if("is_ai_causal").alias("ai_causal_count")))
