@@ -8,7 +8,6 @@ stages the documents are written as Parquet, so a run can go on from the last ta
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidemark.llm import decontaminate, jobs, mixing, near_dedup
 from tidemark.llm.tables import broadcast_if_small, written
@@ -25,8 +24,16 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, that with the smallest doc_id, of each group of near copies."""
-    return _only(docs, near_dedup.near_duplicates(docs).where("not kept"), "left_anti")
+    """Keep one document, that with the smallest doc_id, of each group of near copies.
+
+    Of rows that repeat both doc_id and text one stays as well.
+    """
+    found = written(near_dedup.near_duplicates(docs), "groups")
+    kept = _only(docs, found.where("not kept"), "left_anti")
+    repeated = written(found.where("kept and doc_id is not null").groupBy("doc_id").count().where("count > 1"), "repeated")
+    if repeated.isEmpty():
+        return kept
+    return _only(kept, repeated, "left_anti").union(_only(kept, repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,9 +43,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources have their target weights; one row per copy."""
-    copies = mixing.mix_sources(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("__copies"))
-    return (docs.join(copies, "doc_id")
-            .withColumn("__copy", F.explode(F.sequence(F.lit(1), "__copies"))).select(docs.columns))
+    return mixing.mixed_documents(docs)
 
 
 def store_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

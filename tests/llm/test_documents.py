@@ -121,6 +121,20 @@ def test_mix_meets_its_targets(spark):
     assert found.copies.between(0, 2).all() and (by.taken - by.target).abs().max() <= 8
 
 
+def test_mixed_documents_are_the_counted_copies(docs):
+    copies = Counter()
+    for r in mixing.mix_sources(docs).collect():
+        copies[r.doc_id, r.source] += r.copies
+    mixed = mixing.mixed_documents(docs)
+    assert mixed.columns == docs.columns
+    assert Counter((r.doc_id, r.source) for r in mixed.collect()) == +copies
+
+
+def test_one_of_repeated_rows_stays(spark, docs, rows):
+    kept = [r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert rows[-1][0] in kept and len(kept) == len(set(kept)) < len({r[0] for r in rows})
+
+
 def test_quality_counts(spark, docs, rows):
     found = {r.doc_id: r for r in quality.score_quality(docs, docs.where("doc_id > 60")).collect()}
     for doc_id, text, *_ in rows:

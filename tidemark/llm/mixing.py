@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.tables import written
@@ -43,6 +43,22 @@ def source_targets(sizes: DataFrame, weights: list[float], share: float, most: f
                         .otherwise(F.try_divide(spare * F.col("weight"), open_weight)).alias("target"))
 
 
+def _sizes(docs: DataFrame, seed: int) -> DataFrame:
+    """Source, id, size in words and seeded hash of every document."""
+    return written(docs.select("doc_id", "source",
+                               F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+                               _hash(seed).alias("hash")), "mix-sizes")
+
+
+def _hash(seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), "doc_id")
+
+
+def _copies() -> Column:
+    """Copies of a document with ``hash`` under its source's ``whole`` and ``limit``."""
+    return F.col("whole") + (F.shiftrightunsigned("hash", 64 - BUCKET_BITS * LEVELS) < F.col("limit")).cast("int")
+
+
 def mix_sources(docs: DataFrame, weights: list[float] = (5, 2, 1), share: float = 1.5,
                 most: float = 2.0, seed: int = 29) -> DataFrame:
     """Per document: how many ``copies`` of it the mix takes, with its size and its source's target.
@@ -61,9 +77,25 @@ def mix_sources(docs: DataFrame, weights: list[float] = (5, 2, 1), share: float
 
     Returns doc_id, source, size, source_size, target, copies.
     """
-    sized = written(docs.select("doc_id", "source",
-                                F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-                                F.xxhash64(F.lit(seed), "doc_id").alias("hash")), "mix-sizes")
+    sized = _sizes(docs, seed)
+    return (sized.alias("d").join(_plan(sized, weights, share, most).alias("p"), F.expr("d.source <=> p.source"))
+            .select("doc_id", "d.source", "size", "source_size", "target", _copies().alias("copies")))
+
+
+def mixed_documents(docs: DataFrame, weights: list[float] = (5, 2, 1), share: float = 1.5,
+                    most: float = 2.0, seed: int = 29) -> DataFrame:
+    """The mix itself: the rows of ``docs``, each as often as ``mix_sources`` counts copies of it.
+
+    Only the plan, one row per source, meets the documents, so texts are not shuffled.
+    """
+    plan = written(_plan(_sizes(docs, seed), weights, share, most), "mix-plan")
+    rows = docs.select(F.struct("*").alias("row"), F.col("source").alias("from"), _hash(seed).alias("hash"))
+    return (rows.join(plan, F.expr("from <=> source"))
+            .select("row", F.explode(F.array_repeat(F.lit(0), _copies()))).select("row.*"))
+
+
+def _plan(sized: DataFrame, weights: list[float], share: float, most: float) -> DataFrame:
+    """Per source: its size and target, the whole copies of each document, and the hash limit of one more."""
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     budgets = written(
         source_targets(sources, list(weights), share, most)
@@ -97,9 +129,5 @@ def mix_sources(docs: DataFrame, weights: list[float] = (5, 2, 1), share: float
     nearer = F.col("spent") + F.col("last") - F.col("budget") < F.col("budget") - F.col("spent")
     limits = limits.select("source", (F.col("limit") + nearer.cast("long")).alias("limit"))
 
-    plan = (budgets.alias("b").join(limits.alias("l"), F.expr("b.source <=> l.source"))
+    return (budgets.alias("b").join(limits.alias("l"), F.expr("b.source <=> l.source"))
             .select("b.source", "source_size", "target", "whole", "limit"))
-    extra = F.shiftrightunsigned("hash", 64 - BUCKET_BITS * LEVELS) < F.col("limit")
-    return (sized.alias("d").join(plan.alias("p"), F.expr("d.source <=> p.source"))
-            .select("doc_id", "d.source", "size", "source_size", "target",
-                    (F.col("whole") + extra.cast("int")).alias("copies")))
