@@ -142,6 +142,21 @@ def test_searches_keep_to_their_filters(spark, data_dir):
     assert "Hacker News" not in set(by[3].source_name) and by[3].published_at.between("2023-01-01", "2024-01-01").all()
 
 
+def test_search_finds_headlines_that_arrived_after_the_first_one(spark, data_dir, tmp_path):
+    rows = spark.read.parquet(f"{data_dir}/sf0.001/headlines.parquet")
+    early = F.pmod(F.xxhash64("article_id"), F.lit(10)) == 0
+    rows.where(early).write.parquet(f"{tmp_path}/headlines.parquet")
+    search.searchable(spark, str(tmp_path))
+    rows.where(~early).write.mode("append").parquet(f"{tmp_path}/headlines.parquet")
+    queries = spark.createDataFrame([(1, "AI layoffs")], "query_id int, query_text string")
+    want = search.search(search.searchable(spark, f"{data_dir}/sf0.001"), queries).collect()
+    got = search.search(search.searchable(spark, str(tmp_path)), queries).collect()
+    assert len(got) == 20 and sorted(map(str, got)) == sorted(map(str, want))
+    built = search.search_index(spark, str(tmp_path))[1].inputFiles()
+    search.searchable(spark, str(tmp_path))
+    assert search.search_index(spark, str(tmp_path))[1].inputFiles() == built
+
+
 def test_counting_headlines_reads_no_long_columns(spark, root, capsys):
     marts.digest_facts(spark, root).explain("formatted")
     scans = [line for line in capsys.readouterr().out.splitlines() if "ReadSchema" in line and "article_id" in line]
