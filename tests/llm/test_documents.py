@@ -148,6 +148,11 @@ def test_quality_counts(spark, docs, rows):
         assert row.base_failed == (len(words) < 10 or 100 * len(covered) > 20 * len(words))
 
 
+def test_every_trusted_document_counts(spark):
+    docs = spark.range(20_500).select(F.col("id").alias("doc_id"), F.sha1(F.col("id").cast("string")).alias("text"))
+    assert not quality.log_ratios(docs, docs).any()
+
+
 def test_language_of_unseen_and_mixed_text():
     rng = random.Random(1)
     tongues = {"aa": "alo alda mar alsa", "bb": "quix quor zeq xaqu"}

@@ -16,12 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.tables import map_batches
+from tidemark.llm.tables import broadcast_if_small, map_batches, written
 from tidemark.llm.words import mix, slices, split_words, text_bytes, windows
 
 GRAM_BITS = 16
-# Trusted documents used for counting: those with the smallest hashes of doc_id.
-TRUSTED_ROWS = 20_000
 # Mean log-likelihood ratio (natural logarithm, per four-gram) below which a text is rejected.
 THRESHOLD = -0.25
 # Added to every count, as a share of the mean count.
@@ -72,13 +70,13 @@ def _within(data: np.ndarray, offsets: np.ndarray, texts: np.ndarray) -> np.ndar
 def log_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
     """Log-likelihood ratio of each four-gram bucket, from counts over all documents.
 
-    ``trusted`` holds the doc_ids of trusted documents, of which TRUSTED_ROWS are used.
+    ``trusted`` holds the doc_ids of trusted documents, all of which are counted.
     The counts are summed by Spark; the result has one number per bucket, whatever the
     size of the corpus. Without any trusted text every ratio is zero.
     """
-    chosen = (trusted.select("doc_id").where("doc_id is not null").distinct()
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_ROWS).withColumn("trusted", F.lit(True)))
-    flagged = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left")
+    chosen = written(trusted.select("doc_id").where("doc_id is not null").distinct()
+                     .withColumn("trusted", F.lit(True)), "trusted")
+    flagged = docs.select("doc_id", "text").join(broadcast_if_small(chosen), "doc_id", "left")
     rows = (flagged.select("text", F.coalesce("trusted", F.lit(False)).alias("trusted"))
             .transform(map_batches, _gram_counts, "gram int, corpus long, trusted long")
             .groupBy("gram").agg(F.sum("corpus").alias("corpus"), F.sum("trusted").alias("trusted")).toPandas())
