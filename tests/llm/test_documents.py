@@ -100,6 +100,20 @@ def test_leaks_are_found_whatever_case_and_marks(spark, docs):
     assert docs.where(F.col("doc_id") == found[0].doc_id).first().text.count("heron") == 1
 
 
+def test_leaks_do_not_depend_on_how_many_items_are_indexed_at_once(spark, monkeypatch):
+    rng = random.Random(8)
+    common = sentence(rng, 6)
+    texts = [f"{common} {sentence(rng, 8 + i)}. {sentence(rng, 6)}." for i in range(30)]
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    docs = spark.createDataFrame([(i, " ".join(t.split()[4:])) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = []
+    for at_once in (1000, 8):
+        monkeypatch.setattr(decontaminate, "INDEX_ITEMS", at_once)
+        found.append(sorted(map(tuple, decontaminate.find_leaks(docs, items).collect())))
+    assert len(found[0]) >= 15 and [r[:2] for r in found[0]] == [r[:2] for r in found[1]]
+    assert [r[2] for r in found[0]] == pytest.approx([r[2] for r in found[1]])
+
+
 def test_shards_hold_equal_counts_and_the_mixture(spark):
     df = spark.range(4000).select("id", F.when(F.col("id") % 3 > 0, "hot").alias("source"))
     found = sharding.interleave(df, "source", ["id"], 7).toPandas()

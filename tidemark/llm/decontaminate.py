@@ -12,7 +12,7 @@ overlap with the passage in word three-grams.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.tables import map_batches
+from tidemark.llm.tables import map_batches, written
 from tidemark.llm.words import PUNCTUATION, Words, slices, split_words, windows
 
 K1, B = 1.2, 0.75
@@ -45,6 +45,17 @@ def answer_start(text: str) -> int:
     return breaks[-1] if breaks else len(text) - len(text) // 3
 
 
+@dataclass
+class Commonness:
+    """What the weights of one item depend on in all the others."""
+
+    n_items: int
+    mean_words: float
+    most_words: int
+    terms: np.ndarray          # sorted hashes
+    held: np.ndarray           # items that hold each term
+
+
 @dataclass
 class ItemIndex:
     """Inverted index of test items. Postings are ordered by term and then by item."""
@@ -60,8 +71,11 @@ class ItemIndex:
     step: int                  # passages are two steps long and begin at every step
 
 
-def build_index(rows: list[tuple[object, str]]) -> ItemIndex | None:
-    """Index (item_id, text) pairs; None if no item is long enough."""
+def build_index(rows: list[tuple[object, str]], among: Commonness | None = None) -> ItemIndex | None:
+    """Index (item_id, text) pairs; None if no item is long enough.
+
+    ``among`` describes all items where ``rows`` are only some of them.
+    """
     words = folded(pa.array([text for _, text in rows], pa.large_string()))
     long_enough = words.counts >= LEAST_WORDS
     if not long_enough.any():
@@ -73,9 +87,11 @@ def build_index(rows: list[tuple[object, str]]) -> ItemIndex | None:
     terms, term = np.unique(hashes, return_inverse=True)
     keys, often = np.unique(term * n + words.text_index(), return_counts=True)
     term, item = keys // n, keys % n
-    held = np.bincount(term, minlength=len(terms))
-    weight = np.log1p((n - held + 0.5) / (held + 0.5))[term] * often * (K1 + 1) / (
-        often + K1 * (1 - B + B * counts / counts.mean())[item])
+    if among is None:
+        among = Commonness(n, counts.mean(), counts.max(), terms, np.bincount(term, minlength=len(terms)))
+    held = among.held[np.searchsorted(among.terms, terms)]
+    weight = np.log1p((among.n_items - held + 0.5) / (held + 0.5))[term] * often * (K1 + 1) / (
+        often + K1 * (1 - B + B * counts / among.mean_words)[item])
     weight /= np.bincount(item, weight, minlength=n)[item]
 
     size = -(-n // BLOCKS)
@@ -90,7 +106,7 @@ def build_index(rows: list[tuple[object, str]]) -> ItemIndex | None:
     question = [np.unique(_grams(hashes[a:b])) for a, b in zip(words.first[:-1], cuts, strict=True)]
     answer = [np.unique(_grams(hashes[a:b])) for a, b in zip(cuts, words.first[1:], strict=True)]
     return ItemIndex([row[0] for row in rows], terms, item, weight, ranges, highest, question, answer,
-                     int(max(counts.max(), 32)))
+                     int(max(among.most_words, 32)))
 
 
 def _grams(hashes: np.ndarray) -> np.ndarray:
@@ -183,6 +199,33 @@ def _leaks(index: ItemIndex):
     return leaks
 
 
+def _item_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Distinct terms of each item that is searched for, with its ``lot`` and its number of words on the first."""
+    for batch in slices(batches, "text"):
+        words = folded(batch.column("text"))
+        hashes, lots = words.hashes(), batch.column("lot").to_numpy()
+        for i in np.flatnonzero(words.counts >= LEAST_WORDS).tolist():
+            terms = np.unique(hashes[words.first[i]:words.first[i + 1]]).view(np.int64)
+            size = pa.array([int(words.counts[i]), *[None] * (len(terms) - 1)], pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(terms), lots[i]), pa.int64()), pa.array(terms), size],
+                                             names=["lot", "term", "n_words"])
+
+
+def _commonness(items: DataFrame) -> Callable[[int], Commonness]:
+    """Counts over all ``items`` (text, lot), given for the terms of one lot at a time."""
+    found = written(items.select("text", F.col("lot").cast("long").alias("lot"))
+                    .transform(map_batches, _item_terms, "lot long, term long, n_words long"), "item-terms")
+    sizes = found.agg(F.count("n_words"), F.avg("n_words"), F.max("n_words")).first()
+    held = written(found.groupBy("term").agg(F.count(F.lit(1)).alias("held")), "item-counts")
+
+    def of_lot(lot: int) -> Commonness:
+        mine = held.join(found.where(F.col("lot") == lot).select("term").distinct(), "term").toPandas()
+        terms = mine["term"].to_numpy(np.int64).view(np.uint64)
+        order = np.argsort(terms)
+        return Commonness(*sizes, terms[order], mine["held"].to_numpy(np.int64)[order])
+    return of_lot
+
+
 def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Documents that contain test items: doc_id, item_id, score, question_overlap, answer_overlap.
 
@@ -190,14 +233,17 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     ``docs`` needs doc_id and text, ``items`` item_id and text; other columns are ignored.
     Case and punctuation don't matter. Null texts contain nothing, and null items or items
     of under 8 words are not searched for. Repeated items are found each. Empty tables give
-    no rows. Items are indexed up to 20,000 at a time and all documents searched for each lot.
+    no rows. Items are indexed up to 20,000 at a time and all documents searched for each lot;
+    words are weighted by how many of all items hold them, so lots don't change what is found.
     """
     known = items.select("item_id", "text").where("text is not null")
     lots = -(-known.count() // INDEX_ITEMS) or 1
+    known = known.withColumn("lot", F.pmod(F.xxhash64("item_id", "text"), F.lit(lots)))
+    among = _commonness(known) if lots > 1 else lambda lot: None
     found = None
     for lot in range(lots):
-        mine = known.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(lots)) == lot)
-        index = build_index([(r["item_id"], r["text"]) for r in mine.orderBy("item_id", "text").collect()])
+        mine = known.where(F.col("lot") == lot)
+        index = build_index([(r["item_id"], r["text"]) for r in mine.orderBy("item_id", "text").collect()], among(lot))
         if index is None:
             continue
         hits = docs.select("doc_id", "text").transform(
