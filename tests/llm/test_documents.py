@@ -114,6 +114,16 @@ def test_leaks_do_not_depend_on_how_many_items_are_indexed_at_once(spark, monkey
     assert [r[2] for r in found[0]] == pytest.approx([r[2] for r in found[1]])
 
 
+def test_short_items_are_found_where_they_occur_whole(spark):
+    items = spark.createDataFrame([(1, "Who eats eels? Herons."), (2, "Sluice!"), (3, "..."), (4, BENCHMARK)], "item_id long, text string")
+    rng = random.Random(6)
+    texts = ["who eats eels herons", "herons: who eats eels", "who eats nine eels herons", "a sluice", BENCHMARK, "",
+             sentence(rng, 300) + " WHO eats eels? herons " + sentence(rng, 300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = sorted((r.doc_id, r.item_id) for r in decontaminate.find_leaks(docs, items).collect())
+    assert found == [(0, 1), (3, 2), (4, 2), (4, 4), (6, 1)]
+
+
 def test_shards_hold_equal_counts_and_the_mixture(spark):
     df = spark.range(4000).select("id", F.when(F.col("id") % 3 > 0, "hot").alias("source"))
     found = sharding.interleave(df, "source", ["id"], 7).toPandas()

@@ -6,7 +6,8 @@ scores 1 for it. The inverted index keeps the largest weight of every term in ea
 of items. As in block-max WAND, these bounds are added up first, and only blocks that
 could still reach the threshold are scored, here for many passages at a time; every item
 above the threshold is found. A hit counts once both the item's question and its answer
-overlap with the passage in word three-grams.
+overlap with the passage in word three-grams, or, for a short item, once the passage
+holds its whole sequence of words.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from tidemark.llm.words import PUNCTUATION, Words, slices, split_words, windows
 K1, B = 1.2, 0.75
 THRESHOLD = 0.6            # of the score an item gives itself
 OVERLAP = 0.7              # of the three-grams of the question, and of the answer
-# Shorter items can't be told from common wording and are not searched for.
+# Parts of shorter items can't be told from common wording, so these must occur whole.
 LEAST_WORDS = 8
 BLOCKS = 64
 # Items indexed at once; more are searched for in several passes.
@@ -66,21 +67,23 @@ class ItemIndex:
     weights: np.ndarray
     ranges: np.ndarray         # first posting of each term in each block, and the end
     highest: np.ndarray        # largest weight of each term in each block
+    least: np.ndarray          # score from which an item may be in a passage: a short one needs all its words
+    run: np.ndarray            # words in each gram of an item: three, or all of a short item
     question: list[np.ndarray]
     answer: list[np.ndarray]
     step: int                  # passages are two steps long and begin at every step
 
 
 def build_index(rows: list[tuple[object, str]], among: Commonness | None = None) -> ItemIndex | None:
-    """Index (item_id, text) pairs; None if no item is long enough.
+    """Index (item_id, text) pairs; None if no item has a word.
 
     ``among`` describes all items where ``rows`` are only some of them.
     """
     words = folded(pa.array([text for _, text in rows], pa.large_string()))
-    long_enough = words.counts >= LEAST_WORDS
-    if not long_enough.any():
+    filled = words.counts > 0
+    if not filled.any():
         return None
-    rows = [row for row, fits in zip(rows, long_enough.tolist(), strict=True) if fits]
+    rows = [row for row, has_words in zip(rows, filled.tolist(), strict=True) if has_words]
     texts = [text for _, text in rows]
     words = folded(pa.array(texts, pa.large_string()))
     hashes, counts, n = words.hashes(), words.counts, len(rows)
@@ -100,18 +103,22 @@ def build_index(rows: list[tuple[object, str]], among: Commonness | None = None)
     np.maximum.at(highest, (term, block), weight)
     ranges = np.searchsorted(term * BLOCKS + block, np.arange(len(terms) * BLOCKS + 1))
 
-    # Both parts have three words at least, so that each has a three-gram.
+    # Both parts have three words at least, so that each has a three-gram. Short items are not parted.
     heads = folded(pa.array([t[:answer_start(t)] for t in texts], pa.large_string())).counts
-    cuts = words.first[:-1] + np.clip(heads, 3, counts - 3)
-    question = [np.unique(_grams(hashes[a:b])) for a, b in zip(words.first[:-1], cuts, strict=True)]
-    answer = [np.unique(_grams(hashes[a:b])) for a, b in zip(cuts, words.first[1:], strict=True)]
-    return ItemIndex([row[0] for row in rows], terms, item, weight, ranges, highest, question, answer,
+    short = counts < LEAST_WORDS
+    run = np.where(short, counts, 3)
+    starts, ends = words.first[:-1], words.first[1:]
+    cuts = starts + np.clip(heads, 3, np.maximum(counts - 3, 3))
+    question = [np.unique(_grams(hashes[a:b], n)) for a, b, n in zip(starts, np.where(short, ends, cuts), run, strict=True)]
+    answer = [np.unique(_grams(hashes[a:b], n)) for a, b, n in zip(np.where(short, starts, cuts), ends, run, strict=True)]
+    return ItemIndex([row[0] for row in rows], terms, item, weight, ranges, highest,
+                     np.where(short, 1 - 1e-6, THRESHOLD), run, question, answer,
                      int(max(among.most_words, 32)))
 
 
-def _grams(hashes: np.ndarray) -> np.ndarray:
-    """Three-grams of a run of words."""
-    return windows(hashes, np.array([0, len(hashes)]), 3)[0]
+def _grams(hashes: np.ndarray, n: int) -> np.ndarray:
+    """Grams of ``n`` words in a run of words."""
+    return windows(hashes, np.array([0, len(hashes)]), n)[0]
 
 
 def search(index: ItemIndex, hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -162,7 +169,7 @@ def search(index: ItemIndex, hashes: np.ndarray, first: np.ndarray) -> tuple[np.
             keys = passage[pair[posting_pair]] * len(index.item_ids) + index.items[posting]
             keys, where = np.unique(keys, return_inverse=True)
             score = np.bincount(where, index.weights[posting], minlength=len(keys))
-            good = score >= THRESHOLD
+            good = score >= index.least[keys % len(index.item_ids)]
             found.append((passages[low + keys[good] // len(index.item_ids)], keys[good] % len(index.item_ids), score[good]))
         low = high
     if not found:
@@ -187,7 +194,7 @@ def _leaks(index: ItemIndex):
             hashes = words.hashes()
             best: dict[tuple[int, int], tuple[float, float, float]] = {}
             for at, text, item, score in zip(*search(index, hashes, words.first), strict=True):
-                grams = _grams(hashes[at:min(at + 2 * index.step, words.first[text + 1])])
+                grams = _grams(hashes[at:min(at + 2 * index.step, words.first[text + 1])], index.run[item])
                 question, answer = (float(np.isin(part[item], grams).mean()) for part in (index.question, index.answer))
                 if question >= OVERLAP and answer >= OVERLAP:
                     best[text, item] = max(best.get((text, item), (0.0, 0.0, 0.0)), (float(score), question, answer))
@@ -204,7 +211,7 @@ def _item_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
         words = folded(batch.column("text"))
         hashes, lots = words.hashes(), batch.column("lot").to_numpy()
-        for i in np.flatnonzero(words.counts >= LEAST_WORDS).tolist():
+        for i in np.flatnonzero(words.counts).tolist():
             terms = np.unique(hashes[words.first[i]:words.first[i + 1]]).view(np.int64)
             size = pa.array([int(words.counts[i]), *[None] * (len(terms) - 1)], pa.int64())
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(terms), lots[i]), pa.int64()), pa.array(terms), size],
@@ -231,10 +238,11 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
 
     One row for each document row and item found in it; clean documents have none.
     ``docs`` needs doc_id and text, ``items`` item_id and text; other columns are ignored.
-    Case and punctuation don't matter. Null texts contain nothing, and null items or items
-    of under 8 words are not searched for. Repeated items are found each. Empty tables give
-    no rows. Items are indexed up to 20,000 at a time and all documents searched for each lot;
-    words are weighted by how many of all items hold them, so lots don't change what is found.
+    Case and punctuation don't matter. Items of under 8 words must occur whole, word by word.
+    Null texts contain nothing, and items that are null or have no word are not searched for.
+    Repeated items are found each. Empty tables give no rows. Items are indexed up to 20,000
+    at a time and all documents searched for each lot; words are weighted by how many of all
+    items hold them, so lots don't change what is found.
     """
     known = items.select("item_id", "text").where("text is not null")
     lots = -(-known.count() // INDEX_ITEMS) or 1
