@@ -7,20 +7,57 @@ stages the documents are written as Parquet, so a run can go on from the last ta
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidemark.llm import decontaminate, jobs, mixing, near_dedup
+from tidemark.llm import decontaminate, jobs, mixing, near_dedup, quality
 from tidemark.llm.tables import broadcast_if_small, written
 
 
-def _only(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """Documents whose doc_id is (left_semi) or is not (left_anti) in ``ids``."""
-    return docs.join(broadcast_if_small(written(ids.select("doc_id").distinct(), "ids")), "doc_id", how).select(docs.columns)
+# Whether a document d is one that the row n of a table of doc_ids and text hashes stands for.
+SAME = "d.doc_id <=> n.doc_id and xxhash64(d.text) = n.text_hash"
+
+
+def _numbered(docs: DataFrame) -> DataFrame | None:
+    """A number for each distinct doc_id and text, rising with doc_id, and how many rows have them.
+
+    None if every row has a doc_id of its own, which then tells the rows apart by itself.
+    """
+    if docs.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
+        return None
+    return written(docs.groupBy("doc_id", F.xxhash64("text").alias("text_hash")).agg(F.count(F.lit(1)).alias("copies"))
+                   .orderBy(F.col("doc_id").asc_nulls_last(), "text_hash")
+                   .withColumn("number", F.monotonically_increasing_id()), "numbers")
+
+
+def _matched(docs: DataFrame, rows: DataFrame, how: str) -> DataFrame:
+    """Documents that are (left_semi) or are not (left_anti) among the written ``rows`` of ``_numbered``."""
+    return docs.alias("d").join(broadcast_if_small(rows).alias("n"), F.expr(SAME), how).select("d.*")
+
+
+def _without(docs: DataFrame, numbers: DataFrame | None, rejected: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Documents other than those whose doc_id ``rejected`` returns.
+
+    It is asked about doc_id and text. Where doc_ids are null or shared by several texts,
+    it gets the ``numbers`` in their place, so each text is decided about by itself.
+    """
+    if numbers is None:
+        ids = written(rejected(docs).select("doc_id").distinct(), "ids")
+        return docs.join(broadcast_if_small(ids), "doc_id", "left_anti").select(docs.columns)
+    rows = (docs.alias("d").join(broadcast_if_small(numbers).alias("n"), F.expr(SAME))
+            .select(F.col("n.number").alias("doc_id"), "d.text"))
+    ids = rejected(rows).select(F.col("doc_id").alias("number")).distinct()
+    return _matched(docs, written(numbers.join(ids, "number").select("doc_id", "text_hash"), "ids"), "left_anti")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove documents that fail the quality rules or read unlike trusted ones."""
-    return _only(docs, jobs.quality_of(spark, docs, sf_dir).where("not kept"), "left_anti")
+    numbers, trusted = _numbered(docs), jobs.trusted_documents(spark, sf_dir)
+    if numbers is not None:
+        trusted = numbers.join(trusted, "doc_id", "left_semi").select(F.col("number").alias("doc_id"))
+    return _without(docs, numbers, lambda rows: quality.score_quality(rows, trusted).where("not kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,17 +65,19 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Of rows that repeat both doc_id and text one stays as well.
     """
-    found = written(near_dedup.near_duplicates(docs), "groups")
-    kept = _only(docs, found.where("not kept"), "left_anti")
-    repeated = written(found.where("kept and doc_id is not null").groupBy("doc_id").count().where("count > 1"), "repeated")
-    if repeated.isEmpty():
+    numbers = _numbered(docs)
+    kept = _without(docs, numbers, lambda rows: near_dedup.near_duplicates(rows).where("not kept"))
+    if numbers is None:
         return kept
-    return _only(kept, repeated, "left_anti").union(_only(kept, repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
+    repeated = written(numbers.where("copies > 1").select("doc_id", "text_hash"), "repeated")
+    return _matched(kept, repeated, "left_anti").union(
+        _matched(kept, repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove documents that contain a benchmark item."""
-    return _only(docs, decontaminate.find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")), "left_anti")
+    items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    return _without(docs, _numbered(docs), lambda rows: decontaminate.find_leaks(rows, items))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -159,6 +159,24 @@ def test_one_of_repeated_rows_stays(spark, docs, rows):
     assert rows[-1][0] in kept and len(kept) == len(set(kept)) < len({r[0] for r in rows})
 
 
+def test_texts_are_dropped_by_themselves_where_ids_are_null_or_shared(spark, tmp_path):
+    rng = random.Random(12)
+    good = [sentence(rng, 60) for _ in range(6)]
+    leak = f"{sentence(rng, 30)} {BENCHMARK} {sentence(rng, 30)}"
+    rows = [(None, good[0]), (None, "too few words"), (None, leak), (5, good[1]), (5, "too few words"), (5, leak),
+            (7, good[2]), (7, good[3]), (3, good[2] + " end"), (8, good[4]), (8, good[4]), (None, good[5]), (None, good[5])]
+    docs = tables.written(spark.createDataFrame(rows, "doc_id long, text string"), "test-documents")
+    spark.createDataFrame([(5, 1), (7, 1), (8, 1)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, BENCHMARK)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    left = lambda stage: Counter(map(tuple, stage(spark, docs, str(tmp_path)).collect()))
+    read = left(corpus_pipeline.drop_low_quality)
+    assert (5, good[1]) in read and not any(text == "too few words" for _, text in read)
+    assert left(corpus_pipeline.drop_benchmark_leaks) == Counter(row for row in rows if row[1] != leak)
+    once = left(corpus_pipeline.drop_near_duplicates)
+    assert set(once.values()) == {1} and {(3, good[2] + " end"), (7, good[3]), (8, good[4]), (None, good[5])} <= set(once)
+    assert (7, good[2]) not in once and Counter(text for _, text in once)[leak] == 1
+
+
 def test_quality_counts(spark, docs, rows):
     found = {r.doc_id: r for r in quality.score_quality(docs, docs.where("doc_id > 60")).collect()}
     for doc_id, text, *_ in rows:

@@ -68,14 +68,14 @@ def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
     return token_counts.count_tokens(_read(spark, root, "documents"), tokenizer_path())
 
 
-def quality_of(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Quality scores of ``docs`` against documents labelled good."""
-    return quality.score_quality(docs, _read(spark, root, "labels").where("quality = 1"))
+def trusted_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Labels of the documents labelled good."""
+    return _read(spark, root, "labels").where("quality = 1")
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality counts, score and verdict of every document."""
-    return quality_of(spark, _read(spark, root, "documents"), root).select(
+    return quality.score_quality(_read(spark, root, "documents"), trusted_documents(spark, root)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score")
 
 
