@@ -7,10 +7,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import (decontaminate, language, mixing, near_dedup, quality, sharding, tables,
-                          token_counts, token_store, toxicity, warc)
+from tidemark.llm import (collocations, decontaminate, language, mixing, near_dedup, pieces, quality, sharding,
+                          tables, token_counts, token_store, toxicity, warc)
 
 TOKENIZER = "word_bpe_49k.json"
+PIECES = "piece_bpe_32k.model"
 SHARDS = 24
 
 
@@ -106,3 +107,13 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     model = toxicity.train_on(docs, _read(spark, root, "labels"), ~held_out)
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", "predicted", "toxic_spans")
+
+
+def document_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 phrases of each language whose words hold together best."""
+    return collocations.find_collocations(_read(spark, root, "documents"))
+
+
+def document_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """Number and check values of every document's sentencepiece ids, and of the text decoded from them."""
+    return pieces.piece_digests(_read(spark, root, "documents"), tokenizer_path(PIECES))

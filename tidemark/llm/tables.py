@@ -62,3 +62,17 @@ def map_batches(df: DataFrame, function: Callable[[Iterator], Iterator], schema:
     """``df.mapInArrow`` with a function of this package, which the Python workers may have to fetch."""
     ship_package(df.sparkSession)
     return df.mapInArrow(function, schema)
+
+
+def look_up(rows: DataFrame, values: DataFrame, keys: list[str], often: int = 10_000) -> DataFrame:
+    """Inner join of a written table with one row of ``values`` per key, safe for keys that very many rows share.
+
+    Keys of more than ``often`` rows, at most one in ``often`` rows, are looked up
+    separately, so no task gets all rows of such a key.
+    """
+    frequent = rows.groupBy(keys).count().where(F.col("count") > often).select(keys)
+    known = written(values.join(frequent, keys, "left_semi"), "frequent")
+    if known.isEmpty():
+        return rows.join(values, keys)
+    known = broadcast_if_small(known)
+    return rows.join(known, keys).unionByName(rows.join(known, keys, "left_anti").join(values, keys))

@@ -10,21 +10,28 @@ from collections.abc import Callable
 import numpy as np
 from tokenizers import Tokenizer
 
-# Words kept per Python worker; at about 200 bytes each this is the bound on memory.
-KEPT_WORDS = 1 << 20
+# Words kept per Python worker are at most twice this, at about 200 bytes each.
+KEPT_WORDS = 1 << 18
 
 
 class KeptWords(dict):
-    """Results of a function of one word; forgets everything when ``KEPT_WORDS`` are held."""
+    """Results of a function of one word, for the words met last.
 
-    def __init__(self, make: Callable[[bytes], object]):
+    When ``limit`` words are held they become the older half, and those of the older
+    half that weren't met again are forgotten.
+    """
+
+    def __init__(self, make: Callable[[bytes | str], object], limit: int = KEPT_WORDS):
         super().__init__()
-        self.make = make
+        self.make, self.limit, self.older = make, limit, {}
 
-    def __missing__(self, word: bytes):
-        if len(self) >= KEPT_WORDS:
+    def __missing__(self, word: bytes | str):
+        if len(self) >= self.limit:
+            self.older = self.copy()
             self.clear()
-        value = self.make(word)
+        value = self.older.get(word)
+        if value is None:
+            value = self.make(word)
         if len(word) <= 64:
             self[word] = value
         return value

@@ -143,14 +143,14 @@ def windows(values: np.ndarray, first: np.ndarray, n: int) -> tuple[np.ndarray,
     return mix(total[keep]), starts
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches so that each holds about SLICE_BYTES of ``column``, and one row at least."""
+def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches so that each holds about ``size`` bytes of ``column``, and one row at least."""
     for batch in batches:
         sizes = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
         ends = np.cumsum(sizes.astype(np.int64))
         at = 0
         while at < len(ends):
             done = ends[at - 1] if at else 0
-            stop = max(at + 1, int(np.searchsorted(ends, done + SLICE_BYTES, side="right")))
+            stop = max(at + 1, int(np.searchsorted(ends, done + size, side="right")))
             yield batch.slice(at, stop - at)
             at = stop
