@@ -22,7 +22,7 @@ from tidemark.llm.tables import broadcast_if_small, look_up, map_batches, writte
 from tidemark.llm.words import mix, slices, split_words
 
 # Text indexed at once; a longer text is indexed whole.
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 5 << 20
 # The filter of frequent words and pairs has about 16 bits for each, within these powers of two.
 FILTER_BITS = (16, 28)
 
