@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import sha256
 
 import numpy as np
@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from tidemark.llm.tables import map_batches
-from tidemark.llm.tokens import KeptWords
 from tidemark.llm.words import slices
 
 SPACE = "▁"     # what the library writes for a space
@@ -21,6 +20,29 @@ KEPT_PIECES = 1 << 19
 PROBE = "Straße, naïve 東京\n  don't  1234 \U0001F9A9"
 
 
+class RecentWords(dict):
+    """Results of a function of one word, for the words met last.
+
+    When ``limit`` words are held they become the older half, and those of the older
+    half that weren't met again are forgotten.
+    """
+
+    def __init__(self, make: Callable[[str], bytes], limit: int = KEPT_PIECES):
+        super().__init__()
+        self.make, self.limit, self.older = make, limit, {}
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= self.limit:
+            self.older = self.copy()
+            self.clear()
+        value = self.older.get(word)
+        if value is None:
+            value = self.make(word)
+        if len(word) <= 64:
+            self[word] = value
+        return value
+
+
 class PieceEncoder:
     """Ids of a merge-type model with byte fallback, by an agenda of adjacent symbol pairs.
 
@@ -42,7 +64,7 @@ class PieceEncoder:
         self.by_word = not any(SPACE in piece.lstrip(SPACE) for piece in self.ids)
         inside = {piece[i:i + 2] for piece in self.ids for i in range(len(piece) - 1)}
         self.free = {c for c in ".,:;!?)\n" if not any(pair[1] == c and pair[0].isalpha() for pair in inside)}
-        self.words = KeptWords(self._word, KEPT_PIECES)
+        self.words = RecentWords(self._word)
         if not all(map(model.is_byte, self.bytes)) or any(map(model.is_unused, ordinary)) \
                 or self.encode(PROBE).tolist() != model.encode(PROBE):
             raise ValueError(f"{model_file} is no merge-type model with byte fallback")
