@@ -27,8 +27,6 @@ TRAINING_ROWS = 300
 CHAIN_WORDS = 24
 CHAINS = 2000
 STEPS = 80
-# A longer line is read as several chains.
-LONGEST_CHAIN = 512
 UNKNOWN = "und"
 
 
@@ -177,14 +175,12 @@ def train(sample: list[tuple[str, str]], seed: int = 5) -> LanguageModel:
 
 
 def _chains(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """First word and length of each chain: a line's words, cut after LONGEST_CHAIN."""
+    """First word and length of each chain: the words of a line."""
     line = np.cumsum(words.data == 10)[words.starts]
     opens = np.ones(len(line), dtype=bool)
     opens[1:] = line[1:] != line[:-1]
     opens[words.first[:-1][words.counts > 0]] = True
     firsts = np.flatnonzero(opens)
-    place = np.arange(len(line)) - np.repeat(firsts, np.diff(np.append(firsts, len(line))))
-    firsts = np.flatnonzero(place % LONGEST_CHAIN == 0)
     return firsts, np.diff(np.append(firsts, len(line)))
 
 

@@ -36,14 +36,15 @@ def broadcast_if_small(keys: DataFrame, rows: int = 1_000_000) -> DataFrame:
 
 
 def labelled_sample(docs: DataFrame, labelled: DataFrame, label: str, rows: int, each: bool = False,
-                    max_chars: int = 20_000) -> list[tuple[str, str]]:
+                    max_chars: int = 100_000_000) -> list[tuple[str, str]]:
     """A bounded training sample on the Spark driver: (text, label) pairs.
 
     ``labelled`` holds doc_id and the column ``label``. Its ``rows`` rows with the
     smallest hashes of doc_id are taken, or with ``each`` that many of every label, so
-    reruns agree. Rows with a null label or text are left out, and so are texts longer
-    than ``max_chars``, which bounds the sample's size. Only ids and labels are ranked;
-    texts are read for the chosen rows. Repeated pairs are returned once.
+    reruns agree. Rows with a null label or text are left out. Only ids and labels are
+    ranked; texts are read for the chosen rows. If these have more than ``max_chars``
+    characters together, the longest are thinned to sentences from all over the text, so
+    that a text counts however long it is. Repeated pairs are returned once.
     """
     known = labelled.select("doc_id", F.col(label).cast("string").alias("label")).where("label is not null")
     place = [F.xxhash64("doc_id"), F.col("doc_id"), F.col("label")]
@@ -52,12 +53,27 @@ def labelled_sample(docs: DataFrame, labelled: DataFrame, label: str, rows: int,
                  .where(F.col("place") <= rows).drop("place"))
     else:
         known = known.orderBy(*place).limit(rows)
-    texts = docs.select("doc_id", "text").where(F.length("text") <= max_chars)
-    found = texts.join(F.broadcast(known), "doc_id").select("doc_id", "text", "label").collect()
+    chosen = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(known), "doc_id")
+    longest = common_limit([r[0] for r in chosen.select(F.length("text")).collect()], max_chars)
+    if longest is not None:
+        parts = F.regexp_extract_all("text", F.lit(r"(?s).{0,499}?(?:[.!?\n]|$)|.{500}"), F.lit(0))
+        thin = F.filter(parts, lambda part, i: i % F.ceil(F.length("text") / longest) == 0)
+        chosen = chosen.withColumn("text", F.when(F.length("text") <= longest, F.col("text")).otherwise(F.array_join(thin, "")))
+    found = chosen.select("doc_id", "text", "label").collect()
     return list(dict.fromkeys((r["text"], r["label"])
                               for r in sorted(found, key=lambda r: (r["doc_id"], r["text"], r["label"]))))
 
 
+def common_limit(sizes: list[int], total: int) -> int | None:
+    """The limit that each size must keep for their sum to be ``total``; None if it is no more than that already."""
+    left = total
+    for i, size in enumerate(sorted(sizes)):
+        if size * (len(sizes) - i) > left:
+            return max(left // (len(sizes) - i), 1)
+        left -= size
+    return None
+
+
 def map_batches(df: DataFrame, function: Callable[[Iterator], Iterator], schema: str) -> DataFrame:
     """``df.mapInArrow`` with a function of this package, which the Python workers may have to fetch."""
     ship_package(df.sparkSession)
