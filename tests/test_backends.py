@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from tidemark.operators.textmodels import PandasBackend, tree_summarize
-from tidemark.plans import enrich
+from tidemark.plans import enrich, search
 
 
 def fake_category(texts: pd.Series) -> pd.Series:
@@ -25,7 +25,7 @@ def fake_summary(texts: list[str]) -> str:
 def test_pandas_backend_labels_once_per_text(spark):
     df = spark.createDataFrame([("a", "Firm to cut jobs"), ("b", "Firm to cut jobs"), ("c", "AI lab opens"),
                                 ("d", None)], "article_id string, full_text string")
-    out = {r.article_id: r for r in PandasBackend(job_category=fake_category, ai_causal=fake_flag)
+    out = {r.article_id: r for r in PandasBackend("made-up", job_category=fake_category, ai_causal=fake_flag)
            .label_jobs(df).collect()}
     assert out["a"].category == out["b"].category == "layoff"
     assert out["c"].ai_causal_flag is True and out["a"].ai_causal_flag is False
@@ -45,8 +45,20 @@ def test_tree_summarize_covers_every_text_in_bounded_chunks(spark):
 
 
 def test_sentiment_themes_with_model_summaries(spark, root):
-    backend = PandasBackend(summarize=fake_summary, chunk=50)
+    backend = PandasBackend("made-up", summarize=fake_summary, chunk=50)
     classified = enrich.classified_of(spark, root)
     themes = enrich.sentiment_themes_of(classified, backend)
     assert themes.filter(F.col("theme_summary").isNull()).count() == 0
     assert themes.count() == classified.select(F.trunc(F.col("published_at").cast("date"), "month")).distinct().count()
+
+
+def test_models_keep_their_labels_and_indexes_apart(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    always = lambda label: PandasBackend(label, job_category=lambda texts: pd.Series([label] * len(texts)))
+    for label in ("policy", "hiring"):
+        backend = always(label)
+        labels = {r.category for r in enrich.classified_of(spark, root, backend).select("category").distinct().collect()}
+        index = search.searchable(spark, root, backend)
+        queries = spark.createDataFrame([(1, "layoffs")], "query_id int, query_text string")
+        found = search.search(index, queries, {"@eq": {"category": label}}, backend=backend).collect()
+        assert labels == {label} == {r.category for r in found} and len(found) == 20

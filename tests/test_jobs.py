@@ -32,7 +32,7 @@ def test_interrupted_version_is_passed_over(spark, tmp_path):
 def test_plugged_in_model_labels_what_the_rules_had_labelled(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     enrich.classify_headlines(spark, root).count()
-    backend = PandasBackend(job_category=lambda texts: pd.Series(["policy"] * len(texts)))
+    backend = PandasBackend("always-policy", job_category=lambda texts: pd.Series(["policy"] * len(texts)))
     labels = enrich.classified_of(spark, root, backend).select("category").distinct().collect()
     assert [r.category for r in labels] == ["policy"]
 
@@ -51,8 +51,10 @@ def odd_and_clean(spark, data_dir, tmp_path_factory):
 
 def test_full_refresh_writes_all_marts_or_none(spark, odd_and_clean):
     clean, broken = odd_and_clean
+    loads.run_load(refresh.warehouse(spark, clean), "layoff_events")  # what other refreshes have loaded stays out of it
     written = {r.mart: r.row_count for r in refresh.refresh_marts(spark, clean).collect()}
     assert set(written) == set(refresh.ALL_MARTS) and all(n is not None for n in written.values())
+    assert written["layoffs_clean"] == staged.layoffs_clean(spark, clean).count()
     stopped = refresh.refresh_marts(spark, broken).collect()
     assert len(stopped) == 12 and all(r.row_count is None for r in stopped)
 

@@ -124,3 +124,21 @@ def test_constant_series_has_no_spike(spark):
     df = spark.createDataFrame(months + jump, "month date, share double, n int")
     flags = [r.is_spike for r in detect_spikes(df, "share", "n").orderBy("month").collect()]
     assert flags == [False] * 8 + [True]
+
+
+@pytest.mark.parametrize("body", [
+    '{"chart": {"result": [{"timestamp": [1709164800, 1709251200, 1709337600, 1709424000], '
+    '"indicators": {"quote": [{"close": [4.5, %s, null, 6]}]}}]}}' % bad for bad in ("NaN", '"n/a"', '"NaN"')])
+def test_one_bad_close_leaves_the_others(spark, body):
+    df = responses(spark, [(1, "price_chart", "KAY", body)])
+    assert [r.close_val for r in pl.flatten_price_chart(df).collect()] == [4.5, 6.0]
+    assert pl.rejected_responses(df).count() == 0
+
+
+def test_a_window_with_an_unreadable_response_is_fetched_again(spark):
+    months = [dt.datetime(2024, m, 1) for m in (1, 2, 3)]
+    rows = [(i, "gdelt", "tides", months[i], months[i + 1], months[2], body)
+            for i, body in enumerate(('{"articles": []} <html>', '{"articles": []}'))]
+    df = spark.createDataFrame(rows, RAW_SCHEMAS["api_responses"])
+    left = loads.backfill_windows(df, months[0].date(), months[2].date()).collect()
+    assert [r.window_start for r in left] == [months[0]]

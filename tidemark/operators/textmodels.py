@@ -136,14 +136,14 @@ class PandasBackend(RuleBackend):
 
     Any function left out falls back to the rule-based stand-in. Labels are
     computed once per distinct text, so identical texts get identical labels
-    within a run and repeated (syndicated) texts cost one call.
+    within a run and repeated (syndicated) texts cost one call. ``name`` tells this
+    set of models from others: labels, vectors and search indexes are kept under it.
     """
 
-    name = "pandas"
-
-    def __init__(self, job_category=None, ai_causal=None, ipo_category=None, ipo_flag=None,
+    def __init__(self, name: str, job_category=None, ai_causal=None, ipo_category=None, ipo_flag=None,
                  embed=None, generate=None, summarize=None, dim: int = 256, chunk: int = 200):
         super().__init__(dim)
+        self.name = name
         self.fns = {"job_category": job_category, "ai_causal": ai_causal,
                     "ipo_category": ipo_category, "ipo_flag": ipo_flag, "embed": embed,
                     "generate": generate}

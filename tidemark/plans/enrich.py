@@ -33,7 +33,7 @@ EMBEDDED_COLUMNS = ["article_id", "full_text", "published_at", "category", "sour
                     "ai_causal_flag", "embedding"]
 
 
-def _store(spark: SparkSession, root: str, name: str, tables: Tables | None = None,
+def backend_store(spark: SparkSession, root: str, name: str, tables: Tables | None = None,
            backend=DEFAULT_BACKEND) -> str:
     """Folder of an incremental table; each backend has its own, so models never share rows."""
     base = tables.store if tables is not None and tables.store else store_for(spark, root)
@@ -44,7 +44,7 @@ def classified_of(spark: SparkSession, root: str, backend=DEFAULT_BACKEND,
                   tables: Tables | None = None) -> DataFrame:
     staged = st.staged_texts_of(tables or Tables(spark, root))
     return incremental_enrich(
-        spark, staged, _store(spark, root, "classified_headlines", tables, backend), ["article_id"],
+        spark, staged, backend_store(spark, root, "classified_headlines", tables, backend), ["article_id"],
         lambda df: backend.label_jobs(df).select(*CLASSIFIED_COLUMNS))
 
 
@@ -58,7 +58,7 @@ def ipo_classified_of(spark: SparkSession, root: str, backend=DEFAULT_BACKEND,
     tagged = listing_headlines(st.staged_texts_of(tables or Tables(spark, root))).select(
         "article_id", "source_name", "published_at", "full_text", "target_company")
     return incremental_enrich(
-        spark, tagged, _store(spark, root, "ipo_classified_headlines", tables, backend), ["article_id"],
+        spark, tagged, backend_store(spark, root, "ipo_classified_headlines", tables, backend), ["article_id"],
         lambda df: backend.label_ipo(df).select(*IPO_COLUMNS))
 
 
@@ -72,7 +72,7 @@ def embedded_of(spark: SparkSession, root: str, backend=DEFAULT_BACKEND,
     if classified is None:
         classified = classified_of(spark, root, backend, tables)
     return incremental_enrich(
-        spark, classified, _store(spark, root, "headline_embeddings", tables, backend), ["article_id"],
+        spark, classified, backend_store(spark, root, "headline_embeddings", tables, backend), ["article_id"],
         lambda df: backend.embed(df).select(*EMBEDDED_COLUMNS))
 
 

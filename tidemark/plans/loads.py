@@ -168,7 +168,7 @@ def backfill_windows(responses: DataFrame, start: _dt.date = BACKFILL_START,
                       wall_clock(start), wall_clock(end)))
                       .alias("w"))
                   .select("source", "request_key", "w.window_start", "w.window_end"))
-    done = news.filter(F.json_object_keys("body").isNotNull()) \
+    done = news.filter(pl.is_json(F.col("body")) & F.json_object_keys("body").isNotNull()) \
         .select("source", "request_key", "window_start", "window_end")
     return wanted.join(done, ["source", "request_key", "window_start", "window_end"], "left_anti")
 

@@ -177,12 +177,13 @@ ALL_MARTS = {"layoffs_clean": "layoffs_clean", "stock_monthly_performance": "sto
 
 
 def refresh_marts(spark: SparkSession, root: str) -> DataFrame:
-    """Check the raw tables, then rebuild every mart and the search index.
+    """Check the raw tables as they have landed, then rebuild every mart and the search index.
 
+    Its marts, labels and index are kept apart from those of the refreshes that load.
     One row per mart with the rows it holds afterwards; all counts are NULL when a
     failed check stopped the refresh before any mart was written.
     """
-    t = warehouse(spark, root)
+    t = Tables(spark, root, store=f"{store_for(spark, root)}/landed-marts")
     if gate(t).limit(1).count():
         return spark.createDataFrame([(name, None) for name in ALL_MARTS], "mart string, row_count long")
     return _all_marts(spark, root, t)

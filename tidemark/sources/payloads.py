@@ -36,6 +36,11 @@ def json_body() -> Column:
     return F.when(is_json(F.col("body")), F.col("body"))
 
 
+def chart_body() -> Column:
+    """A price chart's body as JSON: a bare NaN among its numbers, which JSON lacks, becomes null."""
+    return F.regexp_replace("body", r"(?<=[\[,:]\s{0,9})NaN(?=\s*[,\]}])", "null")
+
+
 def _seconds(value: Column) -> Column:
     """Epoch seconds that a date of years 1 to 9999 can hold; NULL for others."""
     number = value.try_cast("long")
@@ -334,12 +339,15 @@ def decode_shared_table(responses: DataFrame) -> DataFrame:
 # ----------------------------------------------------------------------- prices
 
 CHART_SCHEMA = ("struct<chart:struct<result:array<struct<timestamp:array<long>,"
-                "indicators:struct<quote:array<struct<close:array<double>>>>>>>>")
+                "indicators:struct<quote:array<struct<close:array<string>>>>>>>>")
 
 
 def flatten_price_chart(responses: DataFrame) -> DataFrame:
-    """Daily closes of the first chart result, pairing times and closes up to the shorter list."""
-    parsed = (of_source(responses, "price_chart")
+    """Daily closes of the first chart result, pairing times and closes up to the shorter list.
+
+    Closes that are no number are skipped; the others of the response count.
+    """
+    parsed = (of_source(responses, "price_chart").withColumn("body", chart_body())
               .select("response_id", "fetched_at", F.col("request_key").alias("ticker"),
                       F.try_element_at(F.from_json(json_body(), CHART_SCHEMA)["chart"]["result"],
                                        F.lit(1)).alias("r")))
@@ -348,7 +356,7 @@ def flatten_price_chart(responses: DataFrame) -> DataFrame:
     pairs = parsed.select("response_id", "fetched_at", "ticker", closes.alias("closes"),
                           F.posexplode(F.slice("r.timestamp", 1, F.greatest(n, F.lit(0))))
                           .alias("position", "ts"))
-    close = F.try_element_at(F.col("closes"), F.col("position") + 1)
+    close = parse_number(F.try_element_at(F.col("closes"), F.col("position") + 1))
     return (pairs.select("response_id", "fetched_at", "position", "ticker",
                          epoch_seconds_to_date(_seconds(F.col("ts"))).alias("observation_date"),
                          close.alias("close_val"))
@@ -401,6 +409,7 @@ def explode_market_outcomes(responses: DataFrame, keywords=MARKET_KEYWORDS) -> D
 def rejected_responses(responses: DataFrame) -> DataFrame:
     """Responses their loaders set aside, with the first applicable reason."""
     layout = postings_layout(responses).select("response_id", F.col("accepted").alias("_csv_ok"))
+    responses = responses.withColumn("body", F.when(F.col("source") == "price_chart", chart_body()).otherwise(F.col("body")))
     body, src = F.col("body"), F.col("source")
     status = F.get_json_object(body, "$.status")
     reason = (F.when((src != "postings_csv") & ~is_json(body), F.lit("unparsable"))
