@@ -60,5 +60,5 @@ def test_models_keep_their_labels_and_indexes_apart(spark, data_dir):
         labels = {r.category for r in enrich.classified_of(spark, root, backend).select("category").distinct().collect()}
         index = search.searchable(spark, root, backend)
         queries = spark.createDataFrame([(1, "layoffs")], "query_id int, query_text string")
-        found = search.search(index, queries, {"@eq": {"category": label}}, backend=backend).collect()
+        found = search.search(index, queries, {"@eq": {"category": label}}).collect()
         assert labels == {label} == {r.category for r in found} and len(found) == 20

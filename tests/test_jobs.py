@@ -9,7 +9,7 @@ from tidemark.catalog import RAW_KEYS, Tables
 from tidemark.operators.incremental import IncrementalTable
 from tidemark.operators.search import bm25, build_index, closest, hybrid_search
 from tidemark.operators.textmodels import PandasBackend
-from tidemark.plans import enrich, loads, marts, news, refresh, search
+from tidemark.plans import enrich, loads, marts, news, refresh, search, staged
 
 
 @pytest.mark.parametrize("load", [

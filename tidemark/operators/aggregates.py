@@ -79,3 +79,15 @@ def coverage(df: DataFrame, name: str, series: str, date_col: str) -> DataFrame:
     return df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"),
                   F.min(date_col).alias("first_date"), F.max(date_col).alias("last_date"),
                   F.countDistinct(series).alias("series_count"))
+
+
+def ordered_pairs(df: DataFrame, score: str, positive: str) -> DataFrame:
+    """Of all pairs of a positive and another row, the share in which the positive one scores higher; ties count half.
+
+    Rows are counted per score first, and the running totals cover distinct scores only.
+    NULL if either kind is missing.
+    """
+    counts = df.groupBy(score).agg(F.count_if(positive).alias("yes"), F.count_if(~F.col(positive)).alias("no"))
+    below = F.coalesce(F.sum("no").over(Window.orderBy(score).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    right = counts.select("yes", "no", (F.col("yes") * (below + F.col("no") / 2)).alias("right"))
+    return right.agg(F.try_divide(F.sum("right"), F.sum("yes").cast("double") * F.sum("no")).alias("right_share"))

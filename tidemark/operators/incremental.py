@@ -108,3 +108,12 @@ def latest_version(spark: SparkSession, base: str) -> str | None:
         if path_exists(spark, path + "/_SUCCESS"):
             return path
     return None
+
+
+def first_readable(spark: SparkSession, base: str, load: Callable[[str], object]) -> object | None:
+    """What ``load`` makes of the first folder under ``base`` that it can read; None if there is none."""
+    for name in _children(spark, base):
+        found = load(f"{base.rstrip('/')}/{name}")
+        if found is not None:
+            return found
+    return None

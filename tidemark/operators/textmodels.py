@@ -1,16 +1,19 @@
 """Text-model functions behind a pluggable backend.
 
-``RuleBackend`` is the default: a deterministic, offline stand-in made only of
-native Spark expressions (lexicon rules for labels and flags, hashed term
-vectors for embeddings, top-term theme summaries, template narratives). Any
-real model plugs in through ``PandasBackend``, which wraps batch functions as
-Arrow-based iterator pandas UDFs. Results are shape-compatible either way; the
-labels of the stand-in are not those of a hosted model.
+``LearnedBackend`` is the default: labels and text vectors that it learns from the
+texts themselves, starting from word lists. ``RuleBackend`` has the word lists alone, as
+native Spark expressions that need no training. Any other model plugs in through
+``PandasBackend``, which wraps batch functions as Arrow-based iterator pandas UDFs.
+Results are shape-compatible either way.
 """
 
 from __future__ import annotations
 
+import copy
+import re
+import uuid
 from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 
 import pandas as pd
 from pyspark.ml.feature import HashingTF, NGram, Normalizer
@@ -20,6 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.text import contains_any, contains_word, tokens
+from .incremental import first_readable
+from .learning import Rule, VotedLabels
+from .wordvectors import WordVectors
 
 JOB_LABELS = ["layoff", "hiring", "ai_fear", "ai_positive", "policy", "neutral"]
 IPO_LABELS = ["ipo_optimism", "ipo_pessimism", "valuation_hype", "layoff_fear", "neutral"]
@@ -71,6 +77,10 @@ class RuleBackend:
     def __init__(self, dim: int = 256):
         self.dim = dim
 
+    def fitted(self, purpose: str, texts: DataFrame, folder: str, text: str = "full_text") -> RuleBackend:
+        """This backend, ready for ``purpose`` ("jobs", "listings" or "vectors"); rules have nothing to learn."""
+        return self
+
     # labels and flags -----------------------------------------------------
     def job_category(self, text: Column) -> Column:
         ai, loss = mentions_ai(text), _any(text, JOB_LOSS_TERMS)
@@ -190,7 +200,91 @@ class PandasBackend(RuleBackend):
         return df.withColumn(out, _iter_udf(self.fns["generate"], T.StringType())(F.col(prompt)))
 
 
-DEFAULT_BACKEND = RuleBackend()
+# Words of headlines about work. A headline with none of them is about something else.
+WORK_TERMS = ["job", "work", "hir", "staff", "employ", "role", "layoff", "lays off", "laid off", "labor", "labour", "career",
+              "recruit", "position", "unemploy", "redundan", "offices"]
+
+
+def _listed(*lists: Sequence[str]) -> Callable[[Column], Column]:
+    """Whether a text holds a term of every list; one pattern a list keeps the plan small."""
+    patterns = ["|".join(re.escape(term) for term in terms) + (rf"|\b({'|'.join(AI_WORDS)})\b" if terms is AI_TERMS else "")
+                for terms in lists]
+    return lambda text: reduce(Column.__and__, [F.lower(text).rlike(pattern) for pattern in patterns])
+
+
+JOB_RULES = [
+    Rule(("ai_fear",), _listed(AI_TERMS, JOB_LOSS_TERMS + DISPLACEMENT_TERMS)),
+    Rule(("ai_positive",), _listed(AI_TERMS, HIRING_TERMS + POSITIVE_AI_TERMS)),
+    Rule(("layoff",), _listed(JOB_LOSS_TERMS)),
+    Rule(("hiring",), _listed(HIRING_TERMS)),
+    Rule(("policy",), _listed(POLICY_TERMS)),
+    Rule(("neutral",), lambda text: ~_listed(WORK_TERMS)(text)),
+    Rule(("layoff", "hiring", "policy", "neutral"), lambda text: ~_listed(AI_TERMS)(text)),
+]
+IPO_RULES = [
+    Rule(("layoff_fear",), _listed(JOB_LOSS_TERMS)),
+    Rule(("ipo_pessimism",), _listed(PESSIMISM_TERMS)),
+    Rule(("valuation_hype",), _listed(VALUATION_TERMS)),
+    Rule(("ipo_optimism",), _listed(OPTIMISM_TERMS)),
+]
+
+
+class LearnedBackend(RuleBackend):
+    """Labels and vectors learned from the texts, with the word lists as a start.
+
+    ``fitted`` learns once per folder and reads the kept model afterwards, so that texts
+    that arrive later are judged alike.
+    """
+
+    name = "learned"
+
+    def __init__(self, dim: int = 96):
+        super().__init__(dim)
+        self.models: dict[str, VotedLabels | WordVectors] = {}
+        self._known: dict[str, VotedLabels | WordVectors] = {}
+
+    def fitted(self, purpose: str, texts: DataFrame, folder: str, text: str = "full_text") -> LearnedBackend:
+        """A copy that can do ``purpose``, learned from ``texts`` unless ``folder`` holds its model."""
+        ready = copy.copy(self)
+        if folder not in self._known:
+            self._known[folder] = self._model(purpose, texts, folder, text)
+        ready.models = {**self.models, purpose: self._known[folder]}
+        return ready
+
+    def _model(self, purpose: str, texts: DataFrame, folder: str, text: str) -> VotedLabels | WordVectors:
+        spark = texts.sparkSession
+        if purpose == "vectors":
+            kept = first_readable(spark, folder, lambda path: WordVectors.load(spark, path))
+            if kept is None:
+                path = f"{folder}/{uuid.uuid4().hex}"
+                kept = WordVectors.learn(texts, text, self.dim, path)
+                kept.save(spark, path)
+            return kept
+        labels, rules, terms = LABELLING[purpose]
+        kept = first_readable(spark, folder, lambda path: VotedLabels.load(spark, path, rules, terms))
+        if kept is None:
+            kept = VotedLabels.learn(texts, text, labels, rules, terms)
+            kept.save(spark, f"{folder}/{uuid.uuid4().hex}")
+        return kept
+
+    def label_jobs(self, df: DataFrame, text: str = "full_text") -> DataFrame:
+        found = self.models["jobs"].apply(df, text, "category")
+        causal = F.coalesce(JOB_RULES[0].holds(F.col(text)), F.lit(False)) | (F.col("category") == "ai_fear")
+        return found.withColumn("ai_causal_flag", causal)
+
+    def label_ipo(self, df: DataFrame, text: str = "full_text") -> DataFrame:
+        return self.models["listings"].apply(df, text, "category").withColumn("ipo_flag", self.ipo_flag(F.col(text)))
+
+    def embed(self, df: DataFrame, text: str = "full_text", out: str = "embedding") -> DataFrame:
+        return self.models["vectors"].embed(df, text, out)
+
+
+LABELLING = {
+    "jobs": (JOB_LABELS, JOB_RULES, [*AI_TERMS, *JOB_LOSS_TERMS, *DISPLACEMENT_TERMS, *HIRING_TERMS, *POSITIVE_AI_TERMS, *POLICY_TERMS]),
+    "listings": (IPO_LABELS, IPO_RULES, [*JOB_LOSS_TERMS, *PESSIMISM_TERMS, *VALUATION_TERMS, *OPTIMISM_TERMS]),
+}
+
+DEFAULT_BACKEND = LearnedBackend()
 
 
 def tree_summarize(df: DataFrame, group: str, key: str, text: str,

@@ -8,22 +8,27 @@ under the store derived from ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.ml.classification import NaiveBayesModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..catalog import Tables
+from ..catalog import Tables, path_exists
 from ..functions.formats import fixed
 from ..functions.text import tokens
-from ..functions.times import month_of
-from ..operators.aggregates import crosstab_counts, share_pct
-from ..operators.incremental import incremental_enrich
+from ..functions.times import month_of, wall_clock
+from ..operators.aggregates import crosstab_counts, ordered_pairs, share_pct
+from ..operators.incremental import first_readable, incremental_enrich
+from ..operators.learning import fit_classifier, with_features, without_terms
 from ..operators.textmodels import DEFAULT_BACKEND, IPO_LABELS, tree_summarize
 from ..operators.timeseries import detect_spikes
 from ..session import store_for
 from . import marts
 from . import staged as st
 from .dashboard import listing_headlines
-from .news import fear_spikes, source_group
+from .news import FEAR_TERMS, fear_spikes, source_group, stand_in_labels
 
 CLASSIFIED_COLUMNS = ["article_id", "source_name", "published_at", "full_text", "category",
                       "ai_causal_flag"]
@@ -40,12 +45,21 @@ def backend_store(spark: SparkSession, root: str, name: str, tables: Tables | No
     return f"{base}/{name}" if backend is DEFAULT_BACKEND else f"{base}/{name}-{backend.name}"
 
 
+def _fitted(purpose: str, texts: DataFrame, spark: SparkSession, root: str, tables: Tables | None, backend):
+    return backend.fitted(purpose, texts, backend_store(spark, root, f"models/{purpose}", tables, backend))
+
+
+def vector_backend(spark: SparkSession, root: str, classified: DataFrame, backend=DEFAULT_BACKEND, tables: Tables | None = None):
+    """The backend that embeds headlines and searches over them alike."""
+    return _fitted("vectors", classified, spark, root, tables, backend)
+
+
 def classified_of(spark: SparkSession, root: str, backend=DEFAULT_BACKEND,
                   tables: Tables | None = None) -> DataFrame:
     staged = st.staged_texts_of(tables or Tables(spark, root))
     return incremental_enrich(
         spark, staged, backend_store(spark, root, "classified_headlines", tables, backend), ["article_id"],
-        lambda df: backend.label_jobs(df).select(*CLASSIFIED_COLUMNS))
+        lambda df: _fitted("jobs", staged, spark, root, tables, backend).label_jobs(df).select(*CLASSIFIED_COLUMNS))
 
 
 def classify_headlines(spark: SparkSession, root: str) -> DataFrame:
@@ -59,7 +73,7 @@ def ipo_classified_of(spark: SparkSession, root: str, backend=DEFAULT_BACKEND,
         "article_id", "source_name", "published_at", "full_text", "target_company")
     return incremental_enrich(
         spark, tagged, backend_store(spark, root, "ipo_classified_headlines", tables, backend), ["article_id"],
-        lambda df: backend.label_ipo(df).select(*IPO_COLUMNS))
+        lambda df: _fitted("listings", tagged, spark, root, tables, backend).label_ipo(df).select(*IPO_COLUMNS))
 
 
 def classify_ipo_headlines(spark: SparkSession, root: str) -> DataFrame:
@@ -73,7 +87,7 @@ def embedded_of(spark: SparkSession, root: str, backend=DEFAULT_BACKEND,
         classified = classified_of(spark, root, backend, tables)
     return incremental_enrich(
         spark, classified, backend_store(spark, root, "headline_embeddings", tables, backend), ["article_id"],
-        lambda df: backend.embed(df).select(*EMBEDDED_COLUMNS))
+        lambda df: vector_backend(spark, root, classified, backend, tables).embed(df).select(*EMBEDDED_COLUMNS))
 
 
 def embed_headlines(spark: SparkSession, root: str) -> DataFrame:
@@ -337,6 +351,43 @@ def digest_lookup(spark: SparkSession, root: str, month=None) -> DataFrame:
     return picked.join(standard, "month", "left").join(integrated, "month", "left")
 
 
+# --------------------------------------------------------------- learned fear
+
+LEARN_UNTIL = "2025-01-01"
+
+
+def learned_fear_of(staged: DataFrame, folder: str) -> DataFrame:
+    """How likely each headline reads as fear by the words that no fear phrase covers.
+
+    The model learns from headlines published before LEARN_UNTIL and is kept in ``folder``
+    for later ones, beside the measured share of held-out pairs it puts in the right order.
+    """
+    spark = staged.sparkSession
+    read = with_features(stand_in_labels(staged).select(
+        "article_id", F.col("is_fear").alias("stand_in_fear"), (F.col("published_at") >= wall_clock(LEARN_UNTIL)).alias("held_out"),
+        without_terms(F.col("full_text"), FEAR_TERMS).alias("rest")), "rest")
+    model = first_readable(spark, folder, lambda path: NaiveBayesModel.load(f"{path}/model")
+                           if path_exists(spark, f"{path}/report/_SUCCESS") else None)
+    fresh = model is None
+    if fresh:
+        known = read.where("not held_out").groupBy("rest", "stand_in_fear").agg(
+            F.count(F.lit(1)).cast("double").alias("weight"), F.first("features").alias("features"))
+        known = known.withColumn("label", F.col("stand_in_fear").cast("double"))
+        model = fit_classifier(known, 2)
+    fear = F.get(vector_to_array("probability"), F.lit(1))
+    scored = model.transform(read).select("article_id", "stand_in_fear", "held_out", fear.alias("fear_probability"))
+    if fresh:
+        path = f"{folder}/{uuid.uuid4().hex}"
+        model.write().save(f"{path}/model")
+        ordered_pairs(scored.where("held_out"), "fear_probability", "stand_in_fear").write.parquet(f"{path}/report")
+    return scored
+
+
+def learned_fear_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Fear in headlines that use none of the listed words, by a model learned from the earlier ones."""
+    return learned_fear_of(st.staged_texts_of(Tables(spark, root)), f"{store_for(spark, root)}/models/fear")
+
+
 # --------------------------------------------------------------- spike months
 
 
