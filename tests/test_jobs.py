@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.catalog import RAW_KEYS, Tables
 from tidemark.operators.incremental import IncrementalTable
 from tidemark.operators.search import bm25, build_index, closest, hybrid_search
-from tidemark.operators.textmodels import PandasBackend
+from tidemark.operators.textmodels import PandasBackend, RuleBackend
 from tidemark.plans import enrich, loads, marts, news, refresh, search, staged
 
 
@@ -145,18 +145,20 @@ def test_searches_keep_to_their_filters(spark, data_dir):
 
 
 def test_search_finds_headlines_that_arrived_after_the_first_one(spark, data_dir, tmp_path):
+    """Rules label and embed alike whatever came first, so both indexes must give the very same results."""
+    rules = RuleBackend()
     rows = spark.read.parquet(f"{data_dir}/sf0.001/headlines.parquet")
     early = F.pmod(F.xxhash64("article_id"), F.lit(10)) == 0
     rows.where(early).write.parquet(f"{tmp_path}/headlines.parquet")
-    search.searchable(spark, str(tmp_path))
+    search.searchable(spark, str(tmp_path), rules)
     rows.where(~early).write.mode("append").parquet(f"{tmp_path}/headlines.parquet")
     queries = spark.createDataFrame([(1, "AI layoffs")], "query_id int, query_text string")
-    want = search.search(search.searchable(spark, f"{data_dir}/sf0.001"), queries).collect()
-    got = search.search(search.searchable(spark, str(tmp_path)), queries).collect()
+    want = search.search(search.searchable(spark, f"{data_dir}/sf0.001", rules), queries).collect()
+    got = search.search(search.searchable(spark, str(tmp_path), rules), queries).collect()
     assert len(got) == 20 and sorted(map(str, got)) == sorted(map(str, want))
-    built = search.search_index(spark, str(tmp_path))[1].inputFiles()
-    search.searchable(spark, str(tmp_path))
-    assert search.search_index(spark, str(tmp_path))[1].inputFiles() == built
+    built = search.search_index(spark, str(tmp_path), backend=rules)[1].inputFiles()
+    search.searchable(spark, str(tmp_path), rules)
+    assert search.search_index(spark, str(tmp_path), backend=rules)[1].inputFiles() == built
 
 
 def test_counting_headlines_reads_no_long_columns(spark, root, capsys):
