@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -102,3 +104,62 @@ def calendar_change(df: DataFrame, value: str, out: str, months: int = 12,
     prior = F.first(value, ignorenulls=False).over(w)
     return df.withColumn("prior_" + value, prior) \
         .withColumn(out, pct_change(F.col(value), F.col("prior_" + value)))
+
+
+def cut_lines(months: np.ndarray, values: np.ndarray, least: int = 12, price: float = 0.1) -> list[tuple[int, int, float, float]]:
+    """Cut a series where straight lines fit it best: (first, end, value at first, change per month) of each segment.
+
+    Every segment has ``least`` points or more. The cuts minimise the squared distances
+    from the segments' own lines plus, for each cut, ``price`` times what a single line
+    leaves; fewer cuts win ties, then earlier ones. Running sums give any segment's
+    distance at once, so the work grows with the square of the number of points.
+    """
+    x, middle = (months - months.mean()).astype(float), values.mean()
+    # What the single line leaves, as a share of the most it leaves, so that any scale and steepness is told apart alike.
+    trend = x @ (values - middle) / (x @ x)
+    y = values - middle - trend * x
+    scale = np.abs(y).max()
+    exact = scale <= 1e-12 * max(np.abs(values).max(), 1e-300)
+    y = y / (scale or 1.0)
+    sums = np.concatenate((np.zeros((5, 1)), np.cumsum([x, y, x * x, x * y, y * y], axis=1)), axis=1)
+
+    def fit(first: int, end: int) -> tuple[float, float, float]:
+        n = end - first
+        sx, sy, sxx, sxy, syy = sums[:, end] - sums[:, first]
+        slope = (sxy - sx * sy / n) / (sxx - sx * sx / n)
+        return max(syy - sy * sy / n - slope * (sxy - sx * sy / n), 0.0), sy / n - slope * sx / n, slope
+
+    whole = fit(0, len(x))[0]
+    best = {0: (-price * whole, ())}
+    for end in range(least, len(x) + 1):
+        for first in [0, *range(least, end - least + 1)]:
+            cost, cuts = best[first][0] + price * whole + fit(first, end)[0], best[first][1] + ((first,) if first else ())
+            known = best.get(end)
+            if known is None or cost < known[0] - 1e-9 * whole or (
+                    cost <= known[0] + 1e-9 * whole and (len(cuts), cuts) < (len(known[1]), known[1])):
+                best[end] = cost, cuts
+    cuts = () if exact else best[len(x)][1]
+    found = []
+    for first, end in zip((0, *cuts), (*cuts, len(x)), strict=True):
+        _, level, slope = fit(first, end)
+        found.append((first, end, middle + trend * x[first] + scale * (level + slope * x[first]), trend + scale * slope))
+    return found
+
+
+def trend_segments(df: DataFrame, keys: Sequence[str], least: int = 12) -> DataFrame:
+    """The straight stretches of every monthly series (``keys``, month, value), numbered from 1 in time order.
+
+    Months without a value keep their place in time. Series with fewer than ``least``
+    months are left out. A task holds one series at a time, which the calendar bounds.
+    """
+    def cut(series: pd.DataFrame) -> pd.DataFrame:
+        series = series.sort_values("month", ignore_index=True)
+        place = series["month"].map(lambda day: day.year * 12 + day.month).to_numpy()
+        found = cut_lines(place, series["value"].to_numpy(), least) if len(series) >= least else []
+        return pd.DataFrame([(*series.loc[0, list(keys)], i + 1, series["month"][a], series["month"][b - 1], b - a, level, slope)
+                             for i, (a, b, level, slope) in enumerate(found)], columns=columns)
+
+    columns = [*keys, "segment", "first_month", "last_month", "month_count", "start_value", "monthly_change"]
+    schema = ", ".join([*(f"{k} string" for k in keys), "segment int, first_month date, last_month date, month_count long, "
+                        "start_value double, monthly_change double"])
+    return df.where("value is not null and not isnan(value)").select(*keys, "month", "value").groupBy(*keys).applyInPandas(cut, schema)

@@ -9,7 +9,7 @@ from ..catalog import Tables
 from ..functions.text import contains_any, contains_word, tokens
 from ..functions.times import month_of
 from ..operators.aggregates import pearson, weighted_share_rollup
-from ..operators.timeseries import detect_spikes
+from ..operators.timeseries import detect_spikes, trend_segments
 from . import marts
 from . import staged as st
 from .sqltext import with_views
@@ -189,6 +189,15 @@ SPIKE_MONTHS_WITH_LAYOFFS_SQL = with_views({
    FROM s LEFT JOIN i USING (month) WHERE is_spike ORDER BY month DESC""")
 
 
+def official_months(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly value of every official series: source_table, series_id, month, value."""
+    means = marts.monthly_series_means(spark, root).select(
+        F.lit("econ_obs").alias("source_table"), "series_id", "month", F.col("mean_value").alias("value"))
+    labour = st.staged_labour_series(spark, root).groupBy(
+        "source_table", "series_id", F.col("month_date").alias("month")).agg(F.avg("value").alias("value"))
+    return means.unionByName(labour)
+
+
 def fear_lead_lag(spark: SparkSession, root: str) -> DataFrame:
     """Correlation of headline fear with every official series, shifted by up to six months.
 
@@ -197,11 +206,7 @@ def fear_lead_lag(spark: SparkSession, root: str) -> DataFrame:
     """
     fear = overall_fear_share(spark, root).filter(F.col("headline_count") >= MIN_HEADLINES).select(
         F.col("month").alias("fear_month"), "fear_share_pct")
-    means = marts.monthly_series_means(spark, root).select(
-        F.lit("econ_obs").alias("source_table"), "series_id", "month", F.col("mean_value").alias("value"))
-    labour = st.staged_labour_series(spark, root).groupBy(
-        "source_table", "series_id", F.col("month_date").alias("month")).agg(F.avg("value").alias("value"))
-    shifted = (means.unionByName(labour)
+    shifted = (official_months(spark, root)
                .withColumn("lag_months", F.explode(F.sequence(F.lit(-6), F.lit(6))))
                .withColumn("fear_month", F.add_months("month", -F.col("lag_months"))))
     return (shifted.join(fear, "fear_month", "left").groupBy("source_table", "series_id", "lag_months")
@@ -209,6 +214,13 @@ def fear_lead_lag(spark: SparkSession, root: str) -> DataFrame:
                  pearson(F.col("fear_share_pct"), F.col("value")).alias("correlation")))
 
 
+def trend_breaks(spark: SparkSession, root: str) -> DataFrame:
+    """When each official series, and headline fear, left its path for good: its straight stretches in time order."""
+    fear = overall_fear_share(spark, root).filter(F.col("headline_count") >= MIN_HEADLINES).select(
+        F.lit("headlines").alias("source_table"), F.lit("fear_share_pct").alias("series_id"), "month", F.col("fear_share_pct").alias("value"))
+    return trend_segments(official_months(spark, root).unionByName(fear), ["source_table", "series_id"])
+
+
 def fear_spikes_by_source_group(spark: SparkSession, root: str) -> DataFrame:
     """Fear spikes found separately for the press and the forum, from per-group counts.
 
