@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..catalog import Tables
 from ..functions.text import contains_any, contains_word, tokens
 from ..functions.times import month_of
-from ..operators.aggregates import pearson, weighted_share_rollup
+from ..operators.aggregates import pearson, share_pct, weighted_share_rollup
 from ..operators.timeseries import detect_spikes, trend_segments
 from . import marts
 from . import staged as st
@@ -249,6 +249,17 @@ FROM (SELECT *, CASE WHEN count(fear_share_pct) OVER w >= 4 THEN avg(fear_share_
 """)
 
 
+def longest_word(name: str) -> Column:
+    """A name's longest word. A name without letter or digit has the empty one, which every headline holds."""
+    return F.reduce(tokens(name), F.lit(""), lambda a, b: F.when(F.length(b) > F.length(a), b).otherwise(a))
+
+
+def is_named(text: str, name: str) -> Column:
+    """Whether the text holds the lower-case name with no letter or digit directly before or after it."""
+    literal = F.concat(F.lit(r"\Q"), F.replace(name, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
+    return F.regexp_like(F.lower(text), F.concat(F.lit(r"(^|[^\p{L}\p{Nd}])"), literal, F.lit(r"($|[^\p{L}\p{Nd}])")))
+
+
 def coverage_of(layoffs: DataFrame, headlines: DataFrame, days: int = 7) -> DataFrame:
     """Headlines that name a company in the days before and after each of its layoffs.
 
@@ -260,16 +271,12 @@ def coverage_of(layoffs: DataFrame, headlines: DataFrame, days: int = 7) -> Data
               .where("company <> ''").groupBy("company", "laid_off_date", "layoff_id")
               .agg(F.max("laid_off_count").alias("n"))
               .groupBy("company", "laid_off_date").agg(F.sum("n").alias("laid_off_count")))
-    # Names without a letter or digit have no word; every headline holds the empty one for them.
-    longest = F.reduce(tokens("company"), F.lit(""), lambda a, b: F.when(F.length(b) > F.length(a), b).otherwise(a))
-    watched = events.select("company", "laid_off_date", longest.alias("word"), F.explode(F.sequence(
+    watched = events.select("company", "laid_off_date", longest_word("company").alias("word"), F.explode(F.sequence(
         F.date_sub("laid_off_date", days), F.date_add("laid_off_date", days - 1))).alias("day"))
     words = headlines.select("article_id", F.to_date("published_at").alias("day"),
                              F.explode(F.array_union(tokens("full_text"), F.array(F.lit("")))).alias("word"))
     pairs = words.join(watched, ["day", "word"]).select("article_id", "company", "laid_off_date", "day")
-    literal = F.concat(F.lit(r"\Q"), F.replace("company", F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
-    named = pairs.join(headlines.select("article_id", "full_text"), "article_id").where(
-        F.regexp_like(F.lower("full_text"), F.concat(F.lit(r"(^|[^\p{L}\p{Nd}])"), literal, F.lit(r"($|[^\p{L}\p{Nd}])"))))
+    named = pairs.join(headlines.select("article_id", "full_text"), "article_id").where(is_named("full_text", "company"))
     before = F.col("day") < F.col("laid_off_date")
     counts = named.groupBy("company", "laid_off_date").agg(
         F.count_if(before).alias("headlines_before"), F.count_if(~before).alias("headlines_after"))
@@ -296,3 +303,42 @@ FROM e LEFT JOIN s ON published_at >= laid_off_date - INTERVAL 7 DAY AND publish
   AND contains(lower(full_text), company)
   AND regexp_matches(lower(full_text), '(^|[^\p{L}\p{Nd}])' || regexp_escape(company) || '($|[^\p{L}\p{Nd}])')
 GROUP BY ALL""")
+
+
+def company_attention_of(layoffs: DataFrame, headlines: DataFrame) -> DataFrame:
+    """Layoffs of every company beside the headlines that name it, and how many of those read as fear.
+
+    Headlines and companies meet by the company's longest word; a headline counts once for
+    every company it names.
+    """
+    companies = (layoffs.select(F.trim(F.lower("company")).alias("company"), "layoff_id", "laid_off_count").where("company <> ''")
+                 .groupBy("company", "layoff_id").agg(F.max("laid_off_count").alias("n"))
+                 .groupBy("company").agg(F.count("layoff_id").alias("layoff_count"), F.sum("n").alias("laid_off_count")))
+    words = headlines.select("article_id", F.explode(F.array_distinct(F.concat(tokens("full_text"), F.array(F.lit(""))))).alias("word"))
+    pairs = words.join(companies.select("company", longest_word("company").alias("word")), "word").select("article_id", "company")
+    counts = (pairs.join(stand_in_labels(headlines), "article_id").where(is_named("full_text", "company")).groupBy("company")
+              .agg(F.count(F.lit(1)).alias("headline_count"), F.count_if("is_fear").alias("fear_headline_count"),
+                   F.count_if("is_ai_causal").alias("ai_causal_count")))
+    return (companies.join(counts, "company", "left").fillna(0, ["headline_count", "fear_headline_count", "ai_causal_count"])
+            .withColumn("fear_share_pct", share_pct(F.col("fear_headline_count"), F.col("headline_count"))))
+
+
+def company_fear_vs_layoffs(spark: SparkSession, root: str) -> DataFrame:
+    """Which employers the fear news names, and whether they cut jobs."""
+    t = Tables(spark, root)
+    return company_attention_of(st.layoffs_clean_of(t), st.staged_texts_of(t))
+
+
+COMPANY_FEAR_VS_LAYOFFS_SQL = with_views({
+    "s": st.STAGED_HEADLINES_VIEW_SQL,
+    "h": f"SELECT full_text, ({_FEAR_SQL}) AS is_fear, ({_FEAR_SQL}) AND ({_AI_SQL}) AS is_ai FROM s",
+    "l": st.LAYOFFS_CLEAN_SQL,
+    "c": """SELECT company, count(*) AS layoff_count, CAST(sum(n) AS BIGINT) AS laid_off_count
+            FROM (SELECT trim(lower(company), ' ') AS company, layoff_id, max(laid_off_count) AS n FROM l GROUP BY ALL)
+            WHERE company <> '' GROUP BY company""",
+}, r"""SELECT company, layoff_count, laid_off_count, count(full_text) AS headline_count,
+  count(*) FILTER (is_fear) AS fear_headline_count, count(*) FILTER (is_ai) AS ai_causal_count,
+  CASE WHEN count(full_text) > 0 THEN count(*) FILTER (is_fear) * 100.0 / count(full_text) END AS fear_share_pct
+FROM c LEFT JOIN h ON contains(lower(full_text), company)
+  AND regexp_matches(lower(full_text), '(^|[^\p{L}\p{Nd}])' || regexp_escape(company) || '($|[^\p{L}\p{Nd}])')
+GROUP BY ALL""")
