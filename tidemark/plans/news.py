@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..catalog import Tables
@@ -342,3 +342,37 @@ COMPANY_FEAR_VS_LAYOFFS_SQL = with_views({
 FROM c LEFT JOIN h ON contains(lower(full_text), company)
   AND regexp_matches(lower(full_text), '(^|[^\p{L}\p{Nd}])' || regexp_escape(company) || '($|[^\p{L}\p{Nd}])')
 GROUP BY ALL""")
+
+
+def correlations_by_date_range(spark: SparkSession, root: str) -> DataFrame:
+    """The layoff and fear correlations over every range of months, to see whether the verdict hangs on the range.
+
+    From each first month on, running sums give all ranges that begin there.
+    """
+    t = Tables(spark, root)
+    fear = overall_fear_share_of(t).filter(F.col("headline_count") >= MIN_HEADLINES).select("month", "fear_share_pct")
+    months = marts.integrated_facts_of(t).select("month", F.col("bls_total_layoffs").alias("official"),
+                                                 F.col("fyi_tech_layoffs").cast("double").alias("tracker")).join(fear, "month", "left")
+    first = months.agg(F.min("month")).scalar()
+    starts = months.select("month", "official", "tracker", "fear_share_pct",
+                           F.explode(F.sequence(first, F.col("month"), F.expr("INTERVAL 1 MONTH"))).alias("range_start"))
+    so_far = Window.partitionBy("range_start").orderBy("month")
+
+    def correlation(y: str, x: str) -> Column:
+        n, sxx, syy, sxy = (f(y, x).over(so_far) for f in (F.regr_count, F.regr_sxx, F.regr_syy, F.regr_sxy))
+        return F.when((n >= 2) & (sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
+
+    return (starts.join(months.select(F.col("month").alias("range_start")), "range_start", "left_semi").select(
+        "range_start", F.col("month").alias("range_end"), F.count(F.lit(1)).over(so_far).alias("month_count"),
+        correlation("official", "tracker").alias("corr_bls_fyi"), F.count("fear_share_pct").over(so_far).alias("fear_month_count"),
+        correlation("official", "fear_share_pct").alias("corr_fear_bls"), correlation("tracker", "fear_share_pct").alias("corr_fear_fyi")))
+
+
+CORRELATIONS_BY_DATE_RANGE_SQL = with_views({
+    "o": OVERALL_VIEW_SQL, "i": marts.INTEGRATED_FACTS_VIEW_SQL,
+    "m": """SELECT month, bls_total_layoffs AS official, CAST(fyi_tech_layoffs AS DOUBLE) AS tracker, fear_share_pct
+            FROM i LEFT JOIN (SELECT month, fear_share_pct FROM o WHERE headline_count >= 20) USING (month)""",
+}, f"""SELECT a.month AS range_start, b.month AS range_end, count(*) AS month_count, {_pearson_sql('m.official', 'm.tracker')} AS corr_bls_fyi,
+  count(m.fear_share_pct) AS fear_month_count, {_pearson_sql('m.official', 'm.fear_share_pct')} AS corr_fear_bls,
+  {_pearson_sql('m.tracker', 'm.fear_share_pct')} AS corr_fear_fyi
+FROM m a JOIN m b ON a.month <= b.month JOIN m ON m.month BETWEEN a.month AND b.month GROUP BY a.month, b.month""")
