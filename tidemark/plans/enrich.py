@@ -49,6 +49,11 @@ def _fitted(purpose: str, texts: DataFrame, spark: SparkSession, root: str, tabl
     return backend.fitted(purpose, texts, backend_store(spark, root, f"models/{purpose}", tables, backend))
 
 
+def job_backend(spark: SparkSession, root: str, staged: DataFrame, backend=DEFAULT_BACKEND, tables: Tables | None = None):
+    """The backend that labels headlines, learned from ``staged`` ones unless the store has its model."""
+    return _fitted("jobs", staged, spark, root, tables, backend)
+
+
 def vector_backend(spark: SparkSession, root: str, classified: DataFrame, backend=DEFAULT_BACKEND, tables: Tables | None = None):
     """The backend that embeds headlines and searches over them alike."""
     return _fitted("vectors", classified, spark, root, tables, backend)
@@ -59,7 +64,7 @@ def classified_of(spark: SparkSession, root: str, backend=DEFAULT_BACKEND,
     staged = st.staged_texts_of(tables or Tables(spark, root))
     return incremental_enrich(
         spark, staged, backend_store(spark, root, "classified_headlines", tables, backend), ["article_id"],
-        lambda df: _fitted("jobs", staged, spark, root, tables, backend).label_jobs(df).select(*CLASSIFIED_COLUMNS))
+        lambda df: job_backend(spark, root, staged, backend, tables).label_jobs(df).select(*CLASSIFIED_COLUMNS))
 
 
 def classify_headlines(spark: SparkSession, root: str) -> DataFrame:

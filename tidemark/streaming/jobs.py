@@ -23,7 +23,7 @@ from ..operators.relational import first_per_key, since_ts
 from ..operators.textmodels import DEFAULT_BACKEND
 from ..plans import loads
 from ..plans import staged as st
-from ..plans.enrich import CLASSIFIED_COLUMNS
+from ..plans.enrich import CLASSIFIED_COLUMNS, job_backend
 from ..plans.news import source_group, stand_in_labels
 from ..session import store_for
 
@@ -81,6 +81,7 @@ def stream_load(spark: SparkSession, root: str, name: str, sources: list[str],
 def stream_headline_refresh(spark: SparkSession, root: str, backend=DEFAULT_BACKEND) -> DataFrame:
     """Stream news responses into the headline table, label new articles, stop when caught up."""
     classified = f"{store_for(spark, root)}/streams/headlines/classified"
+    backend = job_backend(spark, root, st.staged_texts_of(Tables(spark, root)), backend)
 
     def label(appended: DataFrame) -> None:
         fresh = st.stage_headlines(appended, columns=st.TEXT_COLUMNS)
