@@ -9,6 +9,7 @@ from ..catalog import Tables
 from ..functions.text import contains_any, contains_word, tokens
 from ..functions.times import month_of
 from ..operators.aggregates import pearson, share_pct, weighted_share_rollup
+from ..operators.significance import circular_shift_test
 from ..operators.timeseries import detect_spikes, trend_segments
 from . import marts
 from . import staged as st
@@ -198,20 +199,49 @@ def official_months(spark: SparkSession, root: str) -> DataFrame:
     return means.unionByName(labour)
 
 
-def fear_lead_lag(spark: SparkSession, root: str) -> DataFrame:
-    """Correlation of headline fear with every official series, shifted by up to six months.
-
-    With a positive lag, fear in one month is paired with the series that many calendar
-    months later. Each series has thirteen rows, whether months pair up or not.
-    """
-    fear = overall_fear_share(spark, root).filter(F.col("headline_count") >= MIN_HEADLINES).select(
+def _usable_fear(spark: SparkSession, root: str) -> DataFrame:
+    """Fear share of the months with enough headlines."""
+    return overall_fear_share(spark, root).filter(F.col("headline_count") >= MIN_HEADLINES).select(
         F.col("month").alias("fear_month"), "fear_share_pct")
+
+
+def _shifted_links(spark: SparkSession, root: str, fear: DataFrame, *more: Column) -> DataFrame:
+    """Month count and correlation of fear with every official series at each shift, and ``more`` aggregates of the pairs."""
     shifted = (official_months(spark, root)
                .withColumn("lag_months", F.explode(F.sequence(F.lit(-6), F.lit(6))))
                .withColumn("fear_month", F.add_months("month", -F.col("lag_months"))))
     return (shifted.join(fear, "fear_month", "left").groupBy("source_table", "series_id", "lag_months")
             .agg(F.count_if(F.col("fear_share_pct").isNotNull() & F.col("value").isNotNull()).alias("month_count"),
-                 pearson(F.col("fear_share_pct"), F.col("value")).alias("correlation")))
+                 pearson(F.col("fear_share_pct"), F.col("value")).alias("correlation"), *more))
+
+
+def fear_lead_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation of headline fear with every official series, shifted by up to six months.
+
+    With a positive lag, fear in one month is paired with the series that many calendar
+    months later. Each series has thirteen rows, whether months pair up or not.
+    """
+    return _shifted_links(spark, root, _usable_fear(spark, root))
+
+
+def month_number(day: str) -> Column:
+    return F.year(day) * 12 + F.month(day)
+
+
+def fear_link_significance(spark: SparkSession, root: str) -> DataFrame:
+    """Which links between headline fear and labour data are more than chance, given how many are tried.
+
+    The rows of ``fear_lead_lag``, each with the range of its correlation when any year of
+    pairs is left out, and the chance that fear in another order would correlate as strongly:
+    with this series at this shift, and with any.
+    """
+    fear = _usable_fear(spark, root)
+    paired = F.when(F.col("fear_share_pct").isNotNull() & F.col("value").isNotNull(),
+                    F.struct(month_number("fear_month").alias("month"), F.col("value").cast("double").alias("value")))
+    links = _shifted_links(spark, root, fear, F.collect_list(paired).alias("pairs"))
+    # One row a calendar month.
+    signal = fear.select(month_number("fear_month").alias("month"), "fear_share_pct").orderBy("month").collect()
+    return circular_shift_test(links, [(r.month, float(r.fear_share_pct)) for r in signal])
 
 
 def trend_breaks(spark: SparkSession, root: str) -> DataFrame:
