@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..catalog import RAW_SCHEMAS, Tables
@@ -253,6 +253,11 @@ def revisions(stored: DataFrame, landed: DataFrame, keys: list[str], value: str,
             .select(*keys, "stored_value", "revised_value", F.col("fetched_at").alias("revised_at")))
 
 
+def period_key(columns: list[str]) -> Column:
+    """An observation's date, or its year and period, as text."""
+    return F.concat_ws("-", "year", "period") if "period" in columns else F.col("observation_date").cast("string")
+
+
 def revised_observations(spark: SparkSession, root: str) -> DataFrame:
     """Stored observations that are outdated, because loads add keys but never update them."""
     t = Tables(spark, root)
@@ -269,8 +274,7 @@ def revised_observations(spark: SparkSession, root: str) -> DataFrame:
     }
     return union_feeds(*[
         part.select(F.lit(name).alias("table_name"), F.col(part.columns[0]).alias("series_id"),
-                    (F.concat_ws("-", "year", "period") if "period" in part.columns
-                     else F.col("observation_date").cast("string")).alias("period_key"),
+                    period_key(part.columns).alias("period_key"),
                     "stored_value", "revised_value", "revised_at") for name, part in parts.items()])
 
 
