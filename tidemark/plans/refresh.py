@@ -37,9 +37,9 @@ def _write_mart(t: Tables, name: str, df: DataFrame) -> str:
     return write_version(df, f"{t.store}/marts/{name}")
 
 
-def _report(spark: SparkSession, outputs: list[tuple[str, str, str]]) -> DataFrame:
+def _report(spark: SparkSession, outputs: list[tuple[str, str, str | list[str]]]) -> DataFrame:
     """One row per written output: (step, output, row_count), counted from what was written."""
-    parts = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count"))
+    parts = [spark.read.parquet(*([path] if isinstance(path, str) else path)).agg(F.count(F.lit(1)).alias("row_count"))
              .select(F.lit(step).alias("step"), F.lit(name).alias("output"), "row_count")
              for step, name, path in outputs]
     return reduce(DataFrame.unionByName, parts)
@@ -97,7 +97,7 @@ def _enrich(spark, root, t: Tables, outputs: list, backend=DEFAULT_BACKEND) -> N
     for name in ("classified_headlines", "ipo_classified_headlines", "headline_embeddings"):
         outputs.append(("enrich", name, IncrementalTable(spark, f"{store}/{name}").current_path()))
     _write_marts(t, {"fear_index_monthly": lambda _: enrich.fear_index_of(classified)}, outputs)
-    outputs.append(("index", "search_index", search.index_parts(index)["documents"]))
+    outputs.append(("index", "search_index", index.paths("documents")))
 
 
 def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
