@@ -3,7 +3,9 @@ market sentiment, and the fact tables behind both digests."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..catalog import Tables
@@ -247,14 +249,14 @@ MARKET_RULES = [("recession", ["recession"]), ("unemployment", ["unemployment"])
 MARKET_CATEGORIES = [r[0] for r in MARKET_RULES] + ["other"]
 
 
-def primary_outcomes(snapshots: DataFrame) -> DataFrame:
-    """Per market and capture date: the 'yes' outcome in any case, else the likeliest one."""
+def primary_outcomes(snapshots: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per market and capture date (and ``by``): the 'yes' outcome in any case, else the likeliest one."""
     is_yes = F.coalesce(F.lower("outcome") == "yes", F.lit(False))
     order = [is_yes.desc(), F.when(is_yes, F.lit(0.0)).otherwise(F.col("probability")).desc(),
              F.col("outcome").asc_nulls_last(), F.col("probability").desc(),
              F.col("question").asc_nulls_last(), F.col("volume").desc_nulls_last(),
              F.col("liquidity").desc_nulls_last()]
-    return first_per_key(snapshots, ["market_id", "snapshot_date"], order)
+    return first_per_key(snapshots, [*by, "market_id", "snapshot_date"], order)
 
 
 def market_sentiment_of(t: Tables) -> DataFrame:
@@ -369,6 +371,14 @@ INTEGRATED_COLUMNS = ["month", "unemployment_rate", "nonfarm_payroll_k", "bls_to
                       "ipo_market_probability"]
 
 
+def category_odds() -> list[Column]:
+    """Aggregates of a month's avg_probability by market_category."""
+    odds = {"recession_probability": ["recession"], "unemployment_market_probability": ["unemployment"],
+            "ai_jobs_market_probability": ["ai_jobs"], "ipo_market_probability": ["openai_ipo", "anthropic_ipo", "spacex_ipo"]}
+    return [F.max(F.when(F.col("market_category").isin(categories), F.col("avg_probability"))).alias(name)
+            for name, categories in odds.items()]
+
+
 def integrated_facts_of(t: Tables) -> DataFrame:
     tracker = (st.layoffs_clean_of(t)
                .groupBy(month_of(F.col("laid_off_date")).alias("month"))
@@ -378,14 +388,7 @@ def integrated_facts_of(t: Tables) -> DataFrame:
     ipo = (st.staged_texts_of(t).filter(contains_any("full_text", IPO_TERMS))
            .groupBy(month_of(F.col("published_at")).alias("month"))
            .agg(F.count(F.lit(1)).alias("ipo_headline_count")))
-    cat = F.col("market_category")
-    odds = (market_sentiment_of(t).groupBy("month").agg(
-        F.max(F.when(cat == "recession", F.col("avg_probability"))).alias("recession_probability"),
-        F.max(F.when(cat == "unemployment", F.col("avg_probability")))
-        .alias("unemployment_market_probability"),
-        F.max(F.when(cat == "ai_jobs", F.col("avg_probability"))).alias("ai_jobs_market_probability"),
-        F.max(F.when(cat.isin("openai_ipo", "anthropic_ipo", "spacex_ipo"),
-                     F.col("avg_probability"))).alias("ipo_market_probability")))
+    odds = market_sentiment_of(t).groupBy("month").agg(*category_odds())
     out = (econ_spine_of(t)
            .join(total_layoffs_of(t, "bls_total_layoffs_k"), "month", "left")
            .join(tracker, "month", "left").join(stocks, "month", "left")
