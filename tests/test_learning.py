@@ -1,12 +1,14 @@
 """Labels, fear and text vectors learned from headlines; the small headlines are made up for the tests."""
 
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tidemark.catalog import Tables
 from tidemark.operators.aggregates import ordered_pairs
-from tidemark.operators.learning import VotedLabels
+from tidemark.operators.learning import VotedLabels, without_terms
 from tidemark.operators.textmodels import LABELLING, LearnedBackend, RuleBackend
 from tidemark.plans import enrich, staged
 
@@ -43,6 +45,27 @@ def test_learning_from_no_text(spark, headlines, tmp_path):
     assert len(rows) == len(FIRMS) * len(PATTERNS) and all(len(r.embedding) == 96 for r in rows)
 
 
+def test_terms_are_removed_from_long_words_in_linear_time(spark):
+    terms = LABELLING["jobs"][2]
+    texts = spark.createDataFrame([("b" * 6000,)] * 20 + [("Prelayoffs2 of cuts x1 and bill y, recutting",)], "text string")
+    start = time.perf_counter()
+    found = [r[0] for r in texts.select(without_terms(F.col("text"), terms)).collect()]
+    assert time.perf_counter() - start < 10
+    assert found == ["b" * 6000] * 20 + ["  of   and  , recutting"]
+
+
+def test_texts_are_read_once_to_learn_labels(spark, headlines, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    LearnedBackend().fitted("jobs", headlines.mapInPandas(counted, headlines.schema), str(tmp_path))
+    assert seen.value == len(FIRMS) * len(PATTERNS)
+
+
 def test_vectors_follow_the_topic_and_not_shared_words(spark, root, tmp_path):
     texts = staged.staged_texts_of(Tables(spark, root))
     backend = LearnedBackend().fitted("vectors", texts, str(tmp_path))

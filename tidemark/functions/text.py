@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
@@ -24,6 +25,14 @@ def contains_any(text, terms: Iterable[str], lower: bool = True) -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
+def one_of(terms: Iterable[str]) -> str:
+    """Regex matching any of the terms, the first listed first; grouped by first letter, so that few are tried at a place."""
+    by_letter: dict[str, list[str]] = {}
+    for term in terms:
+        by_letter.setdefault(term[:1], []).append(re.escape(term[1:]))
+    return "|".join(f"{re.escape(letter)}(?:{'|'.join(rest)})" for letter, rest in by_letter.items())
+
+
 def word_pattern(word: str) -> str:
     """Regex matching ``word`` bounded by text ends or non-alphanumeric characters."""
     return f"(^|{_NOT_WORD}){word}($|{_NOT_WORD})"

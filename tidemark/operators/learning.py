@@ -13,6 +13,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF, NGram
 from pyspark.ml.functions import vector_to_array
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..catalog import path_exists
-from ..functions.text import tokens
+from ..functions.text import one_of, tokens
 
 FEATURES = 1 << 16
 
@@ -36,8 +37,9 @@ class Rule:
 
 def without_terms(text: Column, terms: Sequence[str]) -> Column:
     """The lower-cased text without the given terms and the letters and digits attached to them."""
-    literal = "|".join(r"\Q" + term + r"\E" for term in sorted(terms, key=len, reverse=True))
-    return F.regexp_replace(F.lower(text), rf"[\p{{L}}\p{{Nd}}]*(?:{literal})[\p{{L}}\p{{Nd}}]*", " ")
+    attached, literal = r"[\p{L}\p{Nd}]", one_of(sorted(terms, key=len, reverse=True))
+    # A match can only begin where a word does or the last match ended, so no other places are tried.
+    return F.regexp_replace(F.lower(text), rf"(?:\G|(?<!{attached})){attached}*(?:{literal}){attached}*", " ")
 
 
 def with_features(df: DataFrame, text: str, out: str = "features") -> DataFrame:
@@ -101,7 +103,15 @@ class VotedLabels:
         ``terms`` are the words the rules look for, which the classifier doesn't see. Texts
         repeated word for word count once.
         """
-        distinct = texts.select(F.col(text).alias("text")).where("text is not null").distinct()
+        # Several passes follow, which need not find the distinct texts anew.
+        distinct = texts.select(F.col(text).alias("text")).where("text is not null").distinct().persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            return cls._learned(distinct, labels, rules, terms)
+        finally:
+            distinct.unpersist()
+
+    @classmethod
+    def _learned(cls, distinct: DataFrame, labels: Sequence[str], rules: Sequence[Rule], terms: Sequence[str]) -> VotedLabels:
         voted = distinct.select("text", F.array(*[F.coalesce(r.holds(F.col("text")), F.lit(False)) for r in rules]).alias("votes"))
         patterns = voted.groupBy("votes").count().orderBy("votes").collect()  # at most 2 ** len(rules)
         votes = np.array([p["votes"] for p in patterns], dtype=bool).reshape(-1, len(rules))

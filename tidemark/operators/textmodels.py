@@ -10,7 +10,6 @@ Results are shape-compatible either way.
 from __future__ import annotations
 
 import copy
-import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
@@ -22,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.text import contains_any, contains_word, tokens
+from ..functions.text import contains_any, contains_word, one_of, tokens
 from .incremental import first_readable
 from .learning import Rule, VotedLabels
 from .wordvectors import WordVectors
@@ -207,7 +206,7 @@ WORK_TERMS = ["job", "work", "hir", "staff", "employ", "role", "layoff", "lays o
 
 def _listed(*lists: Sequence[str]) -> Callable[[Column], Column]:
     """Whether a text holds a term of every list; one pattern a list keeps the plan small."""
-    patterns = ["|".join(re.escape(term) for term in terms) + (rf"|\b({'|'.join(AI_WORDS)})\b" if terms is AI_TERMS else "")
+    patterns = [one_of(terms) + (rf"|\b({'|'.join(AI_WORDS)})\b" if terms is AI_TERMS else "")
                 for terms in lists]
     return lambda text: reduce(Column.__and__, [F.lower(text).rlike(pattern) for pattern in patterns])
 
