@@ -67,6 +67,19 @@ def test_texts_are_read_once_to_learn_labels(spark, headlines, tmp_path):
     assert seen.value == len(FIRMS) * len(PATTERNS)
 
 
+def test_texts_are_read_once_to_learn_fear_and_once_to_report(spark, headlines, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    dated = headlines.withColumn("published_at", F.when(F.col("article_id") < "3", F.lit("2024-01-01")).otherwise("2025-06-01").cast("timestamp_ntz"))
+    enrich.learned_fear_of(dated.mapInPandas(counted, dated.schema), str(tmp_path))
+    assert seen.value == 2 * len(FIRMS) * len(PATTERNS)
+
+
 def test_near_words_are_found_once_to_learn_vectors(spark, headlines, tmp_path, monkeypatch):
     seen = spark.sparkContext.accumulator(0)
 

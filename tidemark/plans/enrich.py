@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.ml.classification import NaiveBayesModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -368,19 +369,20 @@ def learned_fear_of(staged: DataFrame, folder: str) -> DataFrame:
     for later ones, beside the measured share of held-out pairs it puts in the right order.
     """
     spark = staged.sparkSession
-    read = with_features(stand_in_labels(staged).select(
+    read = stand_in_labels(staged).select(
         "article_id", F.col("is_fear").alias("stand_in_fear"), (F.col("published_at") >= wall_clock(LEARN_UNTIL)).alias("held_out"),
-        without_terms(F.col("full_text"), FEAR_TERMS).alias("rest")), "rest")
+        without_terms(F.col("full_text"), FEAR_TERMS).alias("rest"))
     model = first_readable(spark, folder, lambda path: NaiveBayesModel.load(f"{path}/model")
                            if path_exists(spark, f"{path}/report/_SUCCESS") else None)
     fresh = model is None
     if fresh:
+        # Texts are counted first, so that no word vectors are shuffled, and kept for the passes of learning.
         known = read.where("not held_out").groupBy("rest", "stand_in_fear").agg(
-            F.count(F.lit(1)).cast("double").alias("weight"), F.first("features").alias("features"))
-        known = known.withColumn("label", F.col("stand_in_fear").cast("double"))
-        model = fit_classifier(known, 2)
+            F.count(F.lit(1)).cast("double").alias("weight")).persist(StorageLevel.MEMORY_AND_DISK)
+        model = fit_classifier(with_features(known.withColumn("label", F.col("stand_in_fear").cast("double")), "rest"), 2)
+        known.unpersist()
     fear = F.get(vector_to_array("probability"), F.lit(1))
-    scored = model.transform(read).select("article_id", "stand_in_fear", "held_out", fear.alias("fear_probability"))
+    scored = model.transform(with_features(read, "rest")).select("article_id", "stand_in_fear", "held_out", fear.alias("fear_probability"))
     if fresh:
         path = f"{folder}/{uuid.uuid4().hex}"
         model.write().save(f"{path}/model")
