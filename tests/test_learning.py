@@ -3,13 +3,15 @@
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tidemark.catalog import Tables
 from tidemark.operators.aggregates import ordered_pairs
 from tidemark.operators import wordvectors
-from tidemark.operators.learning import VotedLabels, without_terms
+from tidemark.functions.batches import hashed_terms
+from tidemark.operators.learning import FEATURES, VotedLabels, fit_beliefs, fit_classifier, label_chances, with_features, without_terms
 from tidemark.operators.textmodels import LABELLING, LearnedBackend, RuleBackend
 from tidemark.plans import enrich, staged
 
@@ -55,6 +57,21 @@ def test_terms_are_removed_from_long_words_in_linear_time(spark):
     assert found == ["b" * 6000] * 20 + ["  of   and  , recutting"]
 
 
+def test_texts_added_up_by_task_teach_what_their_own_vectors_do(spark):
+    # Made-up texts, with letters beyond ASCII, long words, numbers, and nothing at all.
+    texts = ["", "a", "ab ab ab", "été 12 cuts, 345 жара", "12 7 12", "ظ٣٤ x٣ ٣٤", " --- ", "unbelievablylongword" * 9 + " end", "a b c d e a b", "one two"]
+    df = spark.createDataFrame([(i, t, [1.0 + i, float(i % 3)]) for i, t in enumerate(texts)], "id int, text string, belief array<double>")
+    vectors = with_features(df, "text")
+    rows, places = hashed_terms(pa.array([*texts, None]), FEATURES)
+    for r in vectors.collect():
+        assert sorted(places[rows == r.id]) == sorted(r.features.indices)
+    apart = fit_classifier(vectors.select("features", F.posexplode("belief").alias("label", "weight")).withColumn("label", F.col("label").cast("double")), 2)
+    summed = fit_beliefs(df, "text", "belief", 2)
+    assert np.allclose(summed.theta.toArray(), apart.theta.toArray()) and np.allclose(summed.pi.toArray(), apart.pi.toArray())
+    for r in apart.transform(vectors).withColumn("found", label_chances(summed, F.col("text"))).collect():
+        assert r.found == pytest.approx(r.probability.toArray())
+
+
 def test_texts_are_read_once_to_learn_labels(spark, headlines, tmp_path):
     seen = spark.sparkContext.accumulator(0)
 

@@ -9,20 +9,23 @@ words of each text. A text's label weighs both: the votes, and the other words.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF, NGram
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..catalog import path_exists
-from ..functions.text import one_of, tokens
+from ..functions.batches import hashed_terms
+from ..functions.text import one_of, replace_matches, tokens
+from ..session import ship_package
 
 FEATURES = 1 << 16
 
@@ -38,8 +41,7 @@ class Rule:
 def without_terms(text: Column, terms: Sequence[str]) -> Column:
     """The lower-cased text without the given terms and the letters and digits attached to them."""
     attached, literal = r"[\p{L}\p{Nd}]", one_of(sorted(terms, key=len, reverse=True))
-    # A match can only begin where a word does or the last match ended, so no other places are tried.
-    return F.regexp_replace(F.lower(text), rf"(?:\G|(?<!{attached})){attached}*(?:{literal}){attached}*", " ")
+    return replace_matches(F.lower(text), rf"{attached}*(?:{literal}){attached}*", " ")
 
 
 def with_features(df: DataFrame, text: str, out: str = "features") -> DataFrame:
@@ -61,6 +63,50 @@ def fit_classifier(df: DataFrame, n_labels: int) -> NaiveBayesModel:
     return NaiveBayes(weightCol="weight", smoothing=0.1).fit(df.select("features", "label", "weight").union(traces))
 
 
+def fit_beliefs(df: DataFrame, text: str, belief: str, n_labels: int) -> NaiveBayesModel:
+    """The model of ``fit_classifier`` for lower-cased texts and how strongly each speaks for every label.
+
+    Each task adds its texts up, so that sums of words are shuffled and no text's own vector.
+    """
+    ship_package(df.sparkSession)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The last place counts the texts themselves.
+        sums = np.zeros((n_labels, FEATURES + 1))
+        for batch in batches:
+            weights = batch.column(1).flatten().to_numpy().reshape(batch.num_rows, n_labels)
+            rows, places = hashed_terms(batch.column(0), FEATURES)
+            for label in range(n_labels):
+                sums[label, :FEATURES] += np.bincount(places, weights[rows, label], FEATURES)
+            sums[:, FEATURES] += weights.sum(axis=0)
+        labels, places = np.nonzero(sums)
+        yield pa.RecordBatch.from_arrays([pa.array(labels, pa.int32()), pa.array(places, pa.int32()), pa.array(sums[labels, places])],
+                                         names=["label", "place", "weight"])
+
+    found = (df.select(text, belief).mapInArrow(add_up, "label int, place int, weight double")
+             .groupBy("label", "place").agg(F.sum("weight").alias("weight")).toArrow())
+    sums = np.zeros((n_labels, FEATURES + 1))
+    sums[found["label"].to_numpy(), found["place"].to_numpy()] = found["weight"].to_numpy()
+    rows = [(Vectors.dense(of[:-1] / of[-1]), float(label), float(of[-1])) for label, of in enumerate(sums) if of[-1]]
+    return fit_classifier(df.sparkSession.createDataFrame(rows, T.StructType([
+        T.StructField("features", VectorUDT()), T.StructField("label", T.DoubleType()), T.StructField("weight", T.DoubleType())])), n_labels)
+
+
+def label_chances(model: NaiveBayesModel, text: Column) -> Column:
+    """Probability of each label by the words of a lower-cased text."""
+    chances, usual = np.ascontiguousarray(model.theta.toArray()), model.pi.toArray()
+
+    @F.arrow_udf("array<double>")
+    def by_words(texts: pa.Array) -> pa.Array:
+        rows, places = hashed_terms(texts, FEATURES)
+        logs = np.stack([np.bincount(rows, of[places], len(texts)) for of in chances], axis=1) + usual
+        found = np.exp(logs - logs.max(axis=1, keepdims=True))
+        found /= found.sum(axis=1, keepdims=True)
+        return pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32) * found.shape[1], found.ravel())
+
+    return by_words(text)
+
+
 def estimate_rules(votes: np.ndarray, counts: np.ndarray, own: np.ndarray, rounds: int = 5) -> tuple[np.ndarray, np.ndarray]:
     """Share of each label, and how often each rule votes on texts of each label.
 
@@ -103,8 +149,11 @@ class VotedLabels:
         ``terms`` are the words the rules look for, which the classifier doesn't see. Texts
         repeated word for word count once.
         """
-        # Several passes follow, which need not find the distinct texts anew.
-        distinct = texts.select(F.col(text).alias("text")).where("text is not null").distinct().persist(StorageLevel.MEMORY_AND_DISK)
+        # Several passes follow, which need not find the distinct texts anew. A few tasks for each core do, since
+        # each has to start with the rules and passes on up to a sum for every word and label.
+        tasks = 4 * texts.sparkSession.sparkContext.defaultParallelism
+        distinct = (texts.select(F.col(text).alias("text")).where("text is not null").distinct().coalesce(tasks)
+                    .persist(StorageLevel.MEMORY_AND_DISK))
         try:
             return cls._learned(distinct, labels, rules, terms)
         finally:
@@ -119,11 +168,9 @@ class VotedLabels:
         share, rates = estimate_rules(votes, np.array([p["count"] for p in patterns], dtype=float), own)
         model = cls(labels, rules, terms, share, rates, None)
         if len(votes):
-            belief = distinct.withColumn("belief", model._from_votes("text"))
-            rows = (with_features(belief.withColumn("rest", without_terms(F.col("text"), terms)), "rest")
-                    .select("features", F.posexplode("belief").alias("label", "weight")).where("weight > 0.05")
-                    .withColumn("label", F.col("label").cast("double")))
-            model.classifier = fit_classifier(rows, len(labels))
+            belief = F.transform(model._from_votes("text"), lambda x: F.when(x > 0.05, x).otherwise(0.0))
+            rest = distinct.select(without_terms(F.col("text"), terms).alias("rest"), belief.alias("belief"))
+            model.classifier = fit_beliefs(rest, "rest", "belief", len(labels))
         return model
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -168,8 +215,8 @@ class VotedLabels:
         if self.classifier is None:
             scored = scored.withColumn("_words", F.lit(self.share.tolist()))
         else:
-            scored = with_features(scored.withColumn("_rest", without_terms(F.coalesce(text, F.lit("")), self.terms)), "_rest", "features")
-            scored = self.classifier.transform(scored).withColumn("_words", vector_to_array("probability"))
+            ship_package(df.sparkSession)
+            scored = scored.withColumn("_words", label_chances(self.classifier, without_terms(F.coalesce(text, F.lit("")), self.terms)))
         # Words that go together are counted as if each spoke for itself, so the classifier is too
         # sure; the root makes up for it.
         both = F.transform(

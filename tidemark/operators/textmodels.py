@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.text import contains_any, contains_word, one_of, tokens
+from ..functions.text import contains_any, contains_word, has_match, one_of, tokens
 from .incremental import first_readable
 from .learning import Rule, VotedLabels
 from .wordvectors import WordVectors
@@ -206,9 +206,10 @@ WORK_TERMS = ["job", "work", "hir", "staff", "employ", "role", "layoff", "lays o
 
 def _listed(*lists: Sequence[str]) -> Callable[[Column], Column]:
     """Whether a text holds a term of every list; one pattern a list keeps the plan small."""
-    patterns = [one_of(terms) + (rf"|\b({'|'.join(AI_WORDS)})\b" if terms is AI_TERMS else "")
+    edge = r"[^\p{L}\p{Nd}_]"
+    patterns = [one_of(terms) + (rf"|(?:^|{edge})(?:{'|'.join(AI_WORDS)})(?:$|{edge})" if terms is AI_TERMS else "")
                 for terms in lists]
-    return lambda text: reduce(Column.__and__, [F.lower(text).rlike(pattern) for pattern in patterns])
+    return lambda text: reduce(Column.__and__, [has_match(F.lower(text), pattern) for pattern in patterns])
 
 
 JOB_RULES = [
