@@ -117,6 +117,17 @@ def test_vectors_hold_few_values_and_have_unit_length(spark, headlines, tmp_path
     assert np.linalg.norm(vectors, axis=1) == pytest.approx(np.ones(len(rows)), abs=2e-3)
 
 
+def test_texts_looked_up_together_get_the_vectors_they_get_alone(spark, monkeypatch):
+    monkeypatch.setattr(wordvectors, "GATHERED", 5)
+    vectors = np.random.default_rng(3).normal(size=(wordvectors.PLACES, 4)).astype(np.float32)
+    texts = ["", "a b c", None, "d", "e f g h i j k l", "", "m 7", "a b c"]  # made up
+    df = spark.createDataFrame(list(enumerate(texts)), "id int, text string").coalesce(1)
+    found = wordvectors.WordVectors(vectors).embed(df, "text", "vector").withColumn("places", wordvectors.word_places(F.col("text"))).collect()
+    for r in found:
+        mean = vectors[r.places].sum(axis=0) if r.places else np.zeros(4)
+        assert r.vector == pytest.approx(mean / max(np.linalg.norm(mean), 1e-12), abs=2e-4)
+
+
 def test_vectors_follow_the_topic_and_not_shared_words(spark, root, tmp_path):
     texts = staged.staged_texts_of(Tables(spark, root))
     backend = LearnedBackend().fitted("vectors", texts, str(tmp_path))
