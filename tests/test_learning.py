@@ -84,6 +84,30 @@ def test_texts_are_read_once_to_learn_labels(spark, headlines, tmp_path):
     assert seen.value == len(FIRMS) * len(PATTERNS)
 
 
+def test_headlines_are_staged_once_for_all_labels(spark, headlines, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    landed = headlines.select("article_id", "full_text", F.lit("a").alias("source_name"), F.lit("b").alias("title"),
+                              *[F.lit("2024-01-01").cast("timestamp_ntz").alias(c) for c in ("published_at", "loaded_at")])
+    landed = landed.mapInPandas(counted, landed.schema)
+
+    class Landed(Tables):
+        def __call__(self, name):
+            return landed
+
+    tables = Landed(spark, "made-up", store=str(tmp_path))
+    with staged.shared_texts(tables) as texts:
+        assert enrich.classified_of(spark, "made-up", tables=tables).count() == len(FIRMS) * len(PATTERNS)
+        enrich.ipo_classified_of(spark, "made-up", tables=tables)
+    assert seen.value == len(FIRMS) * len(PATTERNS)
+    assert not texts.storageLevel.useDisk
+
+
 def test_texts_are_read_once_to_learn_fear_and_once_to_report(spark, headlines, tmp_path):
     seen = spark.sparkContext.accumulator(0)
 

@@ -1,7 +1,9 @@
-"""Hashed words and word pairs of whole Arrow batches of texts; light to import, since tasks do."""
+"""Words, word pairs and listed terms of whole Arrow batches of texts; light to import, since tasks do."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -53,3 +55,26 @@ def hashed_terms(texts: pa.Array, places: int) -> tuple[np.ndarray, np.ndarray]:
     found = np.sort(np.concatenate([rows, rows[1:][follows]]).astype(np.int64) * places + hashes)
     found = found[np.diff(found, prepend=-1) > 0]
     return found // places, found % places
+
+
+def rule_votes(texts: pa.Array, rules: Sequence[tuple[Sequence[str], bool]]) -> np.ndarray:
+    """The votes on each lower-cased text as one number, with a bit for each rule; a null text gets none.
+
+    A rule has patterns and whether all of them have to occur or must not; each pattern is looked for once.
+    """
+    found = {pattern: pc.fill_null(pc.match_substring_regex(texts, pattern), False).to_numpy(zero_copy_only=False)
+             for pattern in {pattern for patterns, _ in rules for pattern in patterns}}
+    votes = np.zeros(len(texts), np.int32)
+    for i, (patterns, occur) in enumerate(rules):
+        votes |= (np.all([found[pattern] for pattern in patterns], axis=0) == occur).astype(np.int32) << i
+    votes[texts.is_null().to_numpy(zero_copy_only=False)] = 0
+    return votes
+
+
+def chances_by_words(texts: pa.Array, chances: np.ndarray, usual: np.ndarray) -> np.ndarray:
+    """Probability of each label by the words of lower-cased texts, from the logarithms of a naive Bayes model."""
+    rows, places = hashed_terms(texts, chances.shape[1])
+    logs = np.stack([np.bincount(rows, of[places], len(texts)) for of in chances], axis=1) + usual
+    found = np.exp(logs - logs.max(axis=1, keepdims=True))
+    found /= found.sum(axis=1, keepdims=True)
+    return found

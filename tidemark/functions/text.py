@@ -35,15 +35,6 @@ def one_of(terms: Iterable[str]) -> str:
     return "|".join(f"{re.escape(letter)}(?:{'|'.join(rest)})" for letter, rest in by_letter.items())
 
 
-def has_match(text, pattern: str) -> Column:
-    """True when the pattern occurs in the text; its time is linear in the text, however many terms it lists."""
-    @F.arrow_udf("boolean")
-    def found(texts: pa.Array) -> pa.Array:
-        return pc.match_substring_regex(texts, pattern)
-
-    return found(_col(text))
-
-
 def replace_matches(text, pattern: str, by: str) -> Column:
     """The text with every match of the pattern replaced, in time linear in the text for each match."""
     @F.arrow_udf("string")

@@ -9,11 +9,12 @@ words of each text. A text's label weighs both: the votes, and the other words.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import StorageLevel
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF, NGram
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..catalog import path_exists
-from ..functions.batches import hashed_terms
+from ..functions.batches import chances_by_words, hashed_terms, rule_votes
 from ..functions.text import one_of, replace_matches, tokens
 from ..session import ship_package
 
@@ -32,16 +33,36 @@ FEATURES = 1 << 16
 
 @dataclass(frozen=True)
 class Rule:
-    """The labels a rule speaks for (only one, if it can give a label by itself), and what it asks of a text."""
+    """The labels a rule speaks for (only one, if it can give a label by itself), and what it asks of a text.
+
+    All ``patterns`` have to occur in the lower-cased text or, with ``occur`` false, not all of them.
+    """
 
     labels: tuple[str, ...]
-    holds: Callable[[Column], Column]
+    patterns: tuple[str, ...]
+    occur: bool = True
+
+
+def _with_attached(terms: Sequence[str]) -> str:
+    """Regex of the given terms and the letters and digits attached to them."""
+    attached, literal = r"[\p{L}\p{Nd}]", one_of(sorted(terms, key=len, reverse=True))
+    return rf"{attached}*(?:{literal}){attached}*"
 
 
 def without_terms(text: Column, terms: Sequence[str]) -> Column:
     """The lower-cased text without the given terms and the letters and digits attached to them."""
-    attached, literal = r"[\p{L}\p{Nd}]", one_of(sorted(terms, key=len, reverse=True))
-    return replace_matches(F.lower(text), rf"{attached}*(?:{literal}){attached}*", " ")
+    return replace_matches(F.lower(text), _with_attached(terms), " ")
+
+
+def votes_on(text: Column, rules: Sequence[Rule]) -> Column:
+    """The votes on a text as one number with a bit for each rule."""
+    asked = [(rule.patterns, rule.occur) for rule in rules]
+
+    @F.arrow_udf("int")
+    def votes(texts: pa.Array) -> pa.Array:
+        return pa.array(rule_votes(texts, asked))
+
+    return votes(F.lower(text))
 
 
 def with_features(df: DataFrame, text: str, out: str = "features") -> DataFrame:
@@ -98,10 +119,7 @@ def label_chances(model: NaiveBayesModel, text: Column) -> Column:
 
     @F.arrow_udf("array<double>")
     def by_words(texts: pa.Array) -> pa.Array:
-        rows, places = hashed_terms(texts, FEATURES)
-        logs = np.stack([np.bincount(rows, of[places], len(texts)) for of in chances], axis=1) + usual
-        found = np.exp(logs - logs.max(axis=1, keepdims=True))
-        found /= found.sum(axis=1, keepdims=True)
+        found = chances_by_words(texts, chances, usual)
         return pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32) * found.shape[1], found.ravel())
 
     return by_words(text)
@@ -133,6 +151,10 @@ def estimate_rules(votes: np.ndarray, counts: np.ndarray, own: np.ndarray, round
     return share, rates
 
 
+def _bits(votes: int, rules: int) -> list[bool]:
+    return [bool(votes >> i & 1) for i in range(rules)]
+
+
 class VotedLabels:
     """Labels by voting rules and a classifier of the other words; kept in a folder once learned."""
 
@@ -149,27 +171,30 @@ class VotedLabels:
         ``terms`` are the words the rules look for, which the classifier doesn't see. Texts
         repeated word for word count once.
         """
-        # Several passes follow, which need not find the distinct texts anew. A few tasks for each core do, since
-        # each has to start with the rules and passes on up to a sum for every word and label.
-        tasks = 4 * texts.sparkSession.sparkContext.defaultParallelism
-        distinct = (texts.select(F.col(text).alias("text")).where("text is not null").distinct().coalesce(tasks)
-                    .persist(StorageLevel.MEMORY_AND_DISK))
+        # Several passes follow, which need not find the distinct texts and their votes anew. A few tasks for each core
+        # do, since each has to start with the rules and passes on up to a sum for every word and label.
+        spark = texts.sparkSession
+        ship_package(spark)
+        distinct = (texts.select(F.col(text).alias("text")).where("text is not null").distinct()
+                    .coalesce(4 * spark.sparkContext.defaultParallelism)
+                    .withColumn("votes", votes_on(F.col("text"), rules)).persist(StorageLevel.MEMORY_AND_DISK))
         try:
             return cls._learned(distinct, labels, rules, terms)
         finally:
             distinct.unpersist()
 
     @classmethod
-    def _learned(cls, distinct: DataFrame, labels: Sequence[str], rules: Sequence[Rule], terms: Sequence[str]) -> VotedLabels:
-        voted = distinct.select("text", F.array(*[F.coalesce(r.holds(F.col("text")), F.lit(False)) for r in rules]).alias("votes"))
-        patterns = voted.groupBy("votes").count().orderBy("votes").collect()  # at most 2 ** len(rules)
-        votes = np.array([p["votes"] for p in patterns], dtype=bool).reshape(-1, len(rules))
+    def _learned(cls, voted: DataFrame, labels: Sequence[str], rules: Sequence[Rule], terms: Sequence[str]) -> VotedLabels:
+        patterns = voted.groupBy("votes").count().collect()  # at most 2 ** len(rules)
+        found = sorted((_bits(p["votes"], len(rules)), p["count"]) for p in patterns)
+        votes = np.array([bits for bits, _ in found], dtype=bool).reshape(-1, len(rules))
         own = np.array([[label in r.labels for label in labels] for r in rules])
-        share, rates = estimate_rules(votes, np.array([p["count"] for p in patterns], dtype=float), own)
+        share, rates = estimate_rules(votes, np.array([count for _, count in found], dtype=float), own)
         model = cls(labels, rules, terms, share, rates, None)
         if len(votes):
-            belief = F.transform(model._from_votes("text"), lambda x: F.when(x > 0.05, x).otherwise(0.0))
-            rest = distinct.select(without_terms(F.col("text"), terms).alias("rest"), belief.alias("belief"))
+            belief = model._by_votes()
+            strong = F.lit(np.where(belief > 0.05, belief, 0.0).tolist())
+            rest = voted.select(without_terms(F.col("text"), terms).alias("rest"), F.get(strong, F.col("votes")).alias("belief"))
             model.classifier = fit_beliefs(rest, "rest", "belief", len(labels))
         return model
 
@@ -191,37 +216,42 @@ class VotedLabels:
                    np.array(figures["rates"]).reshape(len(rules), -1),
                    NaiveBayesModel.load(f"{path}/classifier") if found else None)
 
-    def _from_votes(self, text: str, silence_counts: bool = True) -> Column:
-        """Probability of each label by the votes alone, looked up among all patterns of votes.
+    def _by_votes(self, silence_counts: bool = True) -> np.ndarray:
+        """Probability of each label by the votes alone, with a row for each number that ``votes_on`` can give.
 
         Without ``silence_counts``, texts that no rule gives a label of its own, other than the
         last, get the usual shares: their words may be ones that no rule knows.
         """
-        patterns = (np.arange(1 << len(self.rules))[:, None] >> np.arange(len(self.rules)) & 1).astype(bool)
+        patterns = np.array([_bits(votes, len(self.rules)) for votes in range(1 << len(self.rules))])
         logs = np.log(self.share) + patterns @ np.log(self.rates) + ~patterns @ np.log1p(-self.rates)
         belief = np.exp(logs - logs.max(axis=1, keepdims=True))
         belief /= belief.sum(axis=1, keepdims=True)
         if not silence_counts:
             telling = np.array([len(rule.labels) == 1 and rule.labels[0] != self.labels[-1] for rule in self.rules])
             belief[~(patterns & telling).any(axis=1)] = self.share
-        pattern = F.lit(1)
-        for i, rule in enumerate(self.rules):
-            pattern = pattern + F.when(rule.holds(F.col(text)), 1 << i).otherwise(0)
-        return F.element_at(F.lit(belief.tolist()), pattern)
+        return belief
+
+    def judged(self, text: Column) -> Column:
+        """The likeliest ``label`` of a text and the ``votes`` on it; null counts as empty, equal texts get equal labels."""
+        # Labels in falling order, so that the last of equally likely ones is taken.
+        order = sorted(range(len(self.labels)), key=lambda i: self.labels[i], reverse=True)
+        names, share, by_votes = pa.array([self.labels[i] for i in order]), self.share, self._by_votes(silence_counts=False)
+        rules, listed = [(rule.patterns, rule.occur) for rule in self.rules], _with_attached(self.terms)
+        model = self.classifier and (np.ascontiguousarray(self.classifier.theta.toArray()), self.classifier.pi.toArray())
+
+        @F.arrow_udf("label string, votes int")
+        def judge(texts: pa.Array) -> pa.Array:
+            votes, words = rule_votes(texts, rules), share
+            if model:
+                words = chances_by_words(pc.replace_substring_regex(pc.fill_null(texts, ""), listed, " "), *model)
+            # Words that go together are counted as if each spoke for itself, so the classifier is too
+            # sure; the root makes up for it.
+            weights = by_votes[votes] * np.sqrt((words + 1e-4) / share)
+            return pa.StructArray.from_arrays([names.take(pa.array(weights[:, order].argmax(axis=1))), pa.array(votes)], ["label", "votes"])
+
+        ship_package(SparkSession.active())
+        return judge(F.lower(text))
 
     def apply(self, df: DataFrame, text: str, out: str) -> DataFrame:
-        """Add the likeliest label of ``text`` as ``out``; null counts as empty, equal texts get equal labels."""
-        scored = df.withColumn("_votes", self._from_votes(text, silence_counts=False))
-        if self.classifier is None:
-            scored = scored.withColumn("_words", F.lit(self.share.tolist()))
-        else:
-            ship_package(df.sparkSession)
-            scored = scored.withColumn("_words", label_chances(self.classifier, without_terms(F.coalesce(text, F.lit("")), self.terms)))
-        # Words that go together are counted as if each spoke for itself, so the classifier is too
-        # sure; the root makes up for it.
-        both = F.transform(
-            F.arrays_zip(F.col("_votes").alias("votes"), F.col("_words").alias("words"), F.lit(self.share.tolist()).alias("share"),
-                         F.lit(self.labels).alias("label")),
-            lambda x: F.struct((x["votes"] * F.sqrt((x["words"] + 1e-4) / x["share"])).alias("weight"),
-                               x["label"].alias("label")))
-        return scored.withColumn(out, F.array_max(both)["label"]).select(*df.columns, out)
+        """Add the likeliest label of ``text`` as ``out``."""
+        return df.withColumn(out, self.judged(F.col(text))["label"])

@@ -12,7 +12,6 @@ from __future__ import annotations
 import copy
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from functools import reduce
 
 import pandas as pd
 from pyspark.ml.feature import HashingTF, NGram, Normalizer
@@ -21,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.text import contains_any, contains_word, has_match, one_of, tokens
+from ..functions.text import contains_any, contains_word, one_of, tokens
 from .incremental import first_readable
 from .learning import Rule, VotedLabels
 from .wordvectors import WordVectors
@@ -204,12 +203,11 @@ WORK_TERMS = ["job", "work", "hir", "staff", "employ", "role", "layoff", "lays o
               "recruit", "position", "unemploy", "redundan", "offices"]
 
 
-def _listed(*lists: Sequence[str]) -> Callable[[Column], Column]:
-    """Whether a text holds a term of every list; one pattern a list keeps the plan small."""
+def _listed(*lists: Sequence[str]) -> tuple[str, ...]:
+    """A pattern for each list, which occurs where a term of it does."""
     edge = r"[^\p{L}\p{Nd}_]"
-    patterns = [one_of(terms) + (rf"|(?:^|{edge})(?:{'|'.join(AI_WORDS)})(?:$|{edge})" if terms is AI_TERMS else "")
-                for terms in lists]
-    return lambda text: reduce(Column.__and__, [has_match(F.lower(text), pattern) for pattern in patterns])
+    return tuple(one_of(terms) + (rf"|(?:^|{edge})(?:{'|'.join(AI_WORDS)})(?:$|{edge})" if terms is AI_TERMS else "")
+                 for terms in lists)
 
 
 JOB_RULES = [
@@ -218,8 +216,8 @@ JOB_RULES = [
     Rule(("layoff",), _listed(JOB_LOSS_TERMS)),
     Rule(("hiring",), _listed(HIRING_TERMS)),
     Rule(("policy",), _listed(POLICY_TERMS)),
-    Rule(("neutral",), lambda text: ~_listed(WORK_TERMS)(text)),
-    Rule(("layoff", "hiring", "policy", "neutral"), lambda text: ~_listed(AI_TERMS)(text)),
+    Rule(("neutral",), _listed(WORK_TERMS), occur=False),
+    Rule(("layoff", "hiring", "policy", "neutral"), _listed(AI_TERMS), occur=False),
 ]
 IPO_RULES = [
     Rule(("layoff_fear",), _listed(JOB_LOSS_TERMS)),
@@ -268,9 +266,10 @@ class LearnedBackend(RuleBackend):
         return kept
 
     def label_jobs(self, df: DataFrame, text: str = "full_text") -> DataFrame:
-        found = self.models["jobs"].apply(df, text, "category")
-        causal = F.coalesce(JOB_RULES[0].holds(F.col(text)), F.lit(False)) | (F.col("category") == "ai_fear")
-        return found.withColumn("ai_causal_flag", causal)
+        judged = df.withColumn("_judged", self.models["jobs"].judged(F.col(text)))
+        # The first rule finds AI beside lost jobs, whatever else the headline is about.
+        causal = (F.col("_judged.votes").bitwiseAND(1) == 1) | (F.col("category") == "ai_fear")
+        return judged.withColumn("category", F.col("_judged.label")).withColumn("ai_causal_flag", causal).drop("_judged")
 
     def label_ipo(self, df: DataFrame, text: str = "full_text") -> DataFrame:
         return self.models["listings"].apply(df, text, "category").withColumn("ipo_flag", self.ipo_flag(F.col(text)))

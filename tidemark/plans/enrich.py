@@ -62,10 +62,10 @@ def vector_backend(spark: SparkSession, root: str, classified: DataFrame, backen
 
 def classified_of(spark: SparkSession, root: str, backend=DEFAULT_BACKEND,
                   tables: Tables | None = None) -> DataFrame:
-    staged = st.staged_texts_of(tables or Tables(spark, root))
-    return incremental_enrich(
-        spark, staged, backend_store(spark, root, "classified_headlines", tables, backend), ["article_id"],
-        lambda df: job_backend(spark, root, staged, backend, tables).label_jobs(df).select(*CLASSIFIED_COLUMNS))
+    with st.shared_texts(tables or Tables(spark, root)) as staged:
+        return incremental_enrich(
+            spark, staged, backend_store(spark, root, "classified_headlines", tables, backend), ["article_id"],
+            lambda df: job_backend(spark, root, staged, backend, tables).label_jobs(df).select(*CLASSIFIED_COLUMNS))
 
 
 def classify_headlines(spark: SparkSession, root: str) -> DataFrame:
@@ -75,11 +75,11 @@ def classify_headlines(spark: SparkSession, root: str) -> DataFrame:
 
 def ipo_classified_of(spark: SparkSession, root: str, backend=DEFAULT_BACKEND,
                       tables: Tables | None = None) -> DataFrame:
-    tagged = listing_headlines(st.staged_texts_of(tables or Tables(spark, root))).select(
-        "article_id", "source_name", "published_at", "full_text", "target_company")
-    return incremental_enrich(
-        spark, tagged, backend_store(spark, root, "ipo_classified_headlines", tables, backend), ["article_id"],
-        lambda df: _fitted("listings", tagged, spark, root, tables, backend).label_ipo(df).select(*IPO_COLUMNS))
+    with st.shared_texts(tables or Tables(spark, root)) as staged:
+        tagged = listing_headlines(staged).select("article_id", "source_name", "published_at", "full_text", "target_company")
+        return incremental_enrich(
+            spark, tagged, backend_store(spark, root, "ipo_classified_headlines", tables, backend), ["article_id"],
+            lambda df: _fitted("listings", tagged, spark, root, tables, backend).label_ipo(df).select(*IPO_COLUMNS))
 
 
 def classify_ipo_headlines(spark: SparkSession, root: str) -> DataFrame:
@@ -352,8 +352,9 @@ def digest_lookup(spark: SparkSession, root: str, month=None) -> DataFrame:
     picked = facts.filter(F.col("month") == chosen).select(
         "month", "unemployment_rate", "bls_total_layoffs", "fyi_tech_layoffs", "qqq_return",
         "recession_probability")
-    standard = monthly_digest_of(spark, root).select("month", "narrative_digest")
-    integrated = integrated_digest_of(spark, root).select("month", "ipo_market_digest")
+    with st.shared_texts(Tables(spark, root)):
+        standard = monthly_digest_of(spark, root).select("month", "narrative_digest")
+        integrated = integrated_digest_of(spark, root).select("month", "ipo_market_digest")
     return picked.join(standard, "month", "left").join(integrated, "month", "left")
 
 
