@@ -11,7 +11,7 @@ from tidemark.catalog import RAW_SCHEMAS, Tables
 from tidemark.operators.incremental import IncrementalTable, incremental_enrich
 from tidemark.operators.neighbors import approximate_neighbors
 from tidemark.operators.quality import QualityGateError
-from tidemark.plans import checks, enrich, layoffs, loads, search
+from tidemark.plans import checks, enrich, layoffs, loads, refresh, search
 from tidemark.plans import staged as st
 from tidemark.plans.news import group_counts, stand_in_labels
 from tidemark.streaming import jobs
@@ -160,3 +160,19 @@ def test_refresh_keeps_its_own_derived_tables(spark, data_dir):
     assert ids == staged_ids
     again = {(r.step, r.output): r.row_count for r in refresh.daily_refresh(spark, root).collect()}
     assert again == report
+
+
+def test_monthly_refresh_shares_staged_headlines(spark, root, monkeypatch):
+    shared = []
+
+    def see(*args):
+        tables = next(a for a in args if isinstance(a, Tables))
+        shared.append(st.staged_texts_of(tables).storageLevel.useDisk)
+
+    monkeypatch.setattr(refresh, "_load", lambda *args: None)
+    monkeypatch.setattr(refresh, "gate", lambda t: spark.range(0))
+    monkeypatch.setattr(refresh, "_write_marts", see)
+    monkeypatch.setattr(refresh, "_summarize", see)
+    monkeypatch.setattr(refresh, "_report", lambda spark, outputs: outputs)
+    refresh.monthly_econ_digest_refresh(spark, root)
+    assert shared == [True, True]

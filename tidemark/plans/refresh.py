@@ -109,8 +109,9 @@ def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
     failed = gate(t)
     if failed.limit(1).count():
         return _stopped(failed)
-    _write_marts(t, DAILY_MARTS, outputs)
-    _enrich(spark, root, t, outputs)
+    with st.shared_texts(t):
+        _write_marts(t, DAILY_MARTS, outputs)
+        _enrich(spark, root, t, outputs)
     return _report(spark, outputs)
 
 
@@ -148,8 +149,9 @@ def monthly_econ_digest_refresh(spark: SparkSession, root: str) -> DataFrame:
     failed = gate(t)
     if failed.limit(1).count():
         return _stopped(failed)
-    _write_marts(t, MONTHLY_MARTS, outputs)
-    _summarize(spark, root, t, outputs)
+    with st.shared_texts(t):
+        _write_marts(t, MONTHLY_MARTS, outputs)
+        _summarize(spark, root, t, outputs)
     return _report(spark, outputs)
 
 
@@ -191,9 +193,10 @@ def refresh_marts(spark: SparkSession, root: str) -> DataFrame:
 
 def _all_marts(spark: SparkSession, root: str, t: Tables) -> DataFrame:
     outputs: list = []
-    _write_marts(t, DAILY_MARTS, outputs)
-    _enrich(spark, root, t, outputs)
-    _summarize(spark, root, t, outputs)
+    with st.shared_texts(t):
+        _write_marts(t, DAILY_MARTS, outputs)
+        _enrich(spark, root, t, outputs)
+        _summarize(spark, root, t, outputs)
     mart = F.create_map(*[F.lit(x) for table, name in ((v, k) for k, v in ALL_MARTS.items()) for x in (table, name)])
     return (_report(spark, outputs).select(mart[F.col("output")].alias("mart"), "row_count")
             .where("mart is not null"))
