@@ -4,8 +4,9 @@ import re
 
 from pyspark.sql import functions as F
 
+from tidemark.catalog import Tables
 from tidemark.functions.formats import fixed
-from tidemark.plans import enrich, marts
+from tidemark.plans import enrich, marts, news, staged
 
 
 def test_fixed_never_uses_exponents(spark):
@@ -36,3 +37,37 @@ def test_integrated_digest_copies_facts(spark, root):
     assert digest.filter(F.col("ipo_flag_count").isNull()).count() == 0
     for r in digest.select("ipo_market_digest").collect():
         assert not re.search(r"\d[eE][+-]?\d", r.ipo_market_digest)
+
+
+def _counted(rows):
+    """The rows, and a counter of how many of them are read."""
+    seen = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), seen
+
+
+def _with_counted_headlines(spark, root, store):
+    headlines, seen = _counted(Tables(spark, root)("headlines"))
+
+    class Counted(Tables):
+        def __call__(self, name):
+            return headlines if name == "headlines" else super().__call__(name)
+
+    return Counted(spark, root, store=str(store)), seen
+
+
+def test_spike_months_read_headlines_once_and_keep_their_summaries(spark, root, tmp_path, monkeypatch):
+    tables, seen = _with_counted_headlines(spark, root, tmp_path)
+    with monkeypatch.context() as patched:
+        for plans in (enrich, news):
+            patched.setattr(plans, "Tables", lambda *_: tables)
+        spikes = enrich.spike_month_themes(spark, root).collect()
+    assert seen.value == Tables(spark, root)("headlines").count()
+    summaries = {r.month: r.theme_summary[:500] for r in enrich.sentiment_themes_monthly(spark, root).collect()}
+    assert spikes
+    assert all(r.theme_summary == summaries[r.month] for r in spikes)

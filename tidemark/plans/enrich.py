@@ -25,11 +25,11 @@ from ..operators.incremental import first_readable, incremental_enrich
 from ..operators.learning import fit_classifier, with_features, without_terms
 from ..operators.textmodels import DEFAULT_BACKEND, IPO_LABELS, tree_summarize
 from ..operators.timeseries import detect_spikes
-from ..session import store_for
+from ..session import ensure_checkpoint_dir, store_for
 from . import marts
 from . import staged as st
 from .dashboard import listing_headlines
-from .news import FEAR_TERMS, fear_spikes, source_group, stand_in_labels
+from .news import FEAR_TERMS, fear_spikes_of, source_group, stand_in_labels
 
 CLASSIFIED_COLUMNS = ["article_id", "source_name", "published_at", "full_text", "category",
                       "ai_causal_flag"]
@@ -60,6 +60,12 @@ def vector_backend(spark: SparkSession, root: str, classified: DataFrame, backen
     return _fitted("vectors", classified, spark, root, tables, backend)
 
 
+def worked_out(months: DataFrame) -> DataFrame:
+    """A table with a row per month, worked out at once: inside ``shared_texts`` it reads the headlines found there."""
+    ensure_checkpoint_dir(months.sparkSession)
+    return months.checkpoint()
+
+
 def classified_of(spark: SparkSession, root: str, backend=DEFAULT_BACKEND,
                   tables: Tables | None = None) -> DataFrame:
     with st.shared_texts(tables or Tables(spark, root)) as staged:
@@ -401,9 +407,13 @@ def learned_fear_labels(spark: SparkSession, root: str) -> DataFrame:
 
 def spike_month_themes(spark: SparkSession, root: str) -> DataFrame:
     """What each fear-spike month was about: its figures beside the month's theme summary, newest first."""
-    spikes = fear_spikes(spark, root).filter("is_spike").select("month", "fear_share_pct", "spike_baseline")
-    themes = sentiment_themes_monthly(spark, root).select(
-        "month", F.substring("theme_summary", 1, 500).alias("theme_summary"))
+    tables = Tables(spark, root)
+    with st.shared_texts(tables):
+        spikes = worked_out(fear_spikes_of(tables).filter("is_spike").select("month", "fear_share_pct", "spike_baseline"))
+        classified = classified_of(spark, root)
+    # Other months' words would be counted in vain.
+    asked = classified.join(F.broadcast(spikes.select("month")), month_of(F.col("published_at")) == F.col("month"), "left_semi")
+    themes = sentiment_themes_of(asked).select("month", F.substring("theme_summary", 1, 500).alias("theme_summary"))
     return spikes.join(themes, "month", "left").orderBy(F.col("month").desc())
 
 
