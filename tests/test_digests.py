@@ -71,3 +71,11 @@ def test_spike_months_read_headlines_once_and_keep_their_summaries(spark, root,
     summaries = {r.month: r.theme_summary[:500] for r in enrich.sentiment_themes_monthly(spark, root).collect()}
     assert spikes
     assert all(r.theme_summary == summaries[r.month] for r in spikes)
+
+
+def test_a_digest_reads_headlines_once_for_figures_and_labels(spark, root, tmp_path):
+    tables, seen = _with_counted_headlines(spark, root, tmp_path)
+    digest = enrich.monthly_digest_of(spark, root, tables=tables).collect()
+    assert seen.value == Tables(spark, root)("headlines").count()
+    assert ({(r.month, r.headline_count) for r in digest}
+            == {(r.month, r.headline_count) for r in marts.digest_facts(spark, root).collect()})

@@ -243,9 +243,11 @@ def _month_name(month: Column) -> Column:
 
 def monthly_digest_of(spark: SparkSession, root: str, backend=DEFAULT_BACKEND,
                       tables: Tables | None = None, classified: DataFrame | None = None) -> DataFrame:
-    facts = marts.digest_facts_of(tables or Tables(spark, root))
-    if classified is None:
-        classified = classified_of(spark, root, backend, tables)
+    given = tables or Tables(spark, root)
+    with st.shared_texts(given):
+        facts = worked_out(marts.digest_facts_of(given))
+        if classified is None:
+            classified = classified_of(spark, root, backend, tables)
     themes = sentiment_themes_of(classified, backend).select(
         "month", "theme_summary", "ai_causal_count")
     joined = facts.join(themes, "month", "left")
