@@ -142,3 +142,9 @@ def test_a_window_with_an_unreadable_response_is_fetched_again(spark):
     df = spark.createDataFrame(rows, RAW_SCHEMAS["api_responses"])
     left = loads.backfill_windows(df, months[0].date(), months[2].date()).collect()
     assert [r.window_start for r in left] == [months[0]]
+
+
+@pytest.mark.parametrize("parse, source", [(pl.normalize_news_api, "newsapi"), (pl.flatten_period_series, "bls")])
+def test_bodies_are_parsed_once_though_their_status_is_asked_for(spark, capsys, parse, source):
+    parse(responses(spark, [(1, source, "tides", "{}")])).explain()
+    assert capsys.readouterr().out.count("from_json(") == 1

@@ -66,10 +66,10 @@ def normalize_news_api(responses: DataFrame) -> DataFrame:
     without a url or with a time that is not ISO-8601 are skipped.
     """
     parsed = (of_source(responses, "newsapi")
-              .select("response_id", "fetched_at", F.from_json(json_body(), NEWSAPI_SCHEMA).alias("j"))
-              .filter(F.col("j.status") == "ok"))
-    items = parsed.select("response_id", "fetched_at",
-                          F.posexplode("j.articles").alias("position", "a"))
+              .select("response_id", "fetched_at", F.from_json(json_body(), NEWSAPI_SCHEMA).alias("j")))
+    # A filter by status would move below the parsing and parse every body again.
+    articles = F.when(F.col("j.status") == "ok", F.col("j.articles"))
+    items = parsed.select("response_id", "fetched_at", F.posexplode(articles).alias("position", "a"))
     title = F.coalesce(F.col("a.title"), F.lit(""))
     description = F.coalesce(F.col("a.description"), F.lit(""))
     out = items.select(
@@ -147,10 +147,9 @@ def flatten_period_series(responses: DataFrame) -> DataFrame:
     ', ' ('' when none) for turnover rows and NULL for survey rows.
     """
     parsed = (of_source(responses, "bls")
-              .select("response_id", "fetched_at", F.from_json(json_body(), LABOUR_SCHEMA).alias("j"))
-              .filter(F.col("j.status") == "REQUEST_SUCCEEDED"))
-    series = parsed.select("response_id", "fetched_at",
-                           F.posexplode("j.Results.series").alias("series_pos", "s"))
+              .select("response_id", "fetched_at", F.from_json(json_body(), LABOUR_SCHEMA).alias("j")))
+    succeeded = F.when(F.col("j.status") == "REQUEST_SUCCEEDED", F.col("j.Results.series"))
+    series = parsed.select("response_id", "fetched_at", F.posexplode(succeeded).alias("series_pos", "s"))
     obs = series.select("response_id", "fetched_at", "series_pos",
                         F.col("s.seriesID").alias("series_id"),
                         F.posexplode("s.data").alias("position", "d"))
