@@ -79,3 +79,17 @@ def test_a_digest_reads_headlines_once_for_figures_and_labels(spark, root, tmp_p
     assert seen.value == Tables(spark, root)("headlines").count()
     assert ({(r.month, r.headline_count) for r in digest}
             == {(r.month, r.headline_count) for r in marts.digest_facts(spark, root).collect()})
+
+
+def test_headlines_are_searched_once_for_listings(spark, root, tmp_path, monkeypatch):
+    texts, search, counters = staged.staged_texts_of(Tables(spark, root)), enrich.listing_headlines, []
+
+    def searched(headlines):
+        rows, seen = _counted(headlines)
+        counters.append(seen)
+        return search(rows)
+
+    monkeypatch.setattr(enrich, "listing_headlines", searched)
+    labelled = enrich.ipo_classified_of(spark, root, tables=Tables(spark, root, store=str(tmp_path)))
+    assert labelled.count() == search(texts).count()
+    assert [seen.value for seen in counters] == [texts.count()]
